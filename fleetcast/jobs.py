@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.events import clean_events
 from fleetcast.plans import analytics, ingest, logs, metrics, model, profiling, wide
-from fleetcast.session import store_root
+from fleetcast.session import configure, store_root
 from fleetcast.sources.schemas import SCHEMAS, TIME
 from fleetcast.sources.tables import Tables
 
@@ -21,7 +21,7 @@ DEFAULT_MACHINE = 7
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+    return Tables(configure(spark), tables_dir)
 
 
 def _wide_table(spark, tables_dir) -> DataFrame:

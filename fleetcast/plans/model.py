@@ -61,7 +61,7 @@ def feature_stages(df: DataFrame, label: str):
     numeric = numeric_feature_columns(df, label)
     return [
         StringIndexer(inputCol="model", outputCol="_model_idx", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_model_idx"], outputCols=["_model_vec"], dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=["_model_idx"], outputCols=["_model_vec"], dropLast=True),
         VectorAssembler(inputCols=numeric + ["_model_vec"], outputCol="features", handleInvalid="keep"),
     ]
 

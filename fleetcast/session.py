@@ -14,6 +14,20 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Planner settings the jobs apply to any session: joins on (machine, time)
+# reuse a partitioning by machine alone, so the per-machine windows, bucket
+# aggregates and the joins between them share one shuffle per input.
+PLANNER_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the planner settings the feature jobs are designed for."""
+    for k, v in PLANNER_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetcast") -> SparkSession:
     """A session with the recommended settings (used by the command line and tests)."""
@@ -24,7 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **PLANNER_CONF}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
