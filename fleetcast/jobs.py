@@ -29,6 +29,20 @@ def _wide_table(spark, tables_dir) -> DataFrame:
     return wide.wide_labeled_feature_table(t.readings, t.flags)
 
 
+def _stored_wide_path(spark, tables_dir) -> str:
+    return f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/wide_labeled"
+
+
+def scoring_table(spark, tables_dir) -> DataFrame:
+    """The stored wide labelled table (built and stored first if absent).
+    Scoring filters this stored table by key, so an instant or a machine is
+    looked up without rebuilding any feature."""
+    path = _stored_wide_path(spark, tables_dir)
+    if not model.path_exists(spark, f"{path}/_SUCCESS"):
+        _wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _logs_table(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return logs.logs_labeled_feature_table(t.telemetry, t.errors, t.maint, t.failures, t.machines)
@@ -94,7 +108,7 @@ def fleet_hour_grid(spark, tables_dir):
 def wide_labeled_feature_table(spark, tables_dir):
     """Build the wide labelled table, store it (replacing an earlier version)
     and return the stored rows."""
-    path = f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/wide_labeled"
+    path = _stored_wide_path(spark, tables_dir)
     _wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -389,7 +403,7 @@ def train_classifier(spark, tables_dir):
 
 def predict_labels(spark, tables_dir):
     m, _ = ensure_model(spark, tables_dir)
-    return model.predict(m, _wide_table(spark, tables_dir)).withColumnRenamed("comp_to_fail", "actual").select(
+    return model.predict(m, scoring_table(spark, tables_dir)).withColumnRenamed("comp_to_fail", "actual").select(
         "machineID", TIME, "predicted", "actual"
     )
 
@@ -398,7 +412,7 @@ def fleet_snapshot(spark, tables_dir, instant=None):
     from fleetcast.plans.scoring import fleet_snapshot as snap
 
     m, _ = ensure_model(spark, tables_dir)
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     return snap(m, table, instant or default_instant(table))
 
 
@@ -406,7 +420,7 @@ def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=Non
     from fleetcast.plans.scoring import machine_alert as alert
 
     m, _ = ensure_model(spark, tables_dir)
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     return alert(spark, m, table, machine, instant or default_instant(table))
 
 
@@ -414,7 +428,7 @@ def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, insta
     from fleetcast.plans.scoring import prediction_timeline as timeline
 
     m, _ = ensure_model(spark, tables_dir)
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     return timeline(spark, m, table, machine, instant or default_instant(table))
 
 
@@ -422,11 +436,11 @@ def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):
     from fleetcast.plans.scoring import save_load_roundtrip
 
     m, meta = ensure_model(spark, tables_dir)
-    return save_load_roundtrip(spark, m, meta, _wide_table(spark, tables_dir), _model_root(spark), version)
+    return save_load_roundtrip(spark, m, meta, scoring_table(spark, tables_dir), _model_root(spark), version)
 
 
 def holdout_class_recall(spark, tables_dir):
     from fleetcast.plans.scoring import holdout_class_recall as recall
 
     m, meta = ensure_model(spark, tables_dir)
-    return recall(m, meta, _wide_table(spark, tables_dir))
+    return recall(m, meta, scoring_table(spark, tables_dir))
