@@ -444,3 +444,59 @@ def holdout_class_recall(spark, tables_dir):
 
     m, meta = ensure_model(spark, tables_dir)
     return recall(m, meta, scoring_table(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark, tables_dir, name) -> str:
+    return f"{store_root(spark)}/streams/{model.version_for(tables_dir)}/{name}"
+
+
+def stream_telemetry_ingest(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_telemetry_ingest(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "telemetry_ingest"))
+
+
+def stream_bucket_features(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_bucket_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "bucket_features"))
+
+
+def stream_rolling_sensor_features(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_rolling_sensor_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_sensor_features"))
+
+
+def stream_rolling_error_counts(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_rolling_error_counts(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_error_counts"))
+
+
+def stream_anomaly_hours(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_anomaly_hours(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "anomaly_hours"))
+
+
+def stream_failure_labels(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    return s.stream_failure_labels(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "failure_labels"))
+
+
+def stream_fleet_scoring(spark, tables_dir):
+    from fleetcast.streaming import jobs as s
+
+    m, _ = ensure_model(spark, tables_dir)
+    return s.stream_fleet_scoring(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "fleet_scoring"), m)
+
+
+def feature_table_upsert(spark, tables_dir, cut=None):
+    from fleetcast.streaming import jobs as s
+
+    return s.feature_table_upsert(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "feature_table_upsert"), cut)
