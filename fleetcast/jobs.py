@@ -136,6 +136,10 @@ def failure_labels_from_log(spark, tables_dir):
     return logs.failure_labels_from_log(t.telemetry, t.failures)
 
 
+def telemetry_gap_report(spark, tables_dir):
+    return logs.telemetry_gap_report(_hourly(spark, tables_dir))
+
+
 def logs_labeled_feature_table(spark, tables_dir):
     """Build the labelled table from the raw logs, store it and return it."""
     path = f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/logs_labeled"

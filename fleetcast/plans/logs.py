@@ -151,3 +151,21 @@ def logs_labeled_feature_table(
         .join(machine_attributes(machines), KEY, "inner")
     )
     return table.where(all_present(LOGS_COLUMNS)).select(*LOGS_COLUMNS)
+
+
+def telemetry_gap_report(hourly: DataFrame) -> DataFrame:
+    """Each run of missing hours inside each machine's span of hourly readings:
+    first and last missing hour and the number of hours missing. Found with one
+    look-back per machine-hour (no calendar of all hours is built)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(KEY).orderBy(TIME)
+    prev = F.lag(TIME).over(w)
+    steps = hourly.select(KEY, TIME, prev.alias("_prev"))
+    hours = F.timestamp_diff("HOUR", F.col("_prev"), F.col(TIME))
+    return steps.where(hours > 1).select(
+        KEY,
+        (F.col("_prev") + F.make_dt_interval(F.lit(0), F.lit(1))).alias("gap_start"),
+        (F.col(TIME) - F.make_dt_interval(F.lit(0), F.lit(1))).alias("gap_end"),
+        (hours - 1).cast("bigint").alias("hours_missing"),
+    )

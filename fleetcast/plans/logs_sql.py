@@ -161,3 +161,24 @@ JOIN days d ON d.machineID = l.machineID AND d.datetime = l.T
 JOIN machines m ON m.machineID = l.machineID
 WHERE {" AND ".join(f"d.{c} IS NOT NULL" for c in _COMPS)} AND m.age IS NOT NULL AND m.model IS NOT NULL
 """
+
+TELEMETRY_GAP_REPORT_SQL = f"""
+WITH {HOURLY_CTE},
+s AS (SELECT machineID, datetime, lag(datetime) OVER (PARTITION BY machineID ORDER BY datetime) AS prev FROM r_hour)
+SELECT machineID, prev + INTERVAL 1 HOUR AS gap_start, datetime - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, datetime) - 1 AS BIGINT) AS hours_missing
+FROM s WHERE date_diff('hour', prev, datetime) > 1
+"""
+
+STREAM_TELEMETRY_INGEST_SQL = f"""
+WITH t_valid AS (
+  SELECT DISTINCT * FROM telemetry
+  WHERE machineID IS NOT NULL AND {valid_time()} AND machineID IN (SELECT machineID FROM machines)
+),
+r_hour AS (
+  SELECT machineID, date_trunc('hour', {parsed()}) AS datetime,
+         {_list("avg({x}) AS {x}", _SENSORS)}, count(*) AS n_readings
+  FROM t_valid GROUP BY 1, 2
+)
+SELECT machineID, datetime, {_list("{x}", _SENSORS)}, n_readings FROM r_hour
+"""

@@ -19,6 +19,7 @@ CASES = {
     "wide_labeled_feature_table": (lambda t: wide.wide_labeled_feature_table(t.readings, t.flags), wide_sql.WIDE_LABELED_FEATURE_TABLE_SQL),
     "fleet_hour_grid": (lambda t: wide.fleet_hour_grid(t.readings), wide_sql.FLEET_HOUR_GRID_SQL),
     "hourly_readings": (lambda t: logs.hourly_readings(t.telemetry), logs_sql.HOURLY_READINGS_SQL),
+    "telemetry_gap_report": (lambda t: logs.telemetry_gap_report(logs.hourly_readings(t.telemetry)), logs_sql.TELEMETRY_GAP_REPORT_SQL),
     "hourly_error_counts": (lambda t: logs.hourly_error_counts(t.errors), logs_sql.HOURLY_ERROR_COUNTS_SQL),
     "error_counts_from_log": (lambda t: logs.error_counts_from_log(t.errors, t.telemetry), logs_sql.ERROR_COUNTS_FROM_LOG_SQL),
     "days_since_replacement": (lambda t: logs.days_since_replacement(t.maint, t.telemetry), logs_sql.DAYS_SINCE_REPLACEMENT_SQL),
