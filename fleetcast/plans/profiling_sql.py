@@ -136,3 +136,38 @@ SELECT machineID, datetime, {" + ".join(_ERR)} AS n_errors,
        concat_ws(',', {_list("CASE WHEN failure_{x} >= 1 THEN 'failure_{x}' END", _COMPS)}) AS failed
 FROM h WHERE any_mark
 """
+
+_BUCKET_COLS = [f"{s}mean_3h" for s in _SENSORS] + [f"{s}sd_3h" for s in _SENSORS]
+
+
+def _bucket_cte(name: str, source: str) -> str:
+    return f"""{name} AS (
+  SELECT machineID, time_bucket(INTERVAL 3 HOURS, datetime) + INTERVAL 3 HOURS AS T,
+         {_list("avg({x}) AS {x}mean_3h", _SENSORS)}, {_list("stddev_samp({x}) AS {x}sd_3h", _SENSORS)}
+  FROM {source} GROUP BY 1, 2
+)"""
+
+
+def _route_sql() -> str:
+    from fleetcast.plans.wide_sql import HOURLY_READINGS_CTE
+
+    logs_hourly = HOURLY_CTE.replace("r_hour AS", "l_hour AS")
+    parts = []
+    for c in _BUCKET_COLS:
+        parts.append(
+            f"SELECT '{c}' AS feature, "
+            f"CAST(count(*) FILTER (WHERE w.machineID IS NOT NULL AND l.machineID IS NULL) AS BIGINT) AS n_wide_only, "
+            f"CAST(count(*) FILTER (WHERE l.machineID IS NOT NULL AND w.machineID IS NULL) AS BIGINT) AS n_logs_only, "
+            f"CAST(count(*) FILTER (WHERE w.machineID IS NOT NULL AND l.machineID IS NOT NULL) AS BIGINT) AS n_both, "
+            f"CAST(count(*) FILTER (WHERE w.machineID IS NOT NULL AND l.machineID IS NOT NULL AND "
+            f"((w.{c} IS NULL) <> (l.{c} IS NULL) OR abs(w.{c} - l.{c}) > 1e-9 * greatest(abs(w.{c}), abs(l.{c})))) AS BIGINT) AS n_differ, "
+            f"max(abs(w.{c} - l.{c})) FILTER (WHERE w.machineID IS NOT NULL AND l.machineID IS NOT NULL) AS max_abs_diff "
+            f"FROM wb w FULL JOIN lb l ON w.machineID = l.machineID AND w.T = l.T"
+        )
+    return (
+        f"WITH {HOURLY_READINGS_CTE}, {logs_hourly}, {_bucket_cte('wb', 'r_hour')}, {_bucket_cte('lb', 'l_hour')}\n"
+        + " UNION ALL ".join(parts)
+    )
+
+
+ROUTE_FEATURE_AGREEMENT_SQL = _route_sql()

@@ -16,6 +16,7 @@ CASES = {
     "data_quality_report": P.DATA_QUALITY_REPORT_SQL,
     "category_frequencies": P.CATEGORY_FREQUENCIES_SQL,
     "sensor_shift_before_failure": P.SENSOR_SHIFT_BEFORE_FAILURE_SQL,
+    "route_feature_agreement": P.ROUTE_FEATURE_AGREEMENT_SQL,
 }
 
 
