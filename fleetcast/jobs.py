@@ -204,8 +204,15 @@ def age_histogram_by_model(spark, tables_dir):
 
 
 def sensor_series_range(spark, tables_dir, machine: int = DEFAULT_MACHINE, sensor: str = "volt",
-                        start: str = "2029-01-02 00:00:00", end: str = "2029-01-05 00:00:00"):
-    return profiling.sensor_series_range(_hourly(spark, tables_dir), machine, sensor, start, end)
+                        start=None, end=None):
+    """One machine's hourly values of one sensor strictly between two times;
+    by default the three days after the machine's first reading hour."""
+    hourly = _hourly(spark, tables_dir)
+    if start is None:
+        first = hourly.where(F.col("machineID") == machine).select(F.min(TIME)).scalar()
+        start = first
+        end = first + F.make_dt_interval(F.lit(3)) if end is None else F.lit(end).cast("timestamp_ntz")
+    return profiling.sensor_series_range(hourly, machine, sensor, start, end)
 
 
 def any_flag_rows(spark, tables_dir):

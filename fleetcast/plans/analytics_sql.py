@@ -365,7 +365,8 @@ FROM grid g CROSS JOIN r LEFT JOIN c ON c.model = g.model AND c.bin = g.bin
 SENSOR_SERIES_RANGE_SQL = f"""
 WITH {HOURLY_CTE}
 SELECT datetime, volt AS value FROM r_hour
-WHERE machineID = 7 AND datetime > TIMESTAMP '2029-01-02 00:00:00' AND datetime < TIMESTAMP '2029-01-05 00:00:00'
+WHERE machineID = 7 AND datetime > (SELECT min(datetime) FROM r_hour WHERE machineID = 7)
+  AND datetime < (SELECT min(datetime) FROM r_hour WHERE machineID = 7) + INTERVAL 3 DAYS
 """
 
 NEGATIVE_AGE_AUDIT_SQL = f"""

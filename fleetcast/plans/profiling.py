@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,8 +175,8 @@ def sensor_series_range(hourly: DataFrame, machine: int, sensor: str, start, end
     """One machine's hourly values of one sensor strictly between two times."""
     if sensor not in SENSORS:
         raise ValueError(f"unknown sensor {sensor}")
-    a = F.lit(start).cast("timestamp_ntz")
-    b = F.lit(end).cast("timestamp_ntz")
+    a = start if isinstance(start, Column) else F.lit(start).cast("timestamp_ntz")
+    b = end if isinstance(end, Column) else F.lit(end).cast("timestamp_ntz")
     return hourly.where((F.col(KEY) == machine) & (F.col(TIME) > a) & (F.col(TIME) < b)).select(
         TIME, F.col(sensor).alias("value")
     )
