@@ -318,13 +318,14 @@ def chronological_split(spark, tables_dir, ratio: float = 0.3):
 
 
 def label_vocabulary(spark, tables_dir, ratio: float = 0.5):
+    """Sorted labels of the training rows with their 0-based index and count.
+    The index is the label's position in the sorted label set (a scalar of at
+    most a handful of values), so no global ordering of rows is needed."""
     table = _wide_table(spark, tables_dir)
     train = table.where(F.col(TIME) < model.split_time(table, ratio))
     counts = train.groupBy(F.col("comp_to_fail").alias("label")).agg(F.count(F.lit(1)).alias("n_train"))
-    from pyspark.sql import Window
-
-    w = Window.orderBy("label")
-    return counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("index"), "n_train")
+    ordered = counts.select(F.sort_array(F.collect_list("label"))).scalar()
+    return counts.select("label", (F.array_position(ordered, F.col("label")) - 1).cast("int").alias("index"), "n_train")
 
 
 def label_balance_by_split(spark, tables_dir, ratio: float = 0.5):

@@ -39,11 +39,15 @@ def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame
 
 
 def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``: parquet if present, else CSV."""
+    """Location of table ``name`` under ``base``: Parquet if present, else CSV,
+    else Feather."""
     parquet = f"{base.rstrip('/')}/{name}.parquet"
-    csv = f"{base.rstrip('/')}/{name}.csv"
-    if "://" not in base and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
+    if "://" in base or os.path.exists(parquet):
+        return parquet
+    for ext in ("csv", "feather"):
+        other = f"{base.rstrip('/')}/{name}.{ext}"
+        if os.path.exists(other):
+            return other
     return parquet
 
 
@@ -53,6 +57,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     path = table_path(base, name)
     if path.endswith(".csv"):
         df = read_csv(spark, path, expected)
+    elif path.endswith(".feather"):
+        from fleetcast.sources.feather import register
+
+        register(spark)
+        df = spark.read.format("feather").load(path)
     else:
         df = spark.read.parquet(path)
     df = check_schema(df, expected, name)

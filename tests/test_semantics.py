@@ -158,3 +158,17 @@ def test_metrics_empty_are_null(spark):
     df = spark.createDataFrame([], "actual string, predicted string")
     m = metrics.metrics_from_confusion(metrics.confusion_counts(df)).first()
     assert m["n"] == 0 and m["accuracy"] is None and m["f1"] is None
+
+
+def test_stages_and_feature_union_match_fused_features(spark):
+    from pyspark.ml import Pipeline
+
+    from fleetcast.operators.stages import TableFunction, feature_union
+
+    r = readings_rows(spark, [(h, h) for h in range(40)])
+    union = feature_union(r, [wide.sensor_bucket_features, wide.sensor_rolling_features], how="inner")
+    fused = wide.telemetry_feature_table(r)
+    cols = fused.columns
+    assert sorted(map(tuple, union.select(*cols).collect())) == sorted(map(tuple, fused.collect()))
+    staged = Pipeline(stages=[TableFunction(wide.sensor_bucket_features)]).fit(r).transform(r)
+    assert staged.count() == wide.sensor_bucket_features(r).count()
