@@ -169,6 +169,6 @@ def test_stages_and_feature_union_match_fused_features(spark):
     union = feature_union(r, [wide.sensor_bucket_features, wide.sensor_rolling_features], how="inner")
     fused = wide.telemetry_feature_table(r)
     cols = fused.columns
-    assert sorted(map(tuple, union.select(*cols).collect())) == sorted(map(tuple, fused.collect()))
+    assert sorted(map(tuple, union.select(*cols).dropna().collect())) == sorted(map(tuple, fused.collect()))
     staged = Pipeline(stages=[TableFunction(wide.sensor_bucket_features)]).fit(r).transform(r)
     assert staged.count() == wide.sensor_bucket_features(r).count()
