@@ -114,3 +114,24 @@ def test_feature_table_upsert_equals_full_build(spark):
     assert rows_of_spark(got) == rows_of_spark(want)
     again = s.feature_table_upsert(spark, base, out)
     assert rows_of_spark(again) == rows_of_spark(want)
+
+
+def test_keyed_table_snapshot_then_more_batches(spark):
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    from fleetcast.streaming.keyed import KeyedTable
+
+    schema = T.StructType([T.StructField("machineID", T.LongType()), T.StructField("datetime", T.TimestampNTZType()),
+                           T.StructField("v", T.DoubleType())])
+    t1, t2 = datetime(2029, 1, 1, 3), datetime(2029, 1, 1, 6)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", schema, compact_every=2)
+    keys = "machineID bigint, datetime timestamp_ntz"
+    table.write(1, spark.createDataFrame([(1, t1, 1.0), (2, t1, 2.0)], schema))
+    table.write(2, spark.createDataFrame([(1, t1, 10.0)], schema), spark.createDataFrame([(2, t1)], keys))
+    assert table.latest_snapshot() == 2
+    table.write(3, spark.createDataFrame([(3, t2, 3.0)], schema))
+    table.write(3, spark.createDataFrame([(3, t2, 3.0)], schema))
+    got = sorted(map(tuple, table.read().collect()))
+    assert got == [(1, t1, 10.0), (3, t2, 3.0)]
