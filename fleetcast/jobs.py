@@ -24,9 +24,15 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(configure(spark), tables_dir)
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise once in the shared checkpoint folder (cuts the lineage, so a
+    lost executor does not recompute the features)."""
+    return df.checkpoint(eager=True)
+
+
 def _wide_table(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
-    return wide.wide_labeled_feature_table(t.readings, t.flags)
+    return wide.wide_labeled_feature_table(t.readings, t.flags, materialize=_checkpoint)
 
 
 def _stored_wide_path(spark, tables_dir) -> str:
@@ -45,7 +51,8 @@ def scoring_table(spark, tables_dir) -> DataFrame:
 
 def _logs_table(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
-    return logs.logs_labeled_feature_table(t.telemetry, t.errors, t.maint, t.failures, t.machines)
+    return logs.logs_labeled_feature_table(t.telemetry, t.errors, t.maint, t.failures, t.machines,
+                                           materialize=_checkpoint)
 
 
 def _valid(spark, tables_dir, log: str) -> DataFrame:
@@ -98,7 +105,7 @@ def event_feature_table(spark, tables_dir):
 
 def failure_labels(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return wide.failure_labels(t.readings, t.flags)
+    return wide.failure_labels(t.readings, t.flags, materialize=_checkpoint)
 
 
 def fleet_hour_grid(spark, tables_dir):

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from fleetcast.functions.columns import elapsed_days, hour_of, normalise_label
 from fleetcast.operators.events import clean_events, with_parsed
 from fleetcast.operators.timeseries import (
-    backfill_within,
-    by_machine,
+    CHUNK_HOURS,
+    chunk_of,
     first_present,
+    global_positions,
     latest_at_or_before,
+    owns_bucket,
+    reach_back_labels,
     rolling_sum_columns,
     with_bucket_roles,
+    with_chunks,
     with_seconds,
 )
 from fleetcast.plans.wide import (
@@ -64,27 +68,33 @@ def hourly_error_counts(errors: DataFrame) -> DataFrame:
     )
 
 
-def error_counts_on_hours(hourly: DataFrame, error_hours: DataFrame) -> DataFrame:
+def error_counts_on_hours(hourly: DataFrame, error_hours: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """24-hour error counts on the 3-hour grid, with hourly error counts placed on
     the reading hours (0 where none; errors in hours without readings are lost).
     A count is NULL unless all 24 hours of its frame have readings; rows with all
-    five counts present are kept."""
-    spine = by_machine(hourly.select(KEY, TIME))
+    five counts present are kept. Frames run per (machine, time chunk) with a
+    23-hour halo of the previous chunk."""
+    spine = with_chunks(hourly.select(KEY, TIME), chunk_hours, 23, 0).repartition(KEY, "_chunk")
     placed = spine.join(error_hours, [KEY, TIME], "left").na.fill(0, list(ERROR_TYPES))
     rolled = with_seconds(placed).select(
-        KEY, TIME, *[c.alias(n) for n, c in rolling_sum_columns(ERROR_TYPES).items()]
+        KEY, "_chunk", TIME, *[c.alias(n) for n, c in rolling_sum_columns(ERROR_TYPES, key=[KEY, "_chunk"]).items()]
     )
     aggs = [first_present(c).alias(c) for c in ERROR_COUNT_COLUMNS] + [F.bool_or("_in").alias("_has")]
-    grouped = with_bucket_roles(rolled).groupBy(KEY, "_T").agg(*aggs).withColumnRenamed("_T", TIME)
+    grouped = (
+        with_bucket_roles(rolled).groupBy(KEY, "_chunk", "_T").agg(*aggs)
+        .where(owns_bucket("_T", 3, chunk_hours))
+        .withColumnRenamed("_T", TIME)
+    )
     return grouped.where(F.col("_has") & all_present(ERROR_COUNT_COLUMNS)).select(KEY, TIME, *ERROR_COUNT_COLUMNS)
 
 
-def error_counts_from_log(errors: DataFrame, telemetry: DataFrame) -> DataFrame:
+def error_counts_from_log(errors: DataFrame, telemetry: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """24-hour error counts per type on the 3-hour grid from the raw error log."""
-    return error_counts_on_hours(hourly_readings(telemetry), hourly_error_counts(errors))
+    return error_counts_on_hours(hourly_readings(telemetry), hourly_error_counts(errors), chunk_hours)
 
 
-def days_since_replacement_on_hours(hourly: DataFrame, replacements: DataFrame, cutoff=None) -> DataFrame:
+def days_since_replacement_on_hours(hourly: DataFrame, replacements: DataFrame, cutoff=None,
+                                    chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Fractional days since each component's latest replacement at or before
     each reading hour (NULL before the first), for hours strictly after
     ``cutoff`` (default: the earliest reading hour). Replacement history before
@@ -95,36 +105,45 @@ def days_since_replacement_on_hours(hourly: DataFrame, replacements: DataFrame,
     else:
         cutoff = F.lit(cutoff).cast("timestamp_ntz")
     last = latest_at_or_before(
-        by_machine(spine), by_machine(replacements),
-        {f"_last_{c}": F.col("label") == c for c in COMPONENTS},
+        spine, replacements, {f"_last_{c}": F.col("label") == c for c in COMPONENTS}, chunk_hours=chunk_hours
     )
     return last.where(F.col(TIME) > cutoff).select(
         KEY, TIME, *[elapsed_days(TIME, f"_last_{c}").alias(c) for c in COMPONENTS]
     )
 
 
-def days_since_replacement(maint: DataFrame, telemetry: DataFrame, cutoff=None) -> DataFrame:
+def days_since_replacement(maint: DataFrame, telemetry: DataFrame, cutoff=None,
+                           chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """For each machine-hour of telemetry, fractional days since each component
     was last replaced, using replacement history from before the data."""
-    return days_since_replacement_on_hours(hourly_readings(telemetry), clean_events(maint, "maint"), cutoff)
+    return days_since_replacement_on_hours(
+        hourly_readings(telemetry), clean_events(maint, "maint"), cutoff, chunk_hours
+    )
 
 
-def label_from_failures(candidates: DataFrame, failures: DataFrame, reach: int = 7) -> DataFrame:
+def label_from_failures(candidates: DataFrame, failures: DataFrame, reach: int = 7,
+                        chunk_hours: int = CHUNK_HOURS, materialize=None) -> DataFrame:
     """One row per candidate row and distinct component failing at exactly its
     (machine, time), else one row; rows without a failure take the component of
     the first failure row among their next ``reach`` rows (ordered by time then
-    component), else ``none``."""
+    component), else ``none``. Positions are numbered per time chunk plus the
+    counts of earlier chunks, and failures are fanned out over the positions
+    they reach."""
     fails = failures.select(KEY, TIME, F.col("label").alias("failure")).distinct()
-    joined = candidates.join(fails, [KEY, TIME], "left")
-    filled = backfill_within(joined, "failure", reach, [TIME, "failure"])
-    return filled.withColumn("failure", F.coalesce("failure", F.lit(NO_FAILURE)))
+    joined = candidates.join(fails, [KEY, TIME], "left").withColumn("_chunk", chunk_of(TIME, chunk_hours))
+    if materialize is not None:
+        joined = materialize(joined)
+    positioned = global_positions(joined, [TIME, "failure"])
+    labelled = reach_back_labels(positioned, "failure", reach, "_label")
+    keep = [c for c in candidates.columns if c != "_chunk"]
+    return labelled.select(*keep, F.coalesce("_label", F.lit(NO_FAILURE)).alias("failure"))
 
 
-def failure_labels_from_log(telemetry: DataFrame, failures: DataFrame) -> DataFrame:
+def failure_labels_from_log(telemetry: DataFrame, failures: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Label logs-route feature rows from the raw failure log; simultaneous
     failures keep one row each."""
-    candidates = telemetry_features_from_hourly(hourly_readings(telemetry), with_attributes=False)
-    labelled = label_from_failures(candidates.select(KEY, TIME), clean_events(failures, "failures"))
+    candidates = telemetry_features_from_hourly(hourly_readings(telemetry), with_attributes=False, chunk_hours=chunk_hours)
+    labelled = label_from_failures(candidates.select(KEY, TIME), clean_events(failures, "failures"), 7, chunk_hours)
     return labelled.select(KEY, TIME, "failure")
 
 
@@ -134,17 +153,23 @@ def machine_attributes(machines: DataFrame) -> DataFrame:
 
 
 def logs_labeled_feature_table(
-    telemetry: DataFrame, errors: DataFrame, maint: DataFrame, failures: DataFrame, machines: DataFrame
+    telemetry: DataFrame, errors: DataFrame, maint: DataFrame, failures: DataFrame, machines: DataFrame,
+    chunk_hours: int = CHUNK_HOURS,
+    materialize=None,
 ) -> DataFrame:
     """The labelled training table from the five raw logs: 16 sensor features,
     24-hour error counts, days since each component's replacement at ``T``,
     machine model and age, and the failure label (one row per component when
     several fail together)."""
     hourly = hourly_readings(telemetry)
-    candidates = telemetry_features_from_hourly(hourly, with_attributes=False)
-    labelled = label_from_failures(candidates, clean_events(failures, "failures"))
-    errs = error_counts_on_hours(hourly, hourly_error_counts(errors))
-    days = days_since_replacement_on_hours(hourly, clean_events(maint, "maint"))
+    if materialize is not None:
+        # Hourly rows feed the sensor features, error counts and days since
+        # replacement; compute them once.
+        hourly = materialize(hourly)
+    candidates = telemetry_features_from_hourly(hourly, with_attributes=False, chunk_hours=chunk_hours)
+    labelled = label_from_failures(candidates, clean_events(failures, "failures"), 7, chunk_hours, materialize)
+    errs = error_counts_on_hours(hourly, hourly_error_counts(errors), chunk_hours)
+    days = days_since_replacement_on_hours(hourly, clean_events(maint, "maint"), None, chunk_hours)
     table = (
         labelled.join(errs, [KEY, TIME], "inner")
         .join(days, [KEY, TIME], "inner")

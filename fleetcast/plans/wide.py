@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import normalise_label
 from fleetcast.operators.timeseries import (
+    CHUNK_HOURS,
     at_bucket_end,
-    backfill_within,
     by_machine,
+    chunk_of,
     collapse_hourly,
+    earlier_chunks,
     first_present,
     first_row,
+    global_positions,
     in_bucket,
+    owns,
+    owns_bucket,
+    reach_back_labels,
     rolling_stat_columns,
     rolling_sum_columns,
     running_total_columns,
     with_bucket_roles,
+    with_chunks,
     with_seconds,
 )
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, KEY, NO_FAILURE, SENSORS, TIME
@@ -51,82 +58,110 @@ def all_present(cols) -> F.Column:
 # ---------------------------------------------------------------- sensor side
 
 
-def hourly_sensor_rows(readings: DataFrame) -> DataFrame:
+SENSOR_EXTRA = {
+    "model": lambda: F.max(normalise_label("model")),
+    "age": lambda: F.max("age"),
+    "anomaly": lambda: F.bool_or("anomaly"),
+}
+
+# Rows a bucket's features need: 23 hours before its first hour (24-hour
+# frames) and the row exactly at its end (model, age, failure at T).
+LOOK_BACK_HOURS = 23
+LOOK_AHEAD_HOURS = 0
+
+
+def hourly_sensor_rows(readings: DataFrame, chunk_hours: int | None = None) -> DataFrame:
     """Readings collapsed to one row per (machine, hour): identical rows count
     once, each sensor is the mean of its non-NULL values, and the hour's model
-    (trimmed, lower-cased) and age take a non-NULL value when one exists."""
-    return collapse_hourly(
-        by_machine(readings),
-        SENSORS,
-        extra={
-            "model": F.max(normalise_label("model")),
-            "age": F.max("age"),
-            "anomaly": F.bool_or("anomaly"),
-        },
-    )
+    (trimmed, lower-cased) and age take a non-NULL value when one exists.
+
+    With ``chunk_hours`` the raw rows are first assigned to (machine, time
+    chunk) with their halo copies and partitioned on that pair, so the collapse
+    and every later window share one exchange and a machine's history is spread
+    over several tasks; the output then carries ``_chunk``.
+    """
+    extra = {n: f() for n, f in SENSOR_EXTRA.items()}
+    if not chunk_hours:
+        return collapse_hourly(by_machine(readings), SENSORS, extra=extra)
+    chunked = with_chunks(readings, chunk_hours, LOOK_BACK_HOURS, LOOK_AHEAD_HOURS).repartition(KEY, "_chunk")
+    return collapse_hourly(chunked, SENSORS, key=[KEY, "_chunk"], extra=extra)
+
+
+def _chunked(hourly: DataFrame, chunk_hours: int) -> DataFrame:
+    if "_chunk" in hourly.columns:
+        return hourly
+    return with_chunks(hourly, chunk_hours, LOOK_BACK_HOURS, LOOK_AHEAD_HOURS).repartition(KEY, "_chunk")
 
 
-def sensor_buckets(hourly: DataFrame, with_attributes: bool = True) -> DataFrame:
+def sensor_buckets(hourly: DataFrame, with_attributes: bool = True, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """All sensor features of each (machine, bucket end ``T``) in one aggregate.
 
-    The 24-hour rolling frames are evaluated once per machine-hour; one grouping
-    by (machine, ``T``) then yields the 3-hour statistics, the rolling values at
-    the bucket's earliest hour where each is non-NULL (covering ``T-26h`` to
-    ``T-1h``) and, with ``with_attributes``, model and age of the row exactly at
-    ``T``. ``_has`` marks buckets holding at least one hour.
+    The 24-hour rolling frames are evaluated once per machine-hour within
+    (machine, time chunk) partitions; one grouping by (machine, chunk, ``T``)
+    then yields the 3-hour statistics, the rolling values at the bucket's
+    earliest hour where each is non-NULL (covering ``T-26h`` to ``T-1h``) and,
+    with ``with_attributes``, model and age of the row exactly at ``T``. Each
+    bucket is kept only in the chunk holding its start. ``_has`` marks buckets
+    holding at least one hour.
     """
     attrs = ["model", "age"] if with_attributes else []
-    rolling = rolling_stat_columns(SENSORS)
-    rolled = with_seconds(hourly).select(
-        KEY, TIME, *SENSORS, *attrs, *[c.alias(n) for n, c in rolling.items()]
+    parts = [KEY, "_chunk"]
+    h = _chunked(hourly, chunk_hours)
+    rolling = rolling_stat_columns(SENSORS, key=parts)
+    rolled = with_seconds(h).select(
+        KEY, "_chunk", TIME, *SENSORS, *attrs, *[c.alias(n) for n, c in rolling.items()]
     )
     aggs = [F.avg(in_bucket(s)).alias(f"{s}mean_3h") for s in SENSORS]
     aggs += [F.stddev_samp(in_bucket(s)).alias(f"{s}sd_3h") for s in SENSORS]
     aggs += [first_present(c).alias(c) for c in ROLLING_COLUMNS]
     aggs += [at_bucket_end(a).alias(a) for a in attrs]
     aggs.append(F.bool_or("_in").alias("_has"))
-    grouped = with_bucket_roles(rolled).groupBy(KEY, "_T").agg(*aggs)
-    return grouped.withColumnRenamed("_T", TIME)
+    grouped = with_bucket_roles(rolled).groupBy(KEY, "_chunk", "_T").agg(*aggs)
+    return grouped.where(owns_bucket("_T", 3, chunk_hours)).withColumnRenamed("_T", TIME)
 
 
-def bucket_features_from_hourly(hourly: DataFrame, with_attributes: bool = True) -> DataFrame:
+def bucket_features_from_hourly(hourly: DataFrame, with_attributes: bool = True,
+                                chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """3-hour mean and deviation of each sensor; with ``with_attributes`` the
     machine's model and age at exactly the bucket end ``T`` (NULL without a row
     at ``T``)."""
     attrs = ["model", "age"] if with_attributes else []
-    return sensor_buckets(hourly, with_attributes).where("_has").select(KEY, TIME, *BUCKET_COLUMNS, *attrs)
+    b = sensor_buckets(hourly, with_attributes, chunk_hours)
+    return b.where("_has").select(KEY, TIME, *BUCKET_COLUMNS, *attrs)
 
 
-def rolling_features_from_hourly(hourly: DataFrame) -> DataFrame:
+def rolling_features_from_hourly(hourly: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """24-hour rolling sensor features sampled on the 3-hour grid at the bucket's
     start: at ``T`` they cover readings from ``T-26h`` to ``T-1h``."""
-    b = sensor_buckets(hourly, with_attributes=False)
+    b = sensor_buckets(hourly, with_attributes=False, chunk_hours=chunk_hours)
     return b.where(F.col("_has") & F.col("voltmean_24h").isNotNull()).select(KEY, TIME, *ROLLING_COLUMNS)
 
 
-def sensor_bucket_features(readings: DataFrame) -> DataFrame:
+def sensor_bucket_features(readings: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Per machine and 3-hour bucket: mean and sample standard deviation of each
     sensor, with the machine's model and age at the bucket end."""
-    return bucket_features_from_hourly(hourly_sensor_rows(readings))
+    return bucket_features_from_hourly(hourly_sensor_rows(readings, chunk_hours), chunk_hours=chunk_hours)
 
 
-def sensor_rolling_features(readings: DataFrame) -> DataFrame:
+def sensor_rolling_features(readings: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """24-hour rolling mean and deviation of each sensor on the 3-hour grid."""
-    return rolling_features_from_hourly(hourly_sensor_rows(readings))
+    return rolling_features_from_hourly(hourly_sensor_rows(readings, chunk_hours), chunk_hours)
 
 
-def telemetry_features_from_hourly(hourly: DataFrame, with_attributes: bool = True) -> DataFrame:
+def telemetry_features_from_hourly(
+    hourly: DataFrame, with_attributes: bool = True, keep_chunk: bool = False, chunk_hours: int = CHUNK_HOURS
+) -> DataFrame:
     """Bucket and rolling sensor features of the same (machine, bucket end),
     keeping only complete rows."""
     attrs = ["model", "age"] if with_attributes else []
     cols = BUCKET_COLUMNS + attrs + ROLLING_COLUMNS
-    b = sensor_buckets(hourly, with_attributes)
-    return b.where(F.col("_has") & all_present(cols)).select(KEY, TIME, *cols)
+    b = sensor_buckets(hourly, with_attributes, chunk_hours)
+    return b.where(F.col("_has") & all_present(cols)).select(KEY, *(["_chunk"] if keep_chunk else []), TIME, *cols)
 
 
-def telemetry_feature_table(readings: DataFrame) -> DataFrame:
+def telemetry_feature_table(readings: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """The 3-hour and 24-hour sensor features side by side, complete rows only."""
-    return telemetry_features_from_hourly(hourly_sensor_rows(readings)).select(
+    return telemetry_features_from_hourly(hourly_sensor_rows(readings, chunk_hours), chunk_hours=chunk_hours).select(
         KEY, TIME, *TELEMETRY_FEATURE_COLUMNS
     )
 
@@ -138,12 +173,15 @@ FLAG_COLUMNS = (
 )
 
 
-def hourly_flag_rows(flags: DataFrame) -> DataFrame:
-    """Flags averaged per (machine, hour); ``failure`` true if any row says so."""
-    return collapse_hourly(
-        by_machine(flags), FLAG_COLUMNS, distinct_rows=False,
-        extra={"failure": F.bool_or("failure")},
-    )
+def hourly_flag_rows(flags: DataFrame, chunk_hours: int | None = None) -> DataFrame:
+    """Flags averaged per (machine, hour); ``failure`` true if any row says so.
+    With ``chunk_hours`` rows are assigned to (machine, time chunk) with halo
+    copies first, as for the readings."""
+    extra = {"failure": F.bool_or("failure")}
+    if not chunk_hours:
+        return collapse_hourly(by_machine(flags), FLAG_COLUMNS, distinct_rows=False, extra=extra)
+    chunked = with_chunks(flags, chunk_hours, LOOK_BACK_HOURS, LOOK_AHEAD_HOURS).repartition(KEY, "_chunk")
+    return collapse_hourly(chunked, FLAG_COLUMNS, key=[KEY, "_chunk"], distinct_rows=False, extra=extra)
 
 
 def failure_choice() -> F.Column:
@@ -156,44 +194,65 @@ def failure_choice() -> F.Column:
     )
 
 
-def event_buckets(hourly_flags: DataFrame) -> DataFrame:
+def event_buckets(hourly_flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """All event features of each (machine, bucket end ``T``) in one aggregate:
     24-hour error counts (NULL unless all 24 hours have a row) at the earliest
     hour of the bucket where non-NULL, running replacement counts at the bucket's
     earliest row, and ``failure_at`` -- the failure label of the flags hour
-    exactly at ``T``. ``_has`` marks buckets holding at least one flags row."""
+    exactly at ``T``. ``_has`` marks buckets holding at least one flags row.
+
+    Windows run per (machine, time chunk). Running replacement counts are summed
+    within the chunk over its own rows and completed with the totals of the
+    machine's earlier chunks, taken from a per-chunk summary.
+    """
     maint = [f"maint_{c}" for c in COMPONENTS]
-    cols = {**rolling_sum_columns(ERROR_TYPES), **running_total_columns(maint)}
-    rolled = with_seconds(hourly_flags).select(
-        KEY, TIME, failure_choice().alias("failure_at"), *[c.alias(n) for n, c in cols.items()]
+    parts = [KEY, "_chunk"]
+    h = _chunked(hourly_flags, chunk_hours)
+    cols = {
+        **rolling_sum_columns(ERROR_TYPES, key=parts),
+        **running_total_columns(maint, key=parts, only=owns(TIME, chunk_hours)),
+    }
+    rolled = with_seconds(h).select(
+        KEY, "_chunk", TIME, failure_choice().alias("failure_at"), *[c.alias(n) for n, c in cols.items()]
     )
     aggs = [first_present(c).alias(c) for c in ERROR_COUNT_COLUMNS]
     aggs += [first_row(c).alias(c) for c in MAINT_COUNT_COLUMNS]
     aggs += [at_bucket_end("failure_at").alias("failure_at"), F.bool_or("_in").alias("_has")]
-    grouped = with_bucket_roles(rolled).groupBy(KEY, "_T").agg(*aggs)
-    return grouped.withColumnRenamed("_T", TIME)
+    grouped = (
+        with_bucket_roles(rolled).groupBy(KEY, "_chunk", "_T").agg(*aggs)
+        .where(owns_bucket("_T", 3, chunk_hours))
+        .withColumnRenamed("_T", TIME)
+    )
+    totals = h.where(owns(TIME, chunk_hours)).groupBy(KEY, "_chunk").agg(*[F.sum(m).alias(m) for m in maint])
+    offsets = earlier_chunks(totals, {f"_off_{m}": F.sum(m) for m in maint})
+    completed = grouped.join(offsets, [KEY, "_chunk"], "left").withColumns(
+        {f"{m}_count": F.col(f"{m}_count") + F.coalesce(F.col(f"_off_{m}"), F.lit(0.0)) for m in maint}
+    )
+    return completed.drop(*[f"_off_{m}" for m in maint])
 
 
-def rolling_error_counts(flags: DataFrame) -> DataFrame:
+def rolling_error_counts(flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Errors of each type per machine over the last 24 hours, on the 3-hour grid."""
-    return event_buckets(hourly_flag_rows(flags)).where("_has").select(KEY, TIME, *ERROR_COUNT_COLUMNS)
+    b = event_buckets(hourly_flag_rows(flags, chunk_hours), chunk_hours)
+    return b.where("_has").select(KEY, TIME, *ERROR_COUNT_COLUMNS)
 
 
-def cumulative_maintenance_counts(flags: DataFrame) -> DataFrame:
+def cumulative_maintenance_counts(flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Running count of replacements of each component, on the 3-hour grid."""
-    return event_buckets(hourly_flag_rows(flags)).where("_has").select(KEY, TIME, *MAINT_COUNT_COLUMNS)
+    b = event_buckets(hourly_flag_rows(flags, chunk_hours), chunk_hours)
+    return b.where("_has").select(KEY, TIME, *MAINT_COUNT_COLUMNS)
 
 
-def event_features_from_hourly(hourly_flags: DataFrame) -> DataFrame:
+def event_features_from_hourly(hourly_flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Rolling error counts and running replacement counts, complete rows only."""
     cols = ERROR_COUNT_COLUMNS + MAINT_COUNT_COLUMNS
-    b = event_buckets(hourly_flags)
+    b = event_buckets(hourly_flags, chunk_hours)
     return b.where(F.col("_has") & all_present(cols)).select(KEY, TIME, *cols)
 
 
-def event_feature_table(flags: DataFrame) -> DataFrame:
+def event_feature_table(flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """24-hour error counts and cumulative replacement counts, complete rows only."""
-    return event_features_from_hourly(hourly_flag_rows(flags))
+    return event_features_from_hourly(hourly_flag_rows(flags, chunk_hours), chunk_hours)
 
 
 # --------------------------------------------------------------------- labels
@@ -204,33 +263,59 @@ def failure_hours(hourly_flags: DataFrame) -> DataFrame:
     return hourly_flags.select(KEY, TIME, failure_choice().alias(LABEL)).where(F.col(LABEL).isNotNull())
 
 
-def label_rows(candidates: DataFrame, failure_col: str = LABEL, reach: int = LABEL_REACH) -> DataFrame:
+def label_rows(candidates: DataFrame, failure_col: str = LABEL, reach: int = LABEL_REACH,
+               chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Rows whose ``failure_col`` is set at their own time carry that label; each
     row then takes the label of the first carrying row among itself and its next
-    ``reach`` rows of the machine, else ``none``."""
-    filled = backfill_within(candidates.withColumnRenamed(failure_col, LABEL), LABEL, reach, [TIME])
-    return filled.withColumn(LABEL, F.coalesce(F.col(LABEL), F.lit(NO_FAILURE)))
-
-
-def _labelled_candidates(readings: DataFrame, flags: DataFrame) -> DataFrame:
-    candidates = telemetry_features_from_hourly(hourly_sensor_rows(readings))
-    events = event_buckets(hourly_flag_rows(flags))
-    # Co-partitioned by machine: the join and the label window add no exchange.
-    return label_rows(candidates.join(events, [KEY, TIME], "left"), "failure_at")
+    ``reach`` rows of the machine, else ``none``.
+
+    Positions are numbered per machine from per-chunk row numbers and chunk
+    counts; each carrying row is fanned out to the ``reach + 1`` positions it
+    labels and joined back, so the nearest upcoming failure wins without one
+    window over a machine's whole history."""
+    if "_chunk" not in candidates.columns:
+        candidates = candidates.withColumn("_chunk", chunk_of(TIME, chunk_hours))
+    # Only the keys and the failure mark travel through the position joins;
+    # the wide feature rows stay where they are and take the label back by key.
+    positioned = global_positions(candidates.select(KEY, "_chunk", TIME, failure_col), [TIME])
+    labels = reach_back_labels(positioned, failure_col, reach, LABEL).select(KEY, "_chunk", TIME, LABEL)
+    return (
+        candidates.drop(failure_col)
+        .join(labels, [KEY, "_chunk", TIME], "left")
+        .withColumn(LABEL, F.coalesce(F.col(LABEL), F.lit(NO_FAILURE)))
+    )
 
 
-def failure_labels(readings: DataFrame, flags: DataFrame) -> DataFrame:
+def _labelled_candidates(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHUNK_HOURS,
+                         materialize=None) -> DataFrame:
+    candidates = telemetry_features_from_hourly(
+        hourly_sensor_rows(readings, chunk_hours), keep_chunk=True, chunk_hours=chunk_hours
+    )
+    events = event_buckets(hourly_flag_rows(flags, chunk_hours), chunk_hours)
+    # Both sides are partitioned by (machine, chunk): the join adds no exchange.
+    joined = candidates.join(events, [KEY, "_chunk", TIME], "left")
+    # Labels need row positions across chunks, i.e. a second look at the rows;
+    # ``materialize`` (e.g. DataFrame.checkpoint) computes them only once.
+    if materialize is not None:
+        joined = materialize(joined)
+    return label_rows(joined, "failure_at", LABEL_REACH, chunk_hours)
+
+
+def failure_labels(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHUNK_HOURS,
+                   materialize=None) -> DataFrame:
     """Label each complete sensor feature row with the component failing at it or
     within the machine's next seven rows, else ``none``. Failures off the 3-hour
     grid label nothing."""
-    return _labelled_candidates(readings, flags).select(KEY, TIME, LABEL)
+    return _labelled_candidates(readings, flags, chunk_hours, materialize).select(KEY, TIME, LABEL)
 
 
-def wide_labeled_feature_table(readings: DataFrame, flags: DataFrame) -> DataFrame:
+def wide_labeled_feature_table(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHUNK_HOURS,
+                               materialize=None) -> DataFrame:
     """The 30-column labelled training table of the wide route: label reach is
     counted over the complete sensor rows, then rows lacking event features are
-    dropped."""
-    table = _labelled_candidates(readings, flags)
+    dropped. Pass ``materialize=DataFrame.checkpoint`` (with a shared
+    ``spark.checkpoint.dir``) to compute the feature rows once."""
+    table = _labelled_candidates(readings, flags, chunk_hours, materialize)
     return table.where(F.col("_has") & all_present(WIDE_COLUMNS)).select(*WIDE_COLUMNS)
 
 

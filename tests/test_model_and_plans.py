@@ -53,16 +53,27 @@ def _plan(df):
 
 
 def test_wide_table_plan_shuffles_each_input_once(spark):
+    """The feature rows handed to ``materialize`` shuffle each raw input once on
+    (machine, time chunk), plus one narrow pass over the replacement flags for
+    the per-chunk totals of the running counts; no Python runs in the plan."""
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     aqe = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    seen = []
     try:
         t = Tables(spark, sf_dir("sf0.01"))
-        plan = _plan(wide.wide_labeled_feature_table(t.readings, t.flags))
+        final = wide.wide_labeled_feature_table(t.readings, t.flags, materialize=lambda df: seen.append(df) or df)
+        plan = _plan(seen[0])
+        final_plan = _plan(final)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", aqe)
-    assert plan.count("Exchange hashpartitioning") == 2, plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters" in plan or "FileScan" in plan
+    raw_shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(raw_shuffles) == 3, plan
+    assert all("hashpartitioning(machineID" in line and "_chunk" in line for line in raw_shuffles)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    narrow = [line for line in scans if "error1" not in line and "volt" not in line]
+    assert len(scans) == 3 and len(narrow) == 1 and "maint_comp1" in narrow[0]
+    for p in (plan, final_plan):
+        assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p

@@ -37,3 +37,28 @@ def test_query_matches_reference_sql(spark, dataset, name):
     base = sf_dir(dataset)
     build, sql = CASES[name]
     assert_same_rows(build(Tables(spark, base)), base, sql)
+
+
+# Short time chunks put many chunk edges inside the data: results must not
+# depend on where a machine's history is split.
+CHUNKED = {
+    "sensor_bucket_features": (lambda t, c: wide.sensor_bucket_features(t.readings, c), wide_sql.SENSOR_BUCKET_FEATURES_SQL),
+    "sensor_rolling_features": (lambda t, c: wide.sensor_rolling_features(t.readings, c), wide_sql.SENSOR_ROLLING_FEATURES_SQL),
+    "cumulative_maintenance_counts": (lambda t, c: wide.cumulative_maintenance_counts(t.flags, c), wide_sql.CUMULATIVE_MAINTENANCE_COUNTS_SQL),
+    "rolling_error_counts": (lambda t, c: wide.rolling_error_counts(t.flags, c), wide_sql.ROLLING_ERROR_COUNTS_SQL),
+    "wide_labeled_feature_table": (lambda t, c: wide.wide_labeled_feature_table(t.readings, t.flags, c), wide_sql.WIDE_LABELED_FEATURE_TABLE_SQL),
+    "error_counts_from_log": (lambda t, c: logs.error_counts_from_log(t.errors, t.telemetry, c), logs_sql.ERROR_COUNTS_FROM_LOG_SQL),
+    "days_since_replacement": (lambda t, c: logs.days_since_replacement(t.maint, t.telemetry, None, c), logs_sql.DAYS_SINCE_REPLACEMENT_SQL),
+    "logs_labeled_feature_table": (
+        lambda t, c: logs.logs_labeled_feature_table(t.telemetry, t.errors, t.maint, t.failures, t.machines, c),
+        logs_sql.LOGS_LABELED_FEATURE_TABLE_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("chunk_hours", [24, 51])
+@pytest.mark.parametrize("name", sorted(CHUNKED))
+def test_short_chunks_give_the_same_rows(spark, name, chunk_hours):
+    base = sf_dir("sf0.01")
+    build, sql = CHUNKED[name]
+    assert_same_rows(build(Tables(spark, base), chunk_hours), base, sql)
