@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import elapsed_days, epoch_seconds, normalise_label, parse_time_text
+from fleetcast.functions.columns import elapsed_days, epoch_seconds, hour_of, normalise_label, parse_time_text
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, KEY, MODELS, SENSORS, TIME
 
 HOURS_PER_YEAR = 8760.0
@@ -93,34 +93,52 @@ def time_between_failures(failures: DataFrame) -> DataFrame:
     )
 
 
+def _hours_before(failures: DataFrame, hours: int) -> DataFrame:
+    """Each failure fanned out to the clock hours that can hold times in the
+    ``hours`` before it: a table of (failures x (hours + 1)) rows, small next
+    to the readings, that turns a look-back into an equi-join on (machine, hour)."""
+    f_hour = hour_of(TIME)
+    return failures.select(
+        KEY, F.col(TIME).alias("_f"), F.col("label").alias("component"),
+        F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("_back"),
+    ).withColumn("_hour", F.timestamp_add("HOUR", -F.col("_back"), hour_of("_f"))).drop("_back")
+
+
 def errors_before_failure(failures: DataFrame, errors: DataFrame, hours: int = 24) -> DataFrame:
-    """Errors of each type on the same machine in ``(F - 24h, F]`` of each failure."""
-    ev = failures.select(KEY, TIME, F.col("label").alias("component"), F.lit(None).cast("string").alias("error")).unionByName(
-        errors.select(KEY, TIME, F.lit(None).cast("string").alias("component"), F.col("label").alias("error"))
-    ).withColumn("_sec", epoch_seconds(TIME))
-    w = Window.partitionBy(KEY).orderBy("_sec").rangeBetween(-(hours * 3600 - 1), 0)
-    counts = {e: F.count(F.when(F.col("error") == e, 1)).over(w) for e in ERROR_TYPES}
-    return ev.select(KEY, TIME, "component", *[c.alias(e) for e, c in counts.items()]).where(
-        F.col("component").isNotNull()
+    """Errors of each type on the same machine in ``(F - 24h, F]`` of each failure.
+
+    Failures are fanned out over the clock hours of their look-back and joined
+    to the errors by (machine, hour), so no machine's event history is gathered
+    in one window."""
+    covered = _hours_before(failures, hours)
+    ev = errors.select(KEY, hour_of(TIME).alias("_hour"), F.col(TIME).alias("_e"), F.col("label").alias("error"))
+    inside = (F.col("_e") > F.col("_f") - F.make_dt_interval(F.lit(0), F.lit(hours))) & (F.col("_e") <= F.col("_f"))
+    joined = covered.join(ev, [KEY, "_hour"], "left").withColumn("_hit", F.when(inside, F.col("error")))
+    counts = joined.groupBy(KEY, "_f", "component").agg(
+        *[F.count(F.when(F.col("_hit") == e, 1)).alias(e) for e in ERROR_TYPES]
     )
+    return counts.select(KEY, F.col("_f").alias(TIME), "component", *ERROR_TYPES)
 
 
 def sensor_shift_before_failure(failures: DataFrame, hourly: DataFrame, hours: int = 48) -> DataFrame:
     """Mean per-machine z-score of each sensor over ``[F - 48h, F)`` before
-    failures, per component and sensor (16 rows)."""
-    w_machine = Window.partitionBy(KEY)
-    z = {s: F.try_divide(F.col(s) - F.avg(s).over(w_machine),
-                         F.when(F.stddev_samp(s).over(w_machine) != 0, F.stddev_samp(s).over(w_machine)))
-         for s in SENSORS}
-    scored = hourly.select(KEY, TIME, *[c.alias(f"z_{s}") for s, c in z.items()], F.lit(None).cast("string").alias("component"))
-    fails = failures.select(KEY, TIME, *[F.lit(None).cast("double").alias(f"z_{s}") for s in SENSORS], F.col("label").alias("component"))
-    ev = scored.unionByName(fails).withColumn("_sec", epoch_seconds(TIME))
-    w = Window.partitionBy(KEY).orderBy("_sec").rangeBetween(-hours * 3600, -1)
-    per_failure = ev.select(
-        "component",
-        *[F.sum(f"z_{s}").over(w).alias(f"sum_{s}") for s in SENSORS],
-        *[F.count(f"z_{s}").over(w).alias(f"cnt_{s}") for s in SENSORS],
-    ).where(F.col("component").isNotNull())
+    failures, per component and sensor (16 rows).
+
+    Machine means and deviations are plain aggregates (partial aggregation,
+    one row per machine); failures are fanned out over their look-back hours
+    and joined to the hourly rows by (machine, hour)."""
+    stats = hourly.groupBy(KEY).agg(
+        *[F.avg(s).alias(f"_mu_{s}") for s in SENSORS], *[F.stddev_samp(s).alias(f"_sd_{s}") for s in SENSORS]
+    )
+    z = {s: F.try_divide(F.col(s) - F.col(f"_mu_{s}"), F.when(F.col(f"_sd_{s}") != 0, F.col(f"_sd_{s}"))) for s in SENSORS}
+    scored = hourly.join(stats, KEY, "inner").select(KEY, F.col(TIME).alias("_hour"), *[c.alias(f"z_{s}") for s, c in z.items()])
+    covered = _hours_before(failures, hours)
+    inside = (F.col("_hour") >= F.col("_f") - F.make_dt_interval(F.lit(0), F.lit(hours))) & (F.col("_hour") < F.col("_f"))
+    joined = covered.join(scored, [KEY, "_hour"], "left")
+    per_failure = joined.groupBy(KEY, "_f", "component").agg(
+        *[F.sum(F.when(inside, F.col(f"z_{s}"))).alias(f"sum_{s}") for s in SENSORS],
+        *[F.count(F.when(inside, F.col(f"z_{s}"))).alias(f"cnt_{s}") for s in SENSORS],
+    )
     long = per_failure.select(
         "component",
         F.inline(F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"sum_{s}").alias("s"), F.col(f"cnt_{s}").alias("c")) for s in SENSORS])),

@@ -10,7 +10,7 @@ the per-machine windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import elapsed_days, hour_of, normalise_label
@@ -18,6 +18,7 @@ from fleetcast.operators.events import clean_events, with_parsed
 from fleetcast.operators.timeseries import (
     CHUNK_HOURS,
     chunk_of,
+    earlier_chunks,
     first_present,
     global_positions,
     latest_at_or_before,
@@ -178,15 +179,18 @@ def logs_labeled_feature_table(
     return table.where(all_present(LOGS_COLUMNS)).select(*LOGS_COLUMNS)
 
 
-def telemetry_gap_report(hourly: DataFrame) -> DataFrame:
+def telemetry_gap_report(hourly: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Each run of missing hours inside each machine's span of hourly readings:
-    first and last missing hour and the number of hours missing. Found with one
-    look-back per machine-hour (no calendar of all hours is built)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(KEY).orderBy(TIME)
-    prev = F.lag(TIME).over(w)
-    steps = hourly.select(KEY, TIME, prev.alias("_prev"))
+    first and last missing hour and the number of hours missing.
+
+    The previous reading hour is looked up within (machine, time chunk); the
+    first row of a chunk takes the last hour of the machine's earlier chunks
+    from a per-chunk summary, so no window spans a machine's whole history."""
+    rows = hourly.select(KEY, TIME).withColumn("_chunk", chunk_of(TIME, chunk_hours))
+    w = Window.partitionBy(KEY, "_chunk").orderBy(TIME)
+    local = rows.withColumn("_prev", F.lag(TIME).over(w))
+    last = earlier_chunks(rows.groupBy(KEY, "_chunk").agg(F.max(TIME).alias("_last")), {"_carry": F.max("_last")})
+    steps = local.join(last, [KEY, "_chunk"], "left").withColumn("_prev", F.coalesce("_prev", "_carry"))
     hours = F.timestamp_diff("HOUR", F.col("_prev"), F.col(TIME))
     return steps.where(hours > 1).select(
         KEY,

@@ -62,3 +62,9 @@ def test_short_chunks_give_the_same_rows(spark, name, chunk_hours):
     base = sf_dir("sf0.01")
     build, sql = CHUNKED[name]
     assert_same_rows(build(Tables(spark, base), chunk_hours), base, sql)
+
+
+def test_gap_report_with_short_chunks(spark):
+    base = sf_dir("odd")
+    t = Tables(spark, base)
+    assert_same_rows(logs.telemetry_gap_report(logs.hourly_readings(t.telemetry), 24), base, logs_sql.TELEMETRY_GAP_REPORT_SQL)
