@@ -322,18 +322,25 @@ def wide_labeled_feature_table(readings: DataFrame, flags: DataFrame, chunk_hour
 # ------------------------------------------------------------------ fleet grid
 
 
+# Largest hour axis broadcast to every machine partition (about 228 years of
+# hours); beyond it the grid is built as a plain distributed product.
+GRID_BROADCAST_HOURS = 2_000_000
+
+
 def fleet_hour_grid(readings: DataFrame) -> DataFrame:
     """Every machine times every hour seen anywhere in the fleet, with the
     machine's collapsed sensor values at that hour or NULL.
 
     The result is machines x hours rows by definition. The hour axis (distinct
-    times) is small next to the readings, and it is broadcast to each machine
-    partition; the machine axis stays distributed.
+    times) is counted first and broadcast to the machine partitions only when
+    it is within ``GRID_BROADCAST_HOURS``; the machine axis stays distributed.
     """
     hourly = hourly_sensor_rows(readings).select(KEY, TIME, *SENSORS)
     machines = hourly.select(KEY).distinct()
     hours = hourly.select(TIME).distinct()
-    grid = machines.join(F.broadcast(hours), how="cross")
+    n_hours = hours.count()
+    axis = F.broadcast(hours) if n_hours <= GRID_BROADCAST_HOURS else hours
+    grid = machines.crossJoin(axis)
     return (
         grid.join(hourly.withColumn("present", F.lit(True)), [KEY, TIME], "left")
         .withColumn("present", F.coalesce("present", F.lit(False)))
