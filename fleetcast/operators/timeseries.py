@@ -11,7 +11,7 @@ is a real gap and never stretches a window.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,33 +143,6 @@ def first_row(c: str, time: str = TIME) -> Column:
     return F.min_by(F.col(c), F.when(F.col("_in"), F.col(time)))
 
 
-def bucket_stats(
-    hourly: DataFrame,
-    fields: Sequence[str],
-    hours: int = 3,
-    key: str = KEY,
-    time: str = TIME,
-) -> DataFrame:
-    """Mean and sample standard deviation per machine over midnight-aligned
-    buckets ``[T - hours, T)``, labelled by their end ``T``."""
-    aggs = [F.avg(f).alias(f"{f}mean_{hours}h") for f in fields]
-    aggs += [F.stddev_samp(f).alias(f"{f}sd_{hours}h") for f in fields]
-    return hourly.groupBy(key, bucket_end(time, hours).alias(time)).agg(*aggs)
-
-
-def backfill_within(
-    df: DataFrame,
-    value: str,
-    reach: int,
-    order: Sequence[str],
-    key: str = KEY,
-) -> DataFrame:
-    """Each row takes the first non-NULL ``value`` among itself and its next
-    ``reach`` rows of the same machine, in ``order``."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(0, reach)
-    return df.withColumn(value, F.first(value, ignorenulls=True).over(w))
-
-
 def latest_at_or_before(
     spine: DataFrame,
     events: DataFrame,

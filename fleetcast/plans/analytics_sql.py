@@ -7,7 +7,6 @@ from fleetcast.plans.logs_sql import (
     FAILURES_CTE,
     HOURLY_CTE,
     MAINT_CTE,
-    parsed,
     valid_time,
 )
 from fleetcast.plans.wide_sql import (

@@ -1,10 +1,8 @@
 """Model encoding, a save/load round trip, and the shape of the feature plans."""
 
-import os
 import tempfile
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir

@@ -7,10 +7,8 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
-from fleetcast.operators.events import clean_events
 from fleetcast.plans import logs, wide
 from fleetcast.sources.tables import Tables
 from fleetcast.streaming import jobs as s
