@@ -84,37 +84,94 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation (position p(n-1) among the
+    sorted values, 0-based) of ``value`` per ``column_name``, computed without
+    gathering any column in one task.
+
+    Values are first counted per (column, value), so repeated values -- however
+    many -- become one row. The distinct values are range-partitioned, each
+    partition accumulates its counts in value order, and per-partition totals
+    (one row per partition and column) give every value the range of ranks it
+    covers. Only the rows covering the wanted ranks are kept and interpolated.
+    Returns (column_name, p, value).
+    """
+    spark = long.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranged = counts.repartitionByRange(n_parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
+    w_local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local_end", F.sum("_cnt").over(w_local))
+    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("_cnt").alias("_tot"))
+    w_parts = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "_pid", F.coalesce(F.sum("_tot").over(w_parts), F.lit(0)).alias("_off"))
+    n = totals.groupBy("column_name").agg(F.sum("_tot").alias("_n"))
+    pos = [(p, (F.col("_n") - 1) * F.lit(p)) for p in probs]
+    wanted = n.select(
+        "column_name",
+        F.array(*[F.struct(F.lit(p).alias("p"), x.alias("pos"), F.floor(x).alias("lo"), F.ceil(x).alias("hi")) for p, x in pos]).alias("_want"),
+        F.array_distinct(F.array(*[r for _, x in pos for r in (F.floor(x), F.ceil(x))])).alias("_ranks"),
+    )
+    spans = (
+        local.join(offsets, ["column_name", "_pid"])
+        .withColumn("_end", F.col("_off") + F.col("_local_end"))
+        .withColumn("_start", F.col("_end") - F.col("_cnt"))
+        .join(wanted, "column_name")
+        .select("column_name", "value", "_want",
+                F.explode(F.filter("_ranks", lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).alias("_rank"))
+    )
+    at_rank = spans.groupBy("column_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("_rank", "value"))).alias("_at"), F.first("_want").alias("_want")
+    )
+    per_p = at_rank.select("column_name", "_at", F.explode("_want").alias("w"))
+    lo_v = F.element_at("_at", F.col("w.lo"))
+    hi_v = F.element_at("_at", F.col("w.hi"))
+    return per_p.select(
+        "column_name", F.col("w.p").alias("p"),
+        (lo_v + (F.col("w.pos") - F.col("w.lo")) * (hi_v - lo_v)).alias("value"),
+    )
+
+
 def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles (linear interpolation at
     position p(n-1)) and maximum of every numeric column, NULLs ignored.
 
-    ``exact=False`` uses ``percentile_approx`` (bounded memory per task) in place
-    of the exact interpolated quartiles.
+    Quartiles are exact by default (``exact_quantiles``); ``exact=False`` uses
+    ``percentile_approx`` instead, a single pass with bounded memory.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     aggs = []
     for i, c in enumerate(numeric):
         x = F.col(c).cast("double")
-        q = (
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            if exact
-            else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        )
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), q.alias(f"q{i}"),
+            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     row = df.agg(*aggs)
     entries = [
         (
             {"column_name": c},
-            {"n": f"n{i}", "mean": f"mean{i}", "sd": f"sd{i}", "min": f"min{i}", "_q": f"q{i}", "max": f"max{i}"},
+            {"n": f"n{i}", "mean": f"mean{i}", "sd": f"sd{i}", "min": f"min{i}", "max": f"max{i}",
+             **({} if exact else {"_q": f"q{i}"})},
         )
         for i, c in enumerate(numeric)
     ]
-    return _unpivot_row(row, entries).select(
-        "column_name", "n", "mean", "sd", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+    stats = _unpivot_row(row, entries)
+    if not exact:
+        return stats.select(
+            "column_name", "n", "mean", "sd", "min",
+            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        )
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric
+    ])))
+    q = exact_quantiles(long).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    )
+    return stats.join(q, "column_name", "left").select(
+        "column_name", "n", "mean", "sd", "min", "q25", "q50", "q75", "max"
     )
 
 

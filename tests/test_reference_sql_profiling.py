@@ -54,3 +54,19 @@ def test_approx_percentiles_rank_error(spark):
         at_or_below = sum(1 for x in xs if x <= r["value"])
         target = r["p"] * n
         assert below - 0.01 * n - 1 <= target <= at_or_below + 0.01 * n + 1
+
+
+def test_exact_quartiles_with_heavy_ties(spark):
+    # Flags are mostly zeros: one value holds most rows of each column.
+    from fleetcast.plans.profiling import describe_columns
+    from fleetcast.sources.schemas import FLAGS
+    from fleetcast.sources.tables import read_table
+
+    base = sf_dir("sf0.01")
+    numeric = [f.name for f in FLAGS.fields if f.dataType.simpleString() in ("int", "bigint", "double")]
+    sql = " UNION ALL ".join(
+        f"SELECT '{c}', CAST(count({c}) AS BIGINT), avg({c}), stddev_samp({c}), CAST(min({c}) AS DOUBLE), "
+        f"quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), quantile_cont({c}, 0.75), CAST(max({c}) AS DOUBLE) FROM flags"
+        for c in numeric
+    )
+    assert_same_rows(describe_columns(read_table(spark, base, "flags")), base, sql)
