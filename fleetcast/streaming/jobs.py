@@ -34,7 +34,6 @@ from fleetcast.streaming.keyed import (
     KeyedTable,
     machine_ranges,
     replace_in_ranges,
-    replace_machines,
     run_to_end,
     within_ranges,
 )
@@ -218,50 +217,176 @@ def _wide_inputs_stream(spark, tables_dir, max_files=None) -> DataFrame:
     return r.unionByName(f, allowMissingColumns=True)
 
 
-def _machines_job(spark, tables_dir, out_dir, out_schema, recompute, max_files=None) -> DataFrame:
-    """Recompute the affected machines' rows from all their readings and flags
-    so far, and replace their stored rows."""
+def _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle) -> None:
+    """Store arriving readings and flags per batch and call ``handle(readings,
+    flags, batch, ranges, batch_id)`` with all rows so far and each machine's
+    time range in the batch."""
     r_arrived = BatchStore(spark, f"{out_dir}/arrived_readings", READINGS)
     f_arrived = BatchStore(spark, f"{out_dir}/arrived_flags", FLAGS)
-    table = KeyedTable(spark, f"{out_dir}/table", out_schema)
     r_cols = [f.name for f in READINGS.fields]
     f_cols = [f.name for f in FLAGS.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         r_arrived.write(batch_id, batch.where("_kind = 'readings'").select(*r_cols))
         f_arrived.write(batch_id, batch.where("_kind = 'flags'").select(*f_cols))
-        machines = batch.select(KEY).where(F.col(KEY).isNotNull()).distinct().persist()
-        r = r_arrived.read().drop("batch").join(machines, KEY, "left_semi")
-        f = f_arrived.read().drop("batch").join(machines, KEY, "left_semi")
-        replace_machines(table, batch_id, recompute(r, f), machines)
-        machines.unpersist()
+        ranges = machine_ranges(batch).persist()
+        handle(r_arrived.read().drop("batch"), f_arrived.read().drop("batch"), batch, ranges, batch_id)
+        ranges.unpersist()
 
     run_to_end(_wide_inputs_stream(spark, tables_dir, max_files), _persisted(process), f"{out_dir}/checkpoint")
-    return table.read()
+
+
+def _nearest_stored(table_rows: DataFrame, ranges: DataFrame, before: bool, count: int, bound_col: str) -> DataFrame:
+    """Per machine, the time of the ``count``-th stored row before the range
+    start (``before``) or after the range end; the top-``count`` selection is
+    limited per partition by Spark, so no machine's rows are gathered."""
+    from pyspark.sql import Window
+
+    edge = F.col("_lo") if before else F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(27))
+    side = table_rows.join(ranges, KEY).where(F.col(TIME) < edge if before else F.col(TIME) > edge)
+    order = F.col(TIME).desc() if before else F.col(TIME).asc()
+    w = Window.partitionBy(KEY).orderBy(order)
+    top = side.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= count)
+    pick = F.min(TIME) if before else F.max(TIME)
+    return top.groupBy(KEY).agg(pick.alias(bound_col), F.count(F.lit(1)).alias(f"{bound_col}_n"))
 
 
 def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFrame:
-    """Label candidate feature rows as readings and failures arrive; a failure
-    relabels the rows within its reach of the same machine."""
-    probe = wide.failure_labels(spark.createDataFrame([], READINGS), spark.createDataFrame([], FLAGS))
-    return _machines_job(spark, tables_dir, out_dir, probe.schema, wide.failure_labels, max_files)
+    """Label candidate feature rows as readings and failures arrive.
+
+    Two keyed tables are kept: candidate rows (complete sensor features) with
+    the failure mark at their time, and the labels. A batch touching hours
+    [lo, hi] of a machine changes candidates and marks with bucket ends in
+    [lo, hi + 27h] only; those are recomputed from the stored rows around them.
+    Labels are then recomputed from the 7th stored candidate before ``lo`` to
+    the 7th after the changed range -- exactly the rows whose seven-row reach
+    can see a change -- and upserted. Work per batch follows the batch, not the
+    machines' history."""
+    mark_schema = T.StructType([
+        T.StructField(KEY, T.LongType()), T.StructField(TIME, T.TimestampNTZType()),
+        T.StructField("failure_at", T.StringType()),
+    ])
+    label_schema = T.StructType([
+        T.StructField(KEY, T.LongType()), T.StructField(TIME, T.TimestampNTZType()),
+        T.StructField(wide.LABEL, T.StringType()),
+    ])
+    cands = KeyedTable(spark, f"{out_dir}/candidates", mark_schema)
+    labels = KeyedTable(spark, f"{out_dir}/table", label_schema)
+
+    def handle(readings, flags, batch, ranges, batch_id):
+        r = within_ranges(readings, ranges, 30, 27)
+        f = within_ranges(flags, ranges, 0, 27)
+        feats = wide.telemetry_features_from_hourly(wide.hourly_sensor_rows(r)).select(KEY, TIME)
+        marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
+        fresh = feats.join(marks, [KEY, TIME], "left")
+        replace_in_ranges(cands, batch_id, fresh, ranges, 0, 27)
+        stored = cands.read(ranges)
+        start = _nearest_stored(stored, ranges, True, wide.LABEL_REACH, "_start")
+        end = _nearest_stored(stored, ranges, False, wide.LABEL_REACH, "_end")
+        window = (
+            stored.join(ranges, KEY)
+            .join(start, KEY, "left").join(end, KEY, "left")
+            .where((F.col("_start").isNull() | (F.col(TIME) >= F.col("_start")))
+                   & (F.col("_end").isNull() | (F.col(TIME) <= F.col("_end"))))
+        )
+        relabelled = wide.label_rows(window.select(KEY, TIME, "failure_at"), "failure_at").select(KEY, TIME, wide.LABEL)
+        keep = F.coalesce(F.col("_start"), F.col("_lo"))
+        scope = ranges.join(start, KEY, "left").select(KEY, keep.alias("_lo"), "_hi")
+        replace_in_ranges(labels, batch_id, relabelled, scope, 0, 27)
+
+    _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle)
+    return labels.read()
 
 
 def stream_fleet_scoring(spark, tables_dir, out_dir, model: PipelineModel, max_files=None) -> DataFrame:
     """Score every complete labelled feature row with a stored model as readings
-    and flags arrive, keeping the latest prediction per (machine, time)."""
+    and flags arrive, keeping the latest prediction per (machine, time).
+
+    A batch touching hours [lo, hi] of a machine changes the features of bucket
+    ends in [lo, hi + 27h]; a replacement in the batch also changes the running
+    counts of every later row. Only those rows are rebuilt, from rows back to
+    ``lo - 30h`` plus the machine's replacement totals before that point, and
+    rescored."""
     schema = T.StructType([
         T.StructField(KEY, T.LongType()), T.StructField(TIME, T.TimestampNTZType()),
         T.StructField("predicted", T.StringType()),
     ])
+    table = KeyedTable(spark, f"{out_dir}/table", schema)
+    maint = [f"maint_{c}" for c in COMPONENTS]
+    far = 24 * 365 * 1000
+
+    def handle(readings, flags, batch, ranges, batch_id):
+        replaced = batch.where("_kind = 'flags'").where(reduce(lambda a, b: a | b, [F.col(m) > 0 for m in maint]))
+        cumulative = replaced.groupBy(KEY).agg(F.lit(True).alias("_maint"))
+        scope = ranges.join(cumulative, KEY, "left").withColumn(
+            "_hi", F.when(F.col("_maint"), F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(far))).otherwise(F.col("_hi"))
+        ).drop("_maint").persist()
+        r = within_ranges(readings, scope, 30, 27)
+        f = within_ranges(flags, scope, 30, 27)
+        cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
+        earlier = flags.join(cut, KEY).where(F.col(TIME) < F.col("_cut")).drop("_cut")
+        per_hour = earlier.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in maint])
+        offsets = per_hour.groupBy(KEY).agg(*[F.sum(m).alias(f"_off_{m}") for m in maint])
+        rows = wide.wide_labeled_feature_table(r, f).join(offsets, KEY, "left").withColumns(
+            {f"{m}_count": F.col(f"{m}_count") + F.coalesce(F.col(f"_off_{m}"), F.lit(0.0)) for m in maint}
+        ).drop(*[f"_off_{m}" for m in maint])
+        scored = predict(model, rows).select(KEY, TIME, "predicted")
+        replace_in_ranges(table, batch_id, scored, scope, 0, 27)
+        scope.unpersist()
+
+    _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle)
+    return table.read()
 
-    def recompute(r, f):
-        return predict(model, wide.wide_labeled_feature_table(r, f)).select(KEY, TIME, "predicted")
 
-    return _machines_job(spark, tables_dir, out_dir, schema, recompute, max_files)
+def _maint_offsets(flags: DataFrame, cut: DataFrame) -> DataFrame:
+    """Per machine, replacement counts (hourly averaged flags) before ``_cut``:
+    a narrow partial aggregation over the machine's earlier flags."""
+    maint = [f"maint_{c}" for c in COMPONENTS]
+    earlier = flags.join(cut, KEY).where(F.col(TIME) < F.col("_cut")).drop("_cut")
+    per_hour = earlier.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in maint])
+    return per_hour.groupBy(KEY).agg(*[F.sum(m).alias(f"_off_{m}") for m in maint])
 
 
-# ------------------------------------------------------ incremental batch upsert
+def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFrame,
+                          cands: KeyedTable, table: KeyedTable, batch_id: int) -> None:
+    """Bring a stored wide labelled table up to date after new rows at hours
+    [lo, hi] per machine (``ranges``), recomputing only what they can change.
+
+    Candidate rows and failure marks change for bucket ends in [lo, hi + 27h];
+    labels change from the 7th candidate before ``lo``; replacement counts change
+    only from ``lo`` on. Rows from that start to ``hi + 27h`` are rebuilt from
+    the stored inputs back to 30 hours before it, plus each machine's
+    replacement totals before that point, and replace the stored rows by key.
+    """
+    maint = [f"maint_{c}" for c in COMPONENTS]
+    r = within_ranges(readings, ranges, 30, 27)
+    f = within_ranges(flags, ranges, 0, 27)
+    feats = wide.telemetry_features_from_hourly(wide.hourly_sensor_rows(r)).select(KEY, TIME)
+    marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
+    replace_in_ranges(cands, batch_id, feats.join(marks, [KEY, TIME], "left"), ranges, 0, 27)
+
+    stored = cands.read(ranges)
+    start = _nearest_stored(stored, ranges, True, wide.LABEL_REACH, "_start")
+    end = _nearest_stored(stored, ranges, False, wide.LABEL_REACH, "_end")
+    scope = ranges.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
+    window = (
+        stored.join(scope, KEY).join(end, KEY, "left")
+        .where((F.col(TIME) >= F.col("_lo")) & (F.col("_end").isNull() | (F.col(TIME) <= F.col("_end"))))
+    )
+    labels = wide.label_rows(window.select(KEY, TIME, "failure_at"), "failure_at").select(KEY, TIME, wide.LABEL)
+
+    r2 = within_ranges(readings, scope, 30, 27)
+    f2 = within_ranges(flags, scope, 30, 27)
+    cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
+    rows = (
+        wide.wide_labeled_feature_table(r2, f2).drop(wide.LABEL)
+        .join(_maint_offsets(flags, cut), KEY, "left")
+        .withColumns({f"{m}_count": F.col(f"{m}_count") + F.coalesce(F.col(f"_off_{m}"), F.lit(0.0)) for m in maint})
+        .join(labels, [KEY, TIME], "inner")
+        .select(*wide.WIDE_COLUMNS)
+    )
+    replace_in_ranges(table, batch_id, rows, scope, 0, 27)
+    scope.unpersist()
 
 
 def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
@@ -269,11 +394,12 @@ def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
 
     As a stand-in arrival, readings and flags are cut at ``cut`` (default the
     middle hour of the readings): rows before it build the stored table (batch
-    0), rows from it on arrive as batch 1. The batch's machines are recomputed
-    from all their rows and replaced by key, so changed rows are replaced, new
-    rows added, rows that no longer qualify removed and labels before the cut
-    revised when a failure arrives within their reach. Re-running a batch id
-    overwrites its own output, so a stop and resume neither loses nor doubles it.
+    0), rows from it on arrive as batch 1. Only the rows the batch can change
+    are rebuilt (``upsert_labelled_range``): changed rows are replaced by key,
+    new rows added, rows that no longer qualify removed, and labels before the
+    cut revised when a failure arrives within their reach. Re-running a batch
+    id overwrites its own output, so a stop and resume neither loses nor
+    doubles it.
     """
     readings = read_table(spark, tables_dir, "readings")
     flags = read_table(spark, tables_dir, "flags")
@@ -286,14 +412,21 @@ def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
     f_arrived = BatchStore(spark, f"{out_dir}/arrived_flags", FLAGS)
     probe = wide.wide_labeled_feature_table(spark.createDataFrame([], READINGS), spark.createDataFrame([], FLAGS))
     table = KeyedTable(spark, f"{out_dir}/table", probe.schema)
+    mark_schema = T.StructType([
+        T.StructField(KEY, T.LongType()), T.StructField(TIME, T.TimestampNTZType()),
+        T.StructField("failure_at", T.StringType()),
+    ])
+    cands = KeyedTable(spark, f"{out_dir}/candidates", mark_schema)
 
     batches = [(0, readings.where(F.col(TIME) < c), flags.where(F.col(TIME) < c)),
                (1, readings.where(F.col(TIME) >= c), flags.where(F.col(TIME) >= c))]
     for batch_id, r_new, f_new in batches:
         r_arrived.write(batch_id, r_new)
         f_arrived.write(batch_id, f_new)
-        machines = r_new.select(KEY).union(f_new.select(KEY)).distinct()
-        r = r_arrived.read().drop("batch").join(machines, KEY, "left_semi")
-        f = f_arrived.read().drop("batch").join(machines, KEY, "left_semi")
-        replace_machines(table, batch_id, wide.wide_labeled_feature_table(r, f), machines)
+        ranges = machine_ranges(
+            spark.read.parquet(f"{r_arrived.path}/batch={batch_id}").select(KEY, TIME)
+            .unionByName(spark.read.parquet(f"{f_arrived.path}/batch={batch_id}").select(KEY, TIME))
+        ).persist()
+        upsert_labelled_range(r_arrived.read().drop("batch"), f_arrived.read().drop("batch"), ranges, cands, table, batch_id)
+        ranges.unpersist()
     return table.read()

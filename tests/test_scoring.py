@@ -116,3 +116,29 @@ def test_planted_signal_is_learned(spark):
     assert failure_classes
     assert all(per[c] > 0.3 for c in failure_classes), per
     table.unpersist()
+
+
+def test_stream_fleet_scoring_time_ordered(spark, fitted):
+    import glob
+    import os
+    import shutil
+
+    m, meta, _ = fitted
+    base = sf_dir("sf0.01")
+    t = Tables(spark, base)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    span = t.readings.agg(F.min("datetime").alias("a"), F.max("datetime").alias("b")).first()
+    cut = span["a"] + (span["b"] - span["a"]) / 2
+    for name in ("readings", "flags"):
+        df = getattr(t, name)
+        target = os.path.join(folder, f"{name}.parquet")
+        os.makedirs(target)
+        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, part in enumerate([df.where(F.col("datetime") < cut), df.where(F.col("datetime") >= cut)]):
+            out = os.path.join(scratch, str(i))
+            part.coalesce(1).write.parquet(out)
+            (f,) = glob.glob(os.path.join(out, "part-*.parquet"))
+            shutil.move(f, os.path.join(target, f"part-{i}.parquet"))
+    streamed = streaming.stream_fleet_scoring(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"), m, max_files=1)
+    batch = model.predict(m, wide.wide_labeled_feature_table(t.readings, t.flags)).select("machineID", "datetime", "predicted")
+    assert rows_of_spark(streamed) == rows_of_spark(batch)

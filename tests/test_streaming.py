@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
 from fleetcast.plans import logs, wide
@@ -133,3 +134,37 @@ def test_keyed_table_snapshot_then_more_batches(spark):
     table.write(3, spark.createDataFrame([(3, t2, 3.0)], schema))
     got = sorted(map(tuple, table.read().collect()))
     assert got == [(1, t1, 10.0), (3, t2, 3.0)]
+
+
+@pytest.fixture(scope="module")
+def time_ordered(spark):
+    """sf0.01 readings and flags cut into three consecutive time slices, one
+    file each, so later batches bring failures that relabel earlier rows."""
+    base = sf_dir("sf0.01")
+    t = Tables(spark, base)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    span = t.readings.agg(F.min("datetime").alias("a"), F.max("datetime").alias("b")).first()
+    third = (span["b"] - span["a"]) / 3
+    cuts = [span["a"] + third, span["a"] + 2 * third]
+    for name in ("readings", "flags"):
+        df = getattr(t, name)
+        target = os.path.join(folder, f"{name}.parquet")
+        os.makedirs(target)
+        parts = [df.where(F.col("datetime") < cuts[0]),
+                 df.where((F.col("datetime") >= cuts[0]) & (F.col("datetime") < cuts[1])),
+                 df.where(F.col("datetime") >= cuts[1])]
+        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, part in enumerate(parts):
+            out = os.path.join(scratch, str(i))
+            part.coalesce(1).write.parquet(out)
+            (f,) = glob.glob(os.path.join(out, "part-*.parquet"))
+            shutil.move(f, os.path.join(target, f"part-{i}.parquet"))
+    return folder
+
+
+def test_stream_failure_labels_time_ordered(spark, time_ordered):
+    got = s.stream_failure_labels(spark, time_ordered, tempfile.mkdtemp(prefix="run-", dir="/tmp"), max_files=1)
+    t = Tables(spark, sf_dir("sf0.01"))
+    want = wide.failure_labels(t.readings, t.flags)
+    assert want.where("comp_to_fail <> 'none'").count() > 0
+    assert rows_of_spark(got) == rows_of_spark(want)
