@@ -39,14 +39,30 @@ def _stored_wide_path(spark, tables_dir) -> str:
     return f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/wide_labeled"
 
 
-def scoring_table(spark, tables_dir) -> DataFrame:
-    """The stored wide labelled table (built and stored first if absent).
+def _store_by_day(df: DataFrame, path: str) -> None:
+    """Write a feature table in one folder per day, rows sorted by machine and
+    time, so look-ups of an instant or a few days read only those folders."""
+    (
+        df.withColumn("day", F.to_date(TIME))
+        .sortWithinPartitions("day", "machineID", TIME)
+        .write.mode("overwrite").partitionBy("day").parquet(path)
+    )
+
+
+def scoring_table(spark, tables_dir, first_day=None, last_day=None) -> DataFrame:
+    """The stored wide labelled table (built and stored first if absent),
+    optionally only the day folders from ``first_day`` to ``last_day``.
     Scoring filters this stored table by key, so an instant or a machine is
     looked up without rebuilding any feature."""
     path = _stored_wide_path(spark, tables_dir)
     if not model.path_exists(spark, f"{path}/_SUCCESS"):
-        _wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        _store_by_day(_wide_table(spark, tables_dir), path)
+    table = spark.read.parquet(path)
+    if first_day is not None:
+        table = table.where(F.col("day") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        table = table.where(F.col("day") <= F.lit(last_day).cast("date"))
+    return table.select(*wide.WIDE_COLUMNS)
 
 
 def _logs_table(spark, tables_dir) -> DataFrame:
@@ -64,6 +80,15 @@ def _hourly(spark, tables_dir) -> DataFrame:
     return logs.hourly_readings(_t(spark, tables_dir).telemetry)
 
 
+def _day(instant):
+    """The calendar date of an instant given as a datetime or as text."""
+    from datetime import datetime
+
+    if isinstance(instant, str):
+        instant = datetime.fromisoformat(instant)
+    return instant.date()
+
+
 def default_instant(labelled: DataFrame):
     """09:00 on the day five days before the latest feature time: a scoring
     instant inside the hold-out period with five days of data on both sides."""
@@ -116,8 +141,8 @@ def wide_labeled_feature_table(spark, tables_dir):
     """Build the wide labelled table, store it (replacing an earlier version)
     and return the stored rows."""
     path = _stored_wide_path(spark, tables_dir)
-    _wide_table(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _store_by_day(_wide_table(spark, tables_dir), path)
+    return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
 
 
 def hourly_readings(spark, tables_dir):
@@ -431,24 +456,30 @@ def fleet_snapshot(spark, tables_dir, instant=None):
     from fleetcast.plans.scoring import fleet_snapshot as snap
 
     m, _ = ensure_model(spark, tables_dir)
-    table = scoring_table(spark, tables_dir)
-    return snap(m, table, instant or default_instant(table))
+    instant = instant or default_instant(scoring_table(spark, tables_dir))
+    day = _day(instant)
+    return snap(m, scoring_table(spark, tables_dir, day, day), instant)
 
 
 def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
     from fleetcast.plans.scoring import machine_alert as alert
 
     m, _ = ensure_model(spark, tables_dir)
-    table = scoring_table(spark, tables_dir)
-    return alert(spark, m, table, machine, instant or default_instant(table))
+    instant = instant or default_instant(scoring_table(spark, tables_dir))
+    day = _day(instant)
+    return alert(spark, m, scoring_table(spark, tables_dir, day, day), machine, instant)
 
 
 def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
     from fleetcast.plans.scoring import prediction_timeline as timeline
 
+    from datetime import timedelta
+
     m, _ = ensure_model(spark, tables_dir)
-    table = scoring_table(spark, tables_dir)
-    return timeline(spark, m, table, machine, instant or default_instant(table))
+    instant = instant or default_instant(scoring_table(spark, tables_dir))
+    day = _day(instant)
+    table = scoring_table(spark, tables_dir, day - timedelta(days=5), day + timedelta(days=5))
+    return timeline(spark, m, table, machine, instant)
 
 
 def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):
