@@ -85,11 +85,12 @@ def encode_features(df: DataFrame, label: str = WIDE_LABEL, fit_rows: DataFrame
 # ------------------------------------------------------------------- training
 
 
-def classifier(seed: int = 42, **params) -> OneVsRest:
-    """Multiclass gradient-boosted trees: one binary GBT per class."""
+def classifier(seed: int = 42, parallelism: int = 4, **params) -> OneVsRest:
+    """Multiclass gradient-boosted trees: one binary GBT per class, the
+    per-class fits submitted to the cluster concurrently."""
     gbt = GBTClassifier(seed=seed, **params)
     return OneVsRest(classifier=gbt, labelCol="_label_idx", featuresCol="features",
-                     predictionCol="_pred_idx", parallelism=4)
+                     predictionCol="_pred_idx", parallelism=parallelism)
 
 
 def train_classifier(train: DataFrame, label: str = WIDE_LABEL, seed: int = 42, **params) -> PipelineModel:
@@ -98,11 +99,11 @@ def train_classifier(train: DataFrame, label: str = WIDE_LABEL, seed: int = 42,
     label_indexer = StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="alphabetAsc")
     prep = Pipeline(stages=feature_stages(data, label) + [label_indexer]).fit(data)
     encoded = prep.transform(data).select("features", "_label_idx").persist()
+    labels = prep.stages[-1].labels
     try:
-        ovr = classifier(seed, **params).fit(encoded)
+        ovr = classifier(seed, max(1, len(labels)), **params).fit(encoded)
     finally:
         encoded.unpersist()
-    labels = prep.stages[-1].labels
     decode = IndexToString(inputCol="_pred_idx", outputCol="predicted", labels=labels)
     return PipelineModel(stages=prep.stages[:-1] + [ovr, decode])
 
