@@ -39,29 +39,30 @@ def _stored_wide_path(spark, tables_dir) -> str:
     return f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/wide_labeled"
 
 
-def _store_by_day(df: DataFrame, path: str) -> None:
-    """Write a feature table in one folder per day, rows sorted by machine and
-    time, so look-ups of an instant or a few days read only those folders."""
-    (
-        df.withColumn("day", F.to_date(TIME))
-        .sortWithinPartitions("day", "machineID", TIME)
-        .write.mode("overwrite").partitionBy("day").parquet(path)
-    )
+def _store_by_time(df: DataFrame, path: str) -> None:
+    """Write a feature table with rows sorted by time within each file. Its
+    rows are already grouped by machine and time chunk, so each file covers a
+    bounded time span and Parquet's per-row-group time statistics let a look-up
+    of an instant or a few days skip the rest; no small per-day files."""
+    df.sortWithinPartitions(TIME, "machineID").write.mode("overwrite").parquet(path)
 
 
 def scoring_table(spark, tables_dir, first_day=None, last_day=None) -> DataFrame:
     """The stored wide labelled table (built and stored first if absent),
-    optionally only the day folders from ``first_day`` to ``last_day``.
-    Scoring filters this stored table by key, so an instant or a machine is
-    looked up without rebuilding any feature."""
+    optionally only rows from ``first_day`` to ``last_day`` (a time filter
+    pushed into the Parquet scan). Scoring filters this stored table by key, so
+    an instant or a machine is looked up without rebuilding any feature."""
+    from datetime import datetime, time, timedelta
+
     path = _stored_wide_path(spark, tables_dir)
     if not model.path_exists(spark, f"{path}/_SUCCESS"):
-        _store_by_day(_wide_table(spark, tables_dir), path)
+        _store_by_time(_wide_table(spark, tables_dir), path)
     table = spark.read.parquet(path)
     if first_day is not None:
-        table = table.where(F.col("day") >= F.lit(first_day).cast("date"))
+        table = table.where(F.col(TIME) >= F.lit(datetime.combine(first_day, time())).cast("timestamp_ntz"))
     if last_day is not None:
-        table = table.where(F.col("day") <= F.lit(last_day).cast("date"))
+        end = datetime.combine(last_day, time()) + timedelta(days=1)
+        table = table.where(F.col(TIME) < F.lit(end).cast("timestamp_ntz"))
     return table.select(*wide.WIDE_COLUMNS)
 
 
@@ -141,7 +142,7 @@ def wide_labeled_feature_table(spark, tables_dir):
     """Build the wide labelled table, store it (replacing an earlier version)
     and return the stored rows."""
     path = _stored_wide_path(spark, tables_dir)
-    _store_by_day(_wide_table(spark, tables_dir), path)
+    _store_by_time(_wide_table(spark, tables_dir), path)
     return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
 
 
