@@ -16,6 +16,7 @@ history, so those jobs recompute the affected machines in full.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -33,6 +34,7 @@ from fleetcast.streaming.keyed import (
     BatchStore,
     KeyedTable,
     machine_ranges,
+    overall_bounds,
     replace_in_ranges,
     run_to_end,
     within_ranges,
@@ -97,7 +99,15 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
         valid = p.where("reason = 'valid'").select(*raw)
         arrived.write(batch_id, valid)
         hours = valid.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
-        rows = arrived.read().drop("batch").withColumn("_h", hour_of(parse_time_text(TIME)))
+        span = hours.agg(F.min("_h").alias("a"), F.max("_h").alias("b")).first()
+        rows = arrived.read().drop("batch")
+        if span["a"] is not None:
+            # Valid time texts sort like the times they name, so the span
+            # filter on the text reaches the Parquet reader.
+            lo_text = span["a"].strftime("%Y-%m-%d %H:%M:%S")
+            hi_text = (span["b"] + timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S")
+            rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) < hi_text))
+        rows = rows.withColumn("_h", hour_of(parse_time_text(TIME)))
         touched = rows.join(hours, [KEY, "_h"], "left_semi").drop("_h")
         table.write(batch_id, logs.hourly_readings(touched))
 
@@ -116,7 +126,8 @@ def _readings_job(spark, tables_dir, out_dir, out_schema, recompute, read_before
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived.write(batch_id, batch)
         ranges = machine_ranges(batch).persist()
-        rows = within_ranges(arrived.read().drop("batch"), ranges, read_before, read_after)
+        bounds = overall_bounds(ranges, read_before, read_after)
+        rows = within_ranges(arrived.read().drop("batch"), ranges, read_before, read_after, bounds=bounds)
         replace_in_ranges(table, batch_id, recompute(rows), ranges, keep_before, keep_after)
         ranges.unpersist()
 
@@ -168,8 +179,17 @@ def stream_rolling_error_counts(spark, tables_dir, out_dir, max_files=None) -> D
         e_arrived.write(batch_id, batch.where("_kind = 'errors'").select(*err_cols))
         parsed = batch.select(KEY, hour_of(parse_time_text(TIME)).alias(TIME))
         ranges = machine_ranges(parsed).persist()
-        t_rows = within_ranges(t_arrived.read().drop("batch").withColumn("_h", hour_of(parse_time_text(TIME))), ranges, 30, 27, "_h").drop("_h")
-        e_rows = within_ranges(e_arrived.read().drop("batch").withColumn("_h", hour_of(parse_time_text(TIME))), ranges, 30, 27, "_h").drop("_h")
+        lo, hi = overall_bounds(ranges, 30, 28)
+
+        def near(rows):
+            if hi is None:
+                return rows.limit(0)
+            text = (F.col(TIME) >= lo.strftime("%Y-%m-%d %H:%M:%S")) & (F.col(TIME) < hi.strftime("%Y-%m-%d %H:%M:%S"))
+            rows = rows.drop("batch").where(text).withColumn("_h", hour_of(parse_time_text(TIME)))
+            return within_ranges(rows, ranges, 30, 27, "_h").drop("_h")
+
+        t_rows = near(t_arrived.read())
+        e_rows = near(e_arrived.read())
         replace_in_ranges(table, batch_id, logs.error_counts_from_log(e_rows, t_rows), ranges, 0, 27)
         ranges.unpersist()
 
@@ -195,7 +215,11 @@ def stream_anomaly_hours(spark, tables_dir, out_dir, max_files=None) -> DataFram
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived.write(batch_id, batch)
         keys = batch.select(KEY, TIME).distinct()
-        rows = arrived.read().drop("batch").join(keys, [KEY, TIME], "left_semi").distinct()
+        span = keys.agg(F.min(TIME).alias("a"), F.max(TIME).alias("b")).first()
+        rows = arrived.read().drop("batch")
+        if span["a"] is not None:
+            rows = rows.where((F.col(TIME) >= F.lit(span["a"])) & (F.col(TIME) <= F.lit(span["b"])))
+        rows = rows.join(keys, [KEY, TIME], "left_semi").distinct()
         any_mark = F.bool_or(reduce(lambda a, b: a | b, [F.col(c) >= 1 for c in marks]))
         hours = rows.groupBy(KEY, TIME).agg(any_mark.alias("_any"), *[F.avg(c).alias(c) for c in marks])
         failed = F.concat_ws(",", *[F.when(F.col(f"failure_{c}") >= 1, F.lit(f"failure_{c}")) for c in COMPONENTS])
@@ -274,8 +298,8 @@ def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFra
     labels = KeyedTable(spark, f"{out_dir}/table", label_schema)
 
     def handle(readings, flags, batch, ranges, batch_id):
-        r = within_ranges(readings, ranges, 30, 27)
-        f = within_ranges(flags, ranges, 0, 27)
+        r = within_ranges(readings, ranges, 30, 27, bounds=overall_bounds(ranges, 30, 27))
+        f = within_ranges(flags, ranges, 0, 27, bounds=overall_bounds(ranges, 0, 27))
         feats = wide.telemetry_features_from_hourly(wide.hourly_sensor_rows(r)).select(KEY, TIME)
         marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
         fresh = feats.join(marks, [KEY, TIME], "left")
@@ -321,8 +345,9 @@ def stream_fleet_scoring(spark, tables_dir, out_dir, model: PipelineModel, max_f
         scope = ranges.join(cumulative, KEY, "left").withColumn(
             "_hi", F.when(F.col("_maint"), F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(far))).otherwise(F.col("_hi"))
         ).drop("_maint").persist()
-        r = within_ranges(readings, scope, 30, 27)
-        f = within_ranges(flags, scope, 30, 27)
+        bounds = overall_bounds(scope, 30, 27)
+        r = within_ranges(readings, scope, 30, 27, bounds=bounds)
+        f = within_ranges(flags, scope, 30, 27, bounds=bounds)
         cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
         earlier = flags.join(cut, KEY).where(F.col(TIME) < F.col("_cut")).drop("_cut")
         per_hour = earlier.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in maint])
@@ -359,8 +384,8 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     replacement totals before that point, and replace the stored rows by key.
     """
     maint = [f"maint_{c}" for c in COMPONENTS]
-    r = within_ranges(readings, ranges, 30, 27)
-    f = within_ranges(flags, ranges, 0, 27)
+    r = within_ranges(readings, ranges, 30, 27, bounds=overall_bounds(ranges, 30, 27))
+    f = within_ranges(flags, ranges, 0, 27, bounds=overall_bounds(ranges, 0, 27))
     feats = wide.telemetry_features_from_hourly(wide.hourly_sensor_rows(r)).select(KEY, TIME)
     marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
     replace_in_ranges(cands, batch_id, feats.join(marks, [KEY, TIME], "left"), ranges, 0, 27)
@@ -375,8 +400,9 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     )
     labels = wide.label_rows(window.select(KEY, TIME, "failure_at"), "failure_at").select(KEY, TIME, wide.LABEL)
 
-    r2 = within_ranges(readings, scope, 30, 27)
-    f2 = within_ranges(flags, scope, 30, 27)
+    bounds = overall_bounds(scope, 30, 27)
+    r2 = within_ranges(readings, scope, 30, 27, bounds=bounds)
+    f2 = within_ranges(flags, scope, 30, 27, bounds=bounds)
     cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
     rows = (
         wide.wide_labeled_feature_table(r2, f2).drop(wide.LABEL)
