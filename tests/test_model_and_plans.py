@@ -75,3 +75,5 @@ def test_wide_table_plan_shuffles_each_input_once(spark):
     assert len(scans) == 3 and len(narrow) == 1 and "maint_comp1" in narrow[0]
     for p in (plan, final_plan):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+        # No global window or sort: nothing funnels all rows into one task.
+        assert "SinglePartition" not in p
