@@ -25,9 +25,18 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise once in the shared checkpoint folder (cuts the lineage, so a
-    lost executor does not recompute the features)."""
-    return df.checkpoint(eager=True)
+    """Materialise once in the shared folder (cuts the lineage, so a lost
+    executor does not recompute the features): Spark's reliable checkpoint
+    when the context has a checkpoint folder, else a table written below the
+    store folder and read back."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    import uuid
+
+    path = f"{store_root(spark)}/checkpoints/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _wide_table(spark, tables_dir) -> DataFrame:
