@@ -509,8 +509,13 @@ def holdout_class_recall(spark, tables_dir):
 # ----------------------------------------------------------------- streaming
 
 
-def _stream_dir(spark, tables_dir, name) -> str:
-    return f"{store_root(spark)}/streams/{model.version_for(tables_dir)}/{name}"
+def _stream_dir(spark, tables_dir, name, run: str | None = None) -> str:
+    """State folder of a streaming job. Each call starts a new run unless
+    ``run`` names an earlier one to continue (its checkpoint and stored state
+    are then resumed)."""
+    import uuid
+
+    return f"{store_root(spark)}/streams/{model.version_for(tables_dir)}/{name}/{run or uuid.uuid4().hex}"
 
 
 def stream_telemetry_ingest(spark, tables_dir):

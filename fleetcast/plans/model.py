@@ -159,10 +159,15 @@ def load_model(spark: SparkSession, root: str, version: str) -> tuple[PipelineMo
     return model, {"split_time": row["split_time"], "labels": list(row["labels"]), "levels": list(row["levels"])}
 
 
+# Changes whenever the layout of stored tables or models changes, so that a
+# store written by an earlier layout is never read as the current one.
+STORE_LAYOUT = "2"
+
+
 def version_for(tables_dir: str, route: str = "wide") -> str:
-    """A version tag tied to the input location, so models of different inputs
-    never overwrite each other."""
-    return f"{route}-{hashlib.sha1(tables_dir.encode()).hexdigest()[:10]}"
+    """A version tag tied to the input location and the store layout, so models
+    of different inputs never overwrite each other."""
+    return f"{route}-l{STORE_LAYOUT}-{hashlib.sha1(tables_dir.encode()).hexdigest()[:10]}"
 
 
 # ------------------------------------------------------ train and evaluate job
