@@ -518,50 +518,50 @@ def _stream_dir(spark, tables_dir, name, run: str | None = None) -> str:
     return f"{store_root(spark)}/streams/{model.version_for(tables_dir)}/{name}/{run or uuid.uuid4().hex}"
 
 
-def stream_telemetry_ingest(spark, tables_dir):
+def stream_telemetry_ingest(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_telemetry_ingest(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "telemetry_ingest"))
+    return s.stream_telemetry_ingest(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "telemetry_ingest", run))
 
 
-def stream_bucket_features(spark, tables_dir):
+def stream_bucket_features(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_bucket_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "bucket_features"))
+    return s.stream_bucket_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "bucket_features", run))
 
 
-def stream_rolling_sensor_features(spark, tables_dir):
+def stream_rolling_sensor_features(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_rolling_sensor_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_sensor_features"))
+    return s.stream_rolling_sensor_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_sensor_features", run))
 
 
-def stream_rolling_error_counts(spark, tables_dir):
+def stream_rolling_error_counts(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_rolling_error_counts(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_error_counts"))
+    return s.stream_rolling_error_counts(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_error_counts", run))
 
 
-def stream_anomaly_hours(spark, tables_dir):
+def stream_anomaly_hours(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_anomaly_hours(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "anomaly_hours"))
+    return s.stream_anomaly_hours(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "anomaly_hours", run))
 
 
-def stream_failure_labels(spark, tables_dir):
+def stream_failure_labels(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.stream_failure_labels(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "failure_labels"))
+    return s.stream_failure_labels(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "failure_labels", run))
 
 
-def stream_fleet_scoring(spark, tables_dir):
+def stream_fleet_scoring(spark, tables_dir, run=None):
     from fleetcast.streaming import jobs as s
 
     m, _ = ensure_model(spark, tables_dir)
-    return s.stream_fleet_scoring(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "fleet_scoring"), m)
+    return s.stream_fleet_scoring(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "fleet_scoring", run), m)
 
 
-def feature_table_upsert(spark, tables_dir, cut=None):
+def feature_table_upsert(spark, tables_dir, cut=None, run=None):
     from fleetcast.streaming import jobs as s
 
-    return s.feature_table_upsert(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "feature_table_upsert"), cut)
+    return s.feature_table_upsert(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "feature_table_upsert", run), cut)
