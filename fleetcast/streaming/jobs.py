@@ -16,7 +16,6 @@ history, so those jobs recompute the affected machines in full.
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -83,11 +82,18 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
     """Validate arriving telemetry rows against the machine table, quarantine
     invalid rows with their reason, and upsert clean hourly readings (means of
     non-NULL sensor values and distinct reading counts) by (machine, hour).
-    Identical rows count once even across batches."""
+
+    Identical rows count once even across batches: copies within a batch, and
+    rows identical to one that arrived in an earlier batch (looked up only
+    within the batch's time span), go to the quarantine as ``repeat``; only new
+    distinct rows are stored and only their hours are recomputed."""
     known = read_table(spark, tables_dir, "machines").select(KEY).distinct().withColumn("_known", F.lit(True))
     raw_schema = SCHEMAS["telemetry"]
     arrived = BatchStore(spark, f"{out_dir}/arrived", raw_schema)
-    quarantine = BatchStore(spark, f"{out_dir}/quarantine", raw_schema)
+    quarantine_schema = T.StructType(raw_schema.fields + [
+        T.StructField("reason", T.StringType()), T.StructField("n_rows", T.LongType()),
+    ])
+    quarantine = BatchStore(spark, f"{out_dir}/quarantine", quarantine_schema)
     table = KeyedTable(spark, f"{out_dir}/clean", HOURLY)
     raw = [f.name for f in raw_schema.fields]
 
@@ -95,21 +101,34 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
         p = batch.withColumn("_t", parse_time_text(TIME)).join(known, KEY, "left")
         reason = reason_column(F.col("_t").isNotNull(), F.col(KEY).isNotNull(), F.coalesce("_known", F.lit(False)), None)
         p = p.withColumn("reason", F.coalesce(reason, F.lit("valid")))
-        quarantine.write(batch_id, p.where("reason <> 'valid'").select(*raw, "reason"))
-        valid = p.where("reason = 'valid'").select(*raw)
-        arrived.write(batch_id, valid)
-        hours = valid.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
-        span = hours.agg(F.min("_h").alias("a"), F.max("_h").alias("b")).first()
-        rows = arrived.read().drop("batch")
+        invalid = p.where("reason <> 'valid'").select(*raw, "reason", F.lit(1).cast("long").alias("n_rows"))
+        groups = p.where("reason = 'valid'").groupBy(*raw).agg(F.count(F.lit(1)).alias("_n")).persist()
+        span = groups.agg(F.min(TIME).alias("a"), F.max(TIME).alias("b")).first()
+        earlier = arrived.read().where(F.col("batch") != batch_id).select(*raw)
         if span["a"] is not None:
-            # Valid time texts sort like the times they name, so the span
+            # Valid time texts sort like the times they name, so this span
             # filter on the text reaches the Parquet reader.
-            lo_text = span["a"].strftime("%Y-%m-%d %H:%M:%S")
-            hi_text = (span["b"] + timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S")
-            rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) < hi_text))
+            earlier = earlier.where((F.col(TIME) >= span["a"]) & (F.col(TIME) <= span["b"]))
+        seen = earlier.distinct().select(*[F.col(c).alias(f"_e_{c}") for c in raw], F.lit(True).alias("_seen"))
+        same = reduce(lambda a, b: a & b, [groups[c].eqNullSafe(seen[f"_e_{c}"]) for c in raw])
+        flagged = groups.join(seen, same, "left").select(*raw, "_n", F.coalesce("_seen", F.lit(False)).alias("_seen"))
+        repeats = flagged.select(
+            *raw, F.lit("repeat").alias("reason"),
+            F.when(F.col("_seen"), F.col("_n")).otherwise(F.col("_n") - 1).cast("long").alias("n_rows"),
+        ).where("n_rows > 0")
+        quarantine.write(batch_id, invalid.unionByName(repeats))
+        new_rows = flagged.where(~F.col("_seen")).select(*raw)
+        arrived.write(batch_id, new_rows)
+        hours = new_rows.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
+        rows = arrived.read().drop("batch")
+        if span["a"] is not None:
+            lo_text = span["a"][:13] + ":00:00"
+            hi_text = span["b"][:13] + ":59:59"
+            rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) <= hi_text))
         rows = rows.withColumn("_h", hour_of(parse_time_text(TIME)))
         touched = rows.join(hours, [KEY, "_h"], "left_semi").drop("_h")
         table.write(batch_id, logs.hourly_readings(touched))
+        groups.unpersist()
 
     run_to_end(read_stream(spark, tables_dir, "telemetry", max_files), _persisted(process), f"{out_dir}/checkpoint")
     return table.read()

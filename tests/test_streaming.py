@@ -168,3 +168,21 @@ def test_stream_failure_labels_time_ordered(spark, time_ordered):
     want = wide.failure_labels(t.readings, t.flags)
     assert want.where("comp_to_fail <> 'none'").count() > 0
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_ingest_reasons_match_batch_ingest(spark, staged):
+    from fleetcast.operators.events import classify_rows, reason_counts
+
+    folder, held = staged
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s.stream_telemetry_ingest(spark, folder, out, max_files=1).count()
+    _release(folder, held)
+    s.stream_telemetry_ingest(spark, folder, out, max_files=1).count()
+    streamed = {
+        r["reason"]: r["n"]
+        for r in spark.read.parquet(f"{out}/quarantine").groupBy("reason").agg(F.sum("n_rows").alias("n")).collect()
+    }
+    streamed["valid"] = spark.read.parquet(f"{out}/arrived").count()
+    t = Tables(spark, sf_dir(SMALL))
+    batch = {r["reason"]: r["n_rows"] for r in reason_counts(classify_rows(t.telemetry, t.machines, None)).collect()}
+    assert streamed == batch
