@@ -66,3 +66,17 @@ def test_readings_at_or_after_the_bucket_end_do_not_matter(spark, rows, cut):
     a = full.where(keep).select("machineID", "datetime", *sensor_cols)
     b = early.where(keep).select("machineID", "datetime", *sensor_cols)
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_hot_machine_is_split_into_bounded_groups(spark):
+    # One machine holds most of the rows (a long history); window groups are
+    # (machine, chunk) and never exceed one chunk plus its halo.
+    from pyspark.sql import functions as F
+
+    rows = [(START + timedelta(hours=h), 1, float(h % 17), 1.0, 2.0, 3.0, "model1", 4, False) for h in range(2000)]
+    rows += [(START + timedelta(hours=h), 2, 1.0, 1.0, 2.0, 3.0, "model2", 4, False) for h in range(100)]
+    df = spark.createDataFrame(rows, READINGS)
+    hourly = wide.hourly_sensor_rows(df, 240)
+    biggest = hourly.groupBy("machineID", "_chunk").count().agg(F.max("count")).first()[0]
+    assert biggest <= 240 + wide.LOOK_BACK_HOURS + 1
+    assert rows_of_spark(features(df, 240)) == rows_of_spark(features(df, 720))
