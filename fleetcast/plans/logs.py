@@ -54,7 +54,10 @@ def hourly_readings(telemetry: DataFrame) -> DataFrame:
     """
     p = with_parsed(telemetry).where(F.col(KEY).isNotNull() & F.col("_t").isNotNull())
     p = p.withColumn("_hour", hour_of("_t"))
-    distinct = p.repartition(KEY, "_hour").dropDuplicates([TIME, KEY, *SENSORS])
+    # ``_hour`` derives from the time, so adding it to the de-duplication keys
+    # changes nothing but lets both aggregations reuse the (machine, hour)
+    # partitioning: one shuffle of the raw rows.
+    distinct = p.repartition(KEY, "_hour").dropDuplicates([TIME, KEY, *SENSORS, "_hour"])
     return distinct.groupBy(KEY, F.col("_hour").alias(TIME)).agg(
         *[F.avg(s).alias(s) for s in SENSORS], F.count(F.lit(1)).alias("n_readings")
     )
