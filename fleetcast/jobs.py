@@ -115,35 +115,43 @@ def default_instant(labelled: DataFrame):
 
 
 def sensor_bucket_features(spark, tables_dir):
+    """3-hour mean and sample deviation of each sensor per machine, with model and age at the bucket end."""
     return wide.sensor_bucket_features(_t(spark, tables_dir).readings)
 
 
 def sensor_rolling_features(spark, tables_dir):
+    """24-hour rolling mean and deviation of each sensor, sampled on the 3-hour grid."""
     return wide.sensor_rolling_features(_t(spark, tables_dir).readings)
 
 
 def rolling_error_counts(spark, tables_dir):
+    """Errors of each type in the last 24 hours per machine, on the 3-hour grid."""
     return wide.rolling_error_counts(_t(spark, tables_dir).flags)
 
 
 def cumulative_maintenance_counts(spark, tables_dir):
+    """Running replacement counts per component since the data starts, on the 3-hour grid."""
     return wide.cumulative_maintenance_counts(_t(spark, tables_dir).flags)
 
 
 def telemetry_feature_table(spark, tables_dir):
+    """3-hour and 24-hour sensor features side by side, complete rows only."""
     return wide.telemetry_feature_table(_t(spark, tables_dir).readings)
 
 
 def event_feature_table(spark, tables_dir):
+    """24-hour error counts and running replacement counts side by side, complete rows only."""
     return wide.event_feature_table(_t(spark, tables_dir).flags)
 
 
 def failure_labels(spark, tables_dir):
+    """The component failing at each complete sensor row or within its next seven rows, else none."""
     t = _t(spark, tables_dir)
     return wide.failure_labels(t.readings, t.flags, materialize=_checkpoint)
 
 
 def fleet_hour_grid(spark, tables_dir):
+    """Every machine at every hour seen in the fleet, with its sensor values or NULL."""
     return wide.fleet_hour_grid(_t(spark, tables_dir).readings)
 
 
@@ -156,29 +164,35 @@ def wide_labeled_feature_table(spark, tables_dir):
 
 
 def hourly_readings(spark, tables_dir):
+    """Clean hourly sensor means and distinct reading counts from the raw telemetry log."""
     return _hourly(spark, tables_dir)
 
 
 def hourly_error_counts(spark, tables_dir):
+    """Valid errors of each type per machine and clock hour from the raw error log."""
     return logs.hourly_error_counts(_t(spark, tables_dir).errors)
 
 
 def error_counts_from_log(spark, tables_dir):
+    """24-hour error counts on the 3-hour grid, errors placed on the telemetry hours."""
     t = _t(spark, tables_dir)
     return logs.error_counts_from_log(t.errors, t.telemetry)
 
 
 def days_since_replacement(spark, tables_dir):
+    """Fractional days since each component's latest replacement, per telemetry hour."""
     t = _t(spark, tables_dir)
     return logs.days_since_replacement(t.maint, t.telemetry)
 
 
 def failure_labels_from_log(spark, tables_dir):
+    """Labels of the logs-route feature rows from the raw failure log, one row per failing component."""
     t = _t(spark, tables_dir)
     return logs.failure_labels_from_log(t.telemetry, t.failures)
 
 
 def telemetry_gap_report(spark, tables_dir):
+    """Runs of missing hours in each machine's hourly telemetry."""
     return logs.telemetry_gap_report(_hourly(spark, tables_dir))
 
 
@@ -190,6 +204,7 @@ def logs_labeled_feature_table(spark, tables_dir):
 
 
 def route_feature_agreement(spark, tables_dir):
+    """The 3-hour sensor features of both input routes compared on their shared keys."""
     from fleetcast.plans.compare import route_feature_agreement as agree
 
     t = _t(spark, tables_dir)
@@ -200,14 +215,17 @@ def route_feature_agreement(spark, tables_dir):
 
 
 def ingest_telemetry_log(spark, tables_dir):
+    """Classify raw telemetry rows, store quarantine and clean hourly tables, return rows per reason."""
     return ingest.ingest_telemetry_log(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
 
 
 def ingest_event_logs(spark, tables_dir):
+    """Classify the raw event-log rows, store quarantine and clean tables, return rows per log and reason."""
     return ingest.ingest_event_logs(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
 
 
 def ingest_wide_tables(spark, tables_dir):
+    """Check and store the prepared wide tables and summarise what each holds."""
     return ingest.ingest_wide_tables(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
 
 
@@ -215,14 +233,17 @@ def ingest_wide_tables(spark, tables_dir):
 
 
 def data_quality_report(spark, tables_dir):
+    """NULLs, repeated rows and distinct values per input table and column."""
     return profiling.data_quality_report(_t(spark, tables_dir).all())
 
 
 def column_profile(spark, tables_dir):
+    """Type, position and non-NULL count of every column of every input table."""
     return profiling.column_profile(_t(spark, tables_dir).all())
 
 
 def describe_columns(spark, tables_dir, table: str = "readings"):
+    """Count, mean, deviation, minimum, exact quartiles and maximum of a table's numeric columns."""
     if table == "hourly_readings":
         df = _hourly(spark, tables_dir)
     elif table in SCHEMAS:
@@ -235,6 +256,7 @@ def describe_columns(spark, tables_dir, table: str = "readings"):
 
 
 def category_frequencies(spark, tables_dir):
+    """Frequency and rank of each category in the event logs, machine models and labels."""
     t = _t(spark, tables_dir)
     return profiling.category_frequencies(
         {"errors": t.errors, "maint": t.maint, "failures": t.failures}, t.machines, _wide_table(spark, tables_dir)
@@ -242,6 +264,7 @@ def category_frequencies(spark, tables_dir):
 
 
 def age_histogram_by_model(spark, tables_dir):
+    """Machine ages in 20 shared equal-width bins, counted per model."""
     return profiling.age_histogram_by_model(_t(spark, tables_dir).machines)
 
 
@@ -258,23 +281,28 @@ def sensor_series_range(spark, tables_dir, machine: int = DEFAULT_MACHINE, senso
 
 
 def any_flag_rows(spark, tables_dir):
+    """Flags rows with any error or component failure marked with 1."""
     return profiling.any_flag_rows(_t(spark, tables_dir).flags)
 
 
 def labeled_rows_of_class(spark, tables_dir, label: str = "failure_comp4", n: int = 16):
+    """The first n labelled rows of one class, by machine and time."""
     return profiling.labeled_rows_of_class(_wide_table(spark, tables_dir), label, n)
 
 
 def fleet_features_at_instant(spark, tables_dir, instant=None):
+    """The labelled feature rows of all machines at one instant."""
     table = _wide_table(spark, tables_dir)
     return profiling.fleet_features_at_instant(table, instant or default_instant(table))
 
 
 def distinct_machines_and_times(spark, tables_dir):
+    """Distinct machines and feature times of the labelled table with row counts."""
     return profiling.distinct_machines_and_times(_wide_table(spark, tables_dir))
 
 
 def anomaly_reconciliation(spark, tables_dir):
+    """Readings' anomaly marks against the flags' errors and failures, per machine-hour."""
     from fleetcast.plans.compare import anomaly_reconciliation as recon
 
     t = _t(spark, tables_dir)
@@ -282,12 +310,14 @@ def anomaly_reconciliation(spark, tables_dir):
 
 
 def negative_age_audit(spark, tables_dir):
+    """Negative and NULL days-since-replacement values per component (negatives should be none)."""
     from fleetcast.plans.compare import negative_age_audit as audit
 
     return audit(days_since_replacement(spark, tables_dir))
 
 
 def label_count_reconciliation(spark, tables_dir):
+    """Failures in the raw log, flagged hours, label hours and labelled rows per component."""
     from fleetcast.plans.compare import label_count_reconciliation as recon
 
     t = _t(spark, tables_dir)
@@ -298,31 +328,38 @@ def label_count_reconciliation(spark, tables_dir):
 
 
 def failure_rates_by_model(spark, tables_dir):
+    """Failures per machine-year per model and component."""
     t = _t(spark, tables_dir)
     return analytics.failure_rates_by_model(_valid(spark, tables_dir, "failures"), t.machines, _hourly(spark, tables_dir))
 
 
 def component_lifetimes(spark, tables_dir):
+    """Days each failed component had been in service since its previous replacement."""
     return analytics.component_lifetimes(_valid(spark, tables_dir, "failures"), _valid(spark, tables_dir, "maint"))
 
 
 def time_between_failures(spark, tables_dir):
+    """Mean and median days between consecutive failures per component."""
     return analytics.time_between_failures(_valid(spark, tables_dir, "failures"))
 
 
 def errors_before_failure(spark, tables_dir):
+    """Errors of each type in the 24 hours before each failure."""
     return analytics.errors_before_failure(_valid(spark, tables_dir, "failures"), _valid(spark, tables_dir, "errors"))
 
 
 def sensor_shift_before_failure(spark, tables_dir):
+    """Mean per-machine z-score of each sensor in the 48 hours before failures, per component."""
     return analytics.sensor_shift_before_failure(_valid(spark, tables_dir, "failures"), _hourly(spark, tables_dir))
 
 
 def replacement_counts(spark, tables_dir):
+    """Replacements per machine and component, at a failure or scheduled."""
     return analytics.replacement_counts(_valid(spark, tables_dir, "maint"), _valid(spark, tables_dir, "failures"))
 
 
 def daily_fleet_health(spark, tables_dir):
+    """Machines reporting, readings, sensor means and event counts per day."""
     return analytics.daily_fleet_health(
         _hourly(spark, tables_dir), _valid(spark, tables_dir, "errors"),
         _valid(spark, tables_dir, "maint"), _valid(spark, tables_dir, "failures"),
@@ -330,10 +367,12 @@ def daily_fleet_health(spark, tables_dir):
 
 
 def top_error_machines(spark, tables_dir, k: int = 10):
+    """The k machines with the most errors of each type."""
     return analytics.top_error_machines(_valid(spark, tables_dir, "errors"), k)
 
 
 def machine_event_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE):
+    """One machine's errors, replacements and failures in time order."""
     return analytics.machine_event_timeline(
         _valid(spark, tables_dir, "errors"), _valid(spark, tables_dir, "maint"),
         _valid(spark, tables_dir, "failures"), machine,
@@ -341,14 +380,17 @@ def machine_event_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE):
 
 
 def failure_counts_by_age(spark, tables_dir):
+    """Machines, failures and failures per machine by machine age."""
     return analytics.failure_counts_by_age(_valid(spark, tables_dir, "failures"), _t(spark, tables_dir).machines)
 
 
 def approx_sensor_percentiles(spark, tables_dir):
+    """Approximate sensor percentiles per machine model, with exact value counts."""
     return analytics.approx_sensor_percentiles(_hourly(spark, tables_dir), _t(spark, tables_dir).machines)
 
 
 def approx_daily_reporting_machines(spark, tables_dir):
+    """Rows and an approximate count of distinct reporting machines per day."""
     return analytics.approx_daily_reporting_machines(_t(spark, tables_dir).telemetry)
 
 
@@ -356,6 +398,7 @@ def approx_daily_reporting_machines(spark, tables_dir):
 
 
 def chronological_split(spark, tables_dir, ratio: float = 0.3):
+    """Each labelled row's part, train before the split time and test from it on."""
     return model.chronological_split(_wide_table(spark, tables_dir), ratio)
 
 
@@ -371,6 +414,7 @@ def label_vocabulary(spark, tables_dir, ratio: float = 0.5):
 
 
 def label_balance_by_split(spark, tables_dir, ratio: float = 0.5):
+    """Rows and share of each label in the train and test parts."""
     from fleetcast.sources.schemas import FAILURE_LABELS, NO_FAILURE
 
     table = _wide_table(spark, tables_dir)
@@ -394,18 +438,22 @@ def _rule_test_rows(spark, tables_dir, ratio: float = 0.5):
 
 
 def confusion_matrix(spark, tables_dir):
+    """Test rows by actual and predicted label (fixed-rule predictions), zeros included."""
     return metrics.confusion_counts(_rule_test_rows(spark, tables_dir))
 
 
 def classification_metrics(spark, tables_dir):
+    """Accuracy, weighted precision and recall and their harmonic F1 (fixed-rule predictions)."""
     return metrics.metrics_from_confusion(metrics.confusion_counts(_rule_test_rows(spark, tables_dir)))
 
 
 def per_class_metrics(spark, tables_dir):
+    """Support, precision, recall and F1 per label (fixed-rule predictions)."""
     return metrics.per_class_from_confusion(metrics.confusion_counts(_rule_test_rows(spark, tables_dir)))
 
 
 def scoring_range(spark, tables_dir, ratio: float = 0.5):
+    """The instants open for scoring: from the split time to the latest feature time."""
     table = _wide_table(spark, tables_dir)
     s = model.split_time(table, ratio)
     return table.where(F.col(TIME) >= s).agg(
@@ -414,6 +462,7 @@ def scoring_range(spark, tables_dir, ratio: float = 0.5):
 
 
 def encode_features(spark, tables_dir):
+    """Each labelled row's numeric feature vector with one-hot model levels."""
     return model.encode_features(_wide_table(spark, tables_dir))
 
 
@@ -432,6 +481,7 @@ def train_and_evaluate(spark, tables_dir, version: str | None = None):
 
 
 def train_and_evaluate_from_logs(spark, tables_dir, version: str | None = None):
+    """Train and evaluate the classifier on the labelled table built from the raw logs."""
     labelled = logs_labeled_feature_table(spark, tables_dir)
     return model.train_and_evaluate(
         spark, labelled, _model_root(spark), version or model.version_for(tables_dir, "logs"), label=model.LOGS_LABEL
@@ -456,6 +506,7 @@ def train_classifier(spark, tables_dir):
 
 
 def predict_labels(spark, tables_dir):
+    """The stored model's predicted label beside the actual one for every labelled row."""
     m, _ = ensure_model(spark, tables_dir)
     return model.predict(m, scoring_table(spark, tables_dir)).withColumnRenamed("comp_to_fail", "actual").select(
         "machineID", TIME, "predicted", "actual"
@@ -463,6 +514,7 @@ def predict_labels(spark, tables_dir):
 
 
 def fleet_snapshot(spark, tables_dir, instant=None):
+    """Predicted beside actual label for every machine at one instant."""
     from fleetcast.plans.scoring import fleet_snapshot as snap
 
     m, _ = ensure_model(spark, tables_dir)
@@ -472,6 +524,7 @@ def fleet_snapshot(spark, tables_dir, instant=None):
 
 
 def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
+    """Whether a machine is predicted to have a failing component at one instant, and which."""
     from fleetcast.plans.scoring import machine_alert as alert
 
     m, _ = ensure_model(spark, tables_dir)
@@ -481,6 +534,7 @@ def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=Non
 
 
 def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
+    """One machine's predicted label at the same time of day over five days either side of an instant."""
     from fleetcast.plans.scoring import prediction_timeline as timeline
 
     from datetime import timedelta
@@ -493,6 +547,7 @@ def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, insta
 
 
 def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):
+    """Hold-out predictions of the model before and after saving and reloading it."""
     from fleetcast.plans.scoring import save_load_roundtrip
 
     m, meta = ensure_model(spark, tables_dir)
@@ -500,6 +555,7 @@ def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):
 
 
 def holdout_class_recall(spark, tables_dir):
+    """Hold-out support, correct predictions and recall per label of the model's vocabulary."""
     from fleetcast.plans.scoring import holdout_class_recall as recall
 
     m, meta = ensure_model(spark, tables_dir)
@@ -519,42 +575,49 @@ def _stream_dir(spark, tables_dir, name, run: str | None = None) -> str:
 
 
 def stream_telemetry_ingest(spark, tables_dir, run=None):
+    """Streaming: validate arriving telemetry and keep the clean hourly readings current."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_telemetry_ingest(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "telemetry_ingest", run))
 
 
 def stream_bucket_features(spark, tables_dir, run=None):
+    """Streaming: keep the 3-hour sensor features current as readings arrive."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_bucket_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "bucket_features", run))
 
 
 def stream_rolling_sensor_features(spark, tables_dir, run=None):
+    """Streaming: keep the 24-hour rolling sensor features current as readings arrive."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_rolling_sensor_features(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_sensor_features", run))
 
 
 def stream_rolling_error_counts(spark, tables_dir, run=None):
+    """Streaming: keep the 24-hour error counts current as errors and readings arrive."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_rolling_error_counts(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "rolling_error_counts", run))
 
 
 def stream_anomaly_hours(spark, tables_dir, run=None):
+    """Streaming: emit each machine-hour with an error or failure as flags arrive."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_anomaly_hours(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "anomaly_hours", run))
 
 
 def stream_failure_labels(spark, tables_dir, run=None):
+    """Streaming: keep failure labels current as readings and failures arrive."""
     from fleetcast.streaming import jobs as s
 
     return s.stream_failure_labels(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "failure_labels", run))
 
 
 def stream_fleet_scoring(spark, tables_dir, run=None):
+    """Streaming: keep the stored model's prediction for every labelled row current."""
     from fleetcast.streaming import jobs as s
 
     m, _ = ensure_model(spark, tables_dir)
@@ -562,6 +625,7 @@ def stream_fleet_scoring(spark, tables_dir, run=None):
 
 
 def feature_table_upsert(spark, tables_dir, cut=None, run=None):
+    """Merge newly arrived readings and flags into the stored labelled table by key."""
     from fleetcast.streaming import jobs as s
 
     return s.feature_table_upsert(configure(spark), tables_dir, _stream_dir(spark, tables_dir, "feature_table_upsert", run), cut)
