@@ -279,6 +279,27 @@ def _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle) -> None:
     run_to_end(_wide_inputs_stream(spark, tables_dir, max_files), _persisted(process), f"{out_dir}/checkpoint")
 
 
+def _extend_for_running_counts(ranges: DataFrame, batch_flags: DataFrame, flags: DataFrame) -> DataFrame:
+    """Extend a machine's range to the end of its history when the batch can
+    change its running replacement counts: a batch flags row at a machine-hour
+    where any stored row (new or earlier) carries a replacement changes that
+    hour's average and so every later count."""
+    maint = [f"maint_{c}" for c in COMPONENTS]
+    any_maint = reduce(lambda a, b: a | b, [F.col(m) > 0 for m in maint])
+    lo, hi = overall_bounds(ranges, 0, 0)
+    hours = flags.where(any_maint)
+    if lo is not None:
+        hours = hours.where((F.col(TIME) >= F.lit(lo)) & (F.col(TIME) <= F.lit(hi)))
+    touched = (
+        batch_flags.select(KEY, TIME).join(hours.select(KEY, TIME).distinct(), [KEY, TIME], "left_semi")
+        .select(KEY).distinct().withColumn("_running", F.lit(True))
+    )
+    far = F.make_dt_interval(F.lit(0), F.lit(24 * 365 * 1000))
+    return ranges.join(touched, KEY, "left").withColumn(
+        "_hi", F.when(F.col("_running"), F.col("_hi") + far).otherwise(F.col("_hi"))
+    ).drop("_running")
+
+
 def _nearest_stored(table_rows: DataFrame, ranges: DataFrame, before: bool, count: int, bound_col: str) -> DataFrame:
     """Per machine, the time of the ``count``-th stored row before the range
     start (``before``) or after the range end; the top-``count`` selection is
@@ -356,14 +377,10 @@ def stream_fleet_scoring(spark, tables_dir, out_dir, model: PipelineModel, max_f
     ])
     table = KeyedTable(spark, f"{out_dir}/table", schema)
     maint = [f"maint_{c}" for c in COMPONENTS]
-    far = 24 * 365 * 1000
 
     def handle(readings, flags, batch, ranges, batch_id):
-        replaced = batch.where("_kind = 'flags'").where(reduce(lambda a, b: a | b, [F.col(m) > 0 for m in maint]))
-        cumulative = replaced.groupBy(KEY).agg(F.lit(True).alias("_maint"))
-        scope = ranges.join(cumulative, KEY, "left").withColumn(
-            "_hi", F.when(F.col("_maint"), F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(far))).otherwise(F.col("_hi"))
-        ).drop("_maint").persist()
+        f_cols = [f.name for f in FLAGS.fields]
+        scope = _extend_for_running_counts(ranges, batch.where("_kind = 'flags'").select(*f_cols), flags).persist()
         bounds = overall_bounds(scope, 30, 27)
         r = within_ranges(readings, scope, 30, 27, bounds=bounds)
         f = within_ranges(flags, scope, 30, 27, bounds=bounds)
@@ -392,7 +409,8 @@ def _maint_offsets(flags: DataFrame, cut: DataFrame) -> DataFrame:
 
 
 def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFrame,
-                          cands: KeyedTable, table: KeyedTable, batch_id: int) -> None:
+                          cands: KeyedTable, table: KeyedTable, batch_id: int,
+                          batch_flags: DataFrame | None = None) -> None:
     """Bring a stored wide labelled table up to date after new rows at hours
     [lo, hi] per machine (``ranges``), recomputing only what they can change.
 
@@ -409,10 +427,13 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
     replace_in_ranges(cands, batch_id, feats.join(marks, [KEY, TIME], "left"), ranges, 0, 27)
 
+    # A batch that changes running counts reaches to the end of the machine's
+    # history: both the rebuilt rows and the label window extend that far.
+    reach = _extend_for_running_counts(ranges, batch_flags, flags) if batch_flags is not None else ranges
     stored = cands.read(ranges)
     start = _nearest_stored(stored, ranges, True, wide.LABEL_REACH, "_start")
-    end = _nearest_stored(stored, ranges, False, wide.LABEL_REACH, "_end")
-    scope = ranges.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
+    end = _nearest_stored(stored, reach, False, wide.LABEL_REACH, "_end")
+    scope = reach.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
     window = (
         stored.join(scope, KEY).join(end, KEY, "left")
         .where((F.col(TIME) >= F.col("_lo")) & (F.col("_end").isNull() | (F.col(TIME) <= F.col("_end"))))
@@ -472,6 +493,9 @@ def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
             spark.read.parquet(f"{r_arrived.path}/batch={batch_id}").select(KEY, TIME)
             .unionByName(spark.read.parquet(f"{f_arrived.path}/batch={batch_id}").select(KEY, TIME))
         ).persist()
-        upsert_labelled_range(r_arrived.read().drop("batch"), f_arrived.read().drop("batch"), ranges, cands, table, batch_id)
+        upsert_labelled_range(
+            r_arrived.read().drop("batch"), f_arrived.read().drop("batch"), ranges, cands, table, batch_id,
+            spark.read.parquet(f"{f_arrived.path}/batch={batch_id}"),
+        )
         ranges.unpersist()
     return table.read()

@@ -186,3 +186,42 @@ def test_stream_ingest_reasons_match_batch_ingest(spark, staged):
     t = Tables(spark, sf_dir(SMALL))
     batch = {r["reason"]: r["n_rows"] for r in reason_counts(classify_rows(t.telemetry, t.machines, None)).collect()}
     assert streamed == batch
+
+
+def test_late_repeat_of_a_replacement_hour_updates_all_later_counts(spark):
+    """A late copy of an early flags hour with different replacement flags
+    changes that hour's average and every later running count; the range
+    upsert must match a full rebuild."""
+    from datetime import datetime, timedelta
+
+    from fleetcast.sources.schemas import FLAGS, READINGS
+    from fleetcast.streaming.keyed import BatchStore, KeyedTable, machine_ranges
+    from pyspark.sql import types as T
+
+    start = datetime(2029, 1, 1)
+    hours = range(24 * 8)
+    readings = [(start + timedelta(hours=h), 1, 100.0 + h % 5, 400.0, 90.0, 40.0, "model1", 3, False) for h in hours]
+    flags = [(start + timedelta(hours=h), 1, 0, 0, 0, 0, 0, 1 if h == 30 else 0, 0, 0, 0,
+              1 if h == 150 else 0, 0, 0, 0, h == 150) for h in hours]
+    late = [(start + timedelta(hours=30), 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, False)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    r_store = BatchStore(spark, f"{out}/r", READINGS)
+    f_store = BatchStore(spark, f"{out}/f", FLAGS)
+    probe = wide.wide_labeled_feature_table(spark.createDataFrame([], READINGS), spark.createDataFrame([], FLAGS))
+    table = KeyedTable(spark, f"{out}/table", probe.schema)
+    marks = T.StructType([T.StructField("machineID", T.LongType()), T.StructField("datetime", T.TimestampNTZType()),
+                          T.StructField("failure_at", T.StringType())])
+    cands = KeyedTable(spark, f"{out}/cands", marks)
+    for batch_id, r_rows, f_rows in [(0, readings, flags), (1, [], late)]:
+        r_new = spark.createDataFrame(r_rows, READINGS)
+        f_new = spark.createDataFrame(f_rows, FLAGS)
+        r_store.write(batch_id, r_new)
+        f_store.write(batch_id, f_new)
+        ranges = machine_ranges(r_new.select("machineID", "datetime").unionByName(f_new.select("machineID", "datetime")))
+        s.upsert_labelled_range(r_store.read().drop("batch"), f_store.read().drop("batch"), ranges, cands, table,
+                                batch_id, f_new)
+    full = wide.wide_labeled_feature_table(spark.createDataFrame(readings, READINGS),
+                                           spark.createDataFrame(flags + late, FLAGS))
+    got = rows_of_spark(table.read())
+    assert got == rows_of_spark(full)
+    assert any(r[25] == 0.5 for r in got)
