@@ -315,6 +315,41 @@ def _nearest_stored(table_rows: DataFrame, ranges: DataFrame, before: bool, coun
     return top.groupBy(KEY).agg(pick.alias(bound_col), F.count(F.lit(1)).alias(f"{bound_col}_n"))
 
 
+NEAR_DAYS = 7
+
+
+def _label_window(cands: KeyedTable, ranges: DataFrame, reach: DataFrame):
+    """Stored candidate rows needed to relabel after a batch, with per-machine
+    ``_start`` (the 7th candidate before the range) and ``_end`` (the 7th after
+    ``reach``'s end). Candidates are read only within ``NEAR_DAYS`` around the
+    batch; machines with fewer than 7 candidates on a side inside that span (a
+    long gap, or the start or end of their history) are read in full."""
+    lo, hi = overall_bounds(reach, 24 * NEAR_DAYS, 27 + 24 * NEAR_DAYS)
+    near = cands.read(ranges, (lo, hi))
+    start = _nearest_stored(near, ranges, True, wide.LABEL_REACH, "_start")
+    end = _nearest_stored(near, reach, False, wide.LABEL_REACH, "_end")
+    short = (
+        ranges.select(KEY)
+        .join(start.where(F.col("_start_n") >= wide.LABEL_REACH).select(KEY, F.lit(True).alias("_s")), KEY, "left")
+        .join(end.where(F.col("_end_n") >= wide.LABEL_REACH).select(KEY, F.lit(True).alias("_e")), KEY, "left")
+        .where(F.col("_s").isNull() | F.col("_e").isNull())
+        .select(KEY)
+        .persist()
+    )
+    if short.count() == 0:
+        rows = near
+    else:
+        full = cands.read(short)
+        rows = near.join(short, KEY, "left_anti").unionByName(full)
+    # The merged rows feed the bounds, the window and the positions: keep them
+    # for the batch instead of merging the stored batches again for each use.
+    rows = rows.persist()
+    short.unpersist()
+    start = _nearest_stored(rows, ranges, True, wide.LABEL_REACH, "_start")
+    end = _nearest_stored(rows, reach, False, wide.LABEL_REACH, "_end")
+    return rows, start, end
+
+
 def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFrame:
     """Label candidate feature rows as readings and failures arrive.
 
@@ -344,9 +379,7 @@ def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFra
         marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
         fresh = feats.join(marks, [KEY, TIME], "left")
         replace_in_ranges(cands, batch_id, fresh, ranges, 0, 27)
-        stored = cands.read(ranges)
-        start = _nearest_stored(stored, ranges, True, wide.LABEL_REACH, "_start")
-        end = _nearest_stored(stored, ranges, False, wide.LABEL_REACH, "_end")
+        stored, start, end = _label_window(cands, ranges, ranges)
         window = (
             stored.join(ranges, KEY)
             .join(start, KEY, "left").join(end, KEY, "left")
@@ -357,6 +390,7 @@ def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFra
         keep = F.coalesce(F.col("_start"), F.col("_lo"))
         scope = ranges.join(start, KEY, "left").select(KEY, keep.alias("_lo"), "_hi")
         replace_in_ranges(labels, batch_id, relabelled, scope, 0, 27)
+        stored.unpersist()
 
     _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle)
     return labels.read()
@@ -430,9 +464,7 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     # A batch that changes running counts reaches to the end of the machine's
     # history: both the rebuilt rows and the label window extend that far.
     reach = _extend_for_running_counts(ranges, batch_flags, flags) if batch_flags is not None else ranges
-    stored = cands.read(ranges)
-    start = _nearest_stored(stored, ranges, True, wide.LABEL_REACH, "_start")
-    end = _nearest_stored(stored, reach, False, wide.LABEL_REACH, "_end")
+    stored, start, end = _label_window(cands, ranges, reach)
     scope = reach.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
     window = (
         stored.join(scope, KEY).join(end, KEY, "left")
@@ -453,6 +485,7 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     )
     replace_in_ranges(table, batch_id, rows, scope, 0, 27)
     scope.unpersist()
+    stored.unpersist()
 
 
 def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
