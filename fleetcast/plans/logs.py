@@ -134,13 +134,21 @@ def label_from_failures(candidates: DataFrame, failures: DataFrame, reach: int =
     counts of earlier chunks, and failures are fanned out over the positions
     they reach."""
     fails = failures.select(KEY, TIME, F.col("label").alias("failure")).distinct()
-    joined = candidates.join(fails, [KEY, TIME], "left").withColumn("_chunk", chunk_of(TIME, chunk_hours))
+    # Positions and the reach are worked out on the keys alone; the feature
+    # columns join back by (machine, time) at the end, once per label row.
     if materialize is not None:
-        joined = materialize(joined)
+        # The candidates feed both the positions and the final rows.
+        candidates = materialize(candidates)
+    keys = candidates.select(KEY, TIME)
+    joined = keys.join(fails, [KEY, TIME], "left").withColumn("_chunk", chunk_of(TIME, chunk_hours))
     positioned = global_positions(joined, [TIME, "failure"])
-    labelled = reach_back_labels(positioned, "failure", reach, "_label")
-    keep = [c for c in candidates.columns if c != "_chunk"]
-    return labelled.select(*keep, F.coalesce("_label", F.lit(NO_FAILURE)).alias("failure"))
+    labelled = reach_back_labels(positioned, "failure", reach, "_label").select(
+        KEY, TIME, F.coalesce("_label", F.lit(NO_FAILURE)).alias("failure")
+    )
+    extra = [c for c in candidates.columns if c not in (KEY, TIME, "_chunk")]
+    if not extra:
+        return labelled
+    return candidates.select(KEY, TIME, *extra).join(labelled, [KEY, TIME], "inner")
 
 
 def failure_labels_from_log(telemetry: DataFrame, failures: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
