@@ -16,10 +16,15 @@ from fleetcast import jobs
 from fleetcast.session import build_session
 
 
+# Helpers of the jobs module that take the same arguments but are not jobs.
+NOT_JOBS = {"ensure_model", "scoring_table", "default_instant"}
+
+
 def job_names() -> list[str]:
     return sorted(
         n for n, f in vars(jobs).items()
-        if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
+        if inspect.isfunction(f) and not n.startswith("_") and n not in NOT_JOBS
+        and f.__module__ == jobs.__name__
         and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
     )
 
