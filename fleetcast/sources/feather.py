@@ -114,5 +114,12 @@ class FeatherDataSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make ``format("feather")`` available in this session."""
+    """Make ``format("feather")`` available in this session. The source's code
+    is shipped with the plan (pickled by value), so Python workers need no
+    installed copy of this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeatherDataSource)
