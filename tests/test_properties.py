@@ -80,3 +80,35 @@ def test_hot_machine_is_split_into_bounded_groups(spark):
     biggest = hourly.groupBy("machineID", "_chunk").count().agg(F.max("count")).first()[0]
     assert biggest <= 240 + wide.LOOK_BACK_HOURS + 1
     assert rows_of_spark(features(df, 240)) == rows_of_spark(features(df, 720))
+
+
+@st.composite
+def candidate_rows(draw):
+    """Candidate rows of up to 3 machines on the 3-hour grid, with gaps and
+    random failure marks."""
+    rows = []
+    for m in range(1, draw(st.integers(1, 3)) + 1):
+        slots = draw(st.lists(st.integers(0, 120), min_size=1, max_size=60, unique=True))
+        for k in slots:
+            mark = draw(st.one_of(st.none(), st.none(), st.none(), st.sampled_from(
+                ["failure_comp1", "failure_comp2", "failure_comp3", "failure_comp4"])))
+            rows.append((m, START + timedelta(hours=3 * k), mark))
+    return rows
+
+
+def brute_force_labels(rows, reach=7):
+    out = {}
+    for m in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == m), key=lambda r: r[1])
+        for i, (_, t, _) in enumerate(mine):
+            label = next((x[2] for x in mine[i:i + reach + 1] if x[2] is not None), "none")
+            out[(m, t)] = label
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=candidate_rows(), chunk=st.sampled_from([24, 48, 720]))
+def test_label_reach_matches_brute_force(spark, rows, chunk):
+    df = spark.createDataFrame(rows, "machineID bigint, datetime timestamp_ntz, failure_at string")
+    got = {(r[0], r[1]): r[2] for r in wide.label_rows(df, "failure_at", 7, chunk).select("machineID", "datetime", "comp_to_fail").collect()}
+    assert got == brute_force_labels(rows)
