@@ -112,3 +112,42 @@ def test_label_reach_matches_brute_force(spark, rows, chunk):
     df = spark.createDataFrame(rows, "machineID bigint, datetime timestamp_ntz, failure_at string")
     got = {(r[0], r[1]): r[2] for r in wide.label_rows(df, "failure_at", 7, chunk).select("machineID", "datetime", "comp_to_fail").collect()}
     assert got == brute_force_labels(rows)
+
+
+@st.composite
+def hours_and_replacements(draw):
+    """Reading hours and replacements (some before the readings start, some at
+    minutes past the hour) for up to 2 machines."""
+    hours, repl = [], []
+    for m in range(1, draw(st.integers(1, 2)) + 1):
+        for h in draw(st.lists(st.integers(0, 150), min_size=1, max_size=50, unique=True)):
+            hours.append((m, START + timedelta(hours=h)))
+        for _ in range(draw(st.integers(0, 6))):
+            minute = draw(st.integers(-72 * 60, 150 * 60))
+            repl.append((m, START + timedelta(minutes=minute), draw(st.sampled_from(["comp1", "comp2"]))))
+    return hours, repl
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=hours_and_replacements(), chunk=st.sampled_from([24, 51, 720]))
+def test_days_since_replacement_matches_brute_force(spark, data, chunk):
+    from fleetcast.plans import logs
+
+    hours, repl = data
+    h_df = spark.createDataFrame(hours, "machineID bigint, datetime timestamp_ntz")
+    r_df = spark.createDataFrame(repl, "machineID bigint, datetime timestamp_ntz, label string")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in logs.days_since_replacement_on_hours(h_df, r_df, None, chunk).collect()}
+    cutoff = min(t for _, t in hours)
+    want = {}
+    for m, t in hours:
+        if t <= cutoff:
+            continue
+        vals = []
+        for c in ("comp1", "comp2"):
+            last = max((rt for rm, rt, rc in repl if rm == m and rc == c and rt <= t), default=None)
+            vals.append(None if last is None else (t - last).total_seconds() / 86400.0)
+        want[(m, t)] = tuple(vals)
+    assert got.keys() == want.keys()
+    for k in want:
+        for a, b in zip(got[k], want[k]):
+            assert (a is None and b is None) or abs(a - b) < 1e-9
