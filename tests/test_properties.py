@@ -151,3 +151,44 @@ def test_days_since_replacement_matches_brute_force(spark, data, chunk):
     for k in want:
         for a, b in zip(got[k], want[k]):
             assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def _interpolated(xs, p):
+    xs = sorted(xs)
+    pos = p * (len(xs) - 1)
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e3, 1e3, allow_nan=False)),
+                    min_size=1, max_size=120),
+    parts=st.integers(1, 6),
+)
+def test_exact_quantiles_match_sorting(spark, values, parts):
+    from fleetcast.plans.profiling import exact_quantiles
+
+    df = spark.createDataFrame([("x", v) for v in values], "column_name string, value double")
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, (0.25, 0.5, 0.75), parts).collect()}
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == {}
+        return
+    for p in (0.25, 0.5, 0.75):
+        assert abs(got[p] - _interpolated(present, p)) <= 1e-9 * max(1.0, abs(_interpolated(present, p)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(hours=st.lists(st.integers(0, 200), min_size=1, max_size=80, unique=True), chunk=st.sampled_from([24, 30, 720]))
+def test_gap_report_matches_brute_force(spark, hours, chunk):
+    from fleetcast.plans import logs
+
+    df = spark.createDataFrame([(1, START + timedelta(hours=h)) for h in hours], "machineID bigint, datetime timestamp_ntz")
+    got = sorted((r[1], r[2], r[3]) for r in logs.telemetry_gap_report(df, chunk).collect())
+    hs = sorted(hours)
+    want = sorted(
+        (START + timedelta(hours=a + 1), START + timedelta(hours=b - 1), b - a - 1)
+        for a, b in zip(hs, hs[1:]) if b - a > 1
+    )
+    assert got == want
