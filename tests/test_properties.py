@@ -192,3 +192,32 @@ def test_gap_report_matches_brute_force(spark, hours, chunk):
         for a, b in zip(hs, hs[1:]) if b - a > 1
     )
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    slots=st.lists(st.integers(0, 90), min_size=1, max_size=50, unique=True),
+    fails=st.lists(st.tuples(st.integers(0, 90), st.sampled_from(["comp1", "comp2", "comp3", "comp4"])), max_size=12),
+    chunk=st.sampled_from([24, 720]),
+)
+def test_log_labels_match_brute_force(spark, slots, fails, chunk):
+    from fleetcast.plans import logs
+
+    times = [START + timedelta(hours=3 * k) for k in slots]
+    cands = spark.createDataFrame([(1, t) for t in times], "machineID bigint, datetime timestamp_ntz")
+    f_rows = [(1, START + timedelta(hours=3 * k), c) for k, c in fails]
+    f_df = spark.createDataFrame(f_rows, "machineID bigint, datetime timestamp_ntz, label string")
+    got = sorted((r[1], r[2]) for r in logs.label_from_failures(cands, f_df, 7, chunk).collect())
+    marks = {}
+    for _, t, c in f_rows:
+        marks.setdefault(t, set()).add(c)
+    rows = []
+    for t in sorted(times):
+        for c in sorted(marks.get(t, [None]), key=lambda x: (x is None, x)):
+            rows.append((t, c))
+    want = []
+    for i, (t, c) in enumerate(rows):
+        if c is None:
+            c = next((x[1] for x in rows[i + 1:i + 8] if x[1] is not None), "none")
+        want.append((t, c))
+    assert got == sorted(want)
