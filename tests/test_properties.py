@@ -221,3 +221,25 @@ def test_log_labels_match_brute_force(spark, slots, fails, chunk):
             c = next((x[1] for x in rows[i + 1:i + 8] if x[1] is not None), "none")
         want.append((t, c))
     assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    failures=st.lists(st.integers(24 * 60, 200 * 60), min_size=1, max_size=5, unique=True),
+    errors=st.lists(st.tuples(st.integers(0, 200 * 60), st.sampled_from(["error1", "error2"])), max_size=40),
+)
+def test_errors_before_failure_matches_brute_force(spark, failures, errors):
+    from fleetcast.plans import analytics
+
+    f_rows = [(1, START + timedelta(minutes=m), "comp1") for m in failures]
+    e_rows = [(1, START + timedelta(minutes=m), e) for m, e in errors]
+    schema = "machineID bigint, datetime timestamp_ntz, label string"
+    got = {
+        r["datetime"]: (r["error1"], r["error2"])
+        for r in analytics.errors_before_failure(spark.createDataFrame(f_rows, schema), spark.createDataFrame(e_rows, schema)).collect()
+    }
+    want = {}
+    for _, f, _ in f_rows:
+        inside = [e for _, t, e in e_rows if f - timedelta(hours=24) < t <= f]
+        want[f] = (inside.count("error1"), inside.count("error2"))
+    assert got == want
