@@ -243,3 +243,25 @@ def test_errors_before_failure_matches_brute_force(spark, failures, errors):
         inside = [e for _, t, e in e_rows if f - timedelta(hours=24) < t <= f]
         want[f] = (inside.count("error1"), inside.count("error2"))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    failures=st.lists(st.tuples(st.integers(0, 500), st.sampled_from(["comp1", "comp2"])), min_size=1, max_size=6, unique=True),
+    repl=st.lists(st.tuples(st.integers(-100, 500), st.sampled_from(["comp1", "comp2"])), max_size=10, unique=True),
+)
+def test_component_lifetimes_match_brute_force(spark, failures, repl):
+    from fleetcast.plans import analytics
+
+    schema = "machineID bigint, datetime timestamp_ntz, label string"
+    f_rows = [(1, START + timedelta(hours=h), c) for h, c in failures]
+    r_rows = [(1, START + timedelta(hours=h), c) for h, c in repl]
+    got = {
+        (r["datetime"], r["component"]): (r["last_replacement"], r["days_in_service"])
+        for r in analytics.component_lifetimes(spark.createDataFrame(f_rows, schema), spark.createDataFrame(r_rows, schema)).collect()
+    }
+    want = {}
+    for _, f, c in f_rows:
+        last = max((t for _, t, rc in r_rows if rc == c and t < f), default=None)
+        want[(f, c)] = (last, None if last is None else (f - last).total_seconds() / 86400.0)
+    assert got == want
