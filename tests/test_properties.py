@@ -265,3 +265,29 @@ def test_component_lifetimes_match_brute_force(spark, failures, repl):
         last = max((t for _, t, rc in r_rows if rc == c and t < f), default=None)
         want[(f, c)] = (last, None if last is None else (f - last).total_seconds() / 86400.0)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(failures=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 2000), st.sampled_from(["comp1", "comp2"])),
+                         max_size=15, unique=True))
+def test_time_between_failures_matches_brute_force(spark, failures):
+    import statistics
+
+    from fleetcast.plans import analytics
+
+    rows = [(m, START + timedelta(hours=h), c) for m, h, c in failures]
+    df = spark.createDataFrame(rows, "machineID bigint, datetime timestamp_ntz, label string")
+    got = {r["component"]: (r["n_failures"], r["n_intervals"], r["mean_days"], r["median_days"])
+           for r in analytics.time_between_failures(df).collect()}
+    for comp in ("comp1", "comp2", "comp3", "comp4"):
+        gaps = []
+        for m in {r[0] for r in rows}:
+            ts = sorted(t for mm, t, c in rows if mm == m and c == comp)
+            gaps += [(b - a).total_seconds() / 86400.0 for a, b in zip(ts, ts[1:])]
+        n = sum(1 for r in rows if r[2] == comp)
+        g = got[comp]
+        assert g[0] == n and g[1] == len(gaps)
+        if gaps:
+            assert abs(g[2] - statistics.mean(gaps)) < 1e-9 and abs(g[3] - statistics.median(gaps)) < 1e-9
+        else:
+            assert g[2] is None and g[3] is None
