@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: zone-less times stay zone-less, adaptive execution
@@ -50,16 +52,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    the caller must set it, as it has to be reachable from every executor.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. On a
+    cluster one of them must be set, as every machine has to reach it; a session
+    without either (a local trial) gets a new temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder for stored tables and models"
-        )
+        root = tempfile.mkdtemp(prefix="fleetcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
