@@ -11,18 +11,27 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from fleetcast.llm.tables import in_small_batches
+
 #: Words whose encoding a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+#: The usual rule for words. Under it, texts of ASCII and Latin-1 letters need no normalisation but lower case, and
+#: their words are found by the same alternatives as everywhere, in their order.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN = re.compile("[\t-\r -~\xa0À-ÖØ-öø-ÿ]*")
+LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\\[-`{-~]+")
 #: Tokens that are decoded at a time.
 DECODED_TOKENS = 1 << 16
 
@@ -55,87 +64,91 @@ def sufficient_lookahead(merges: dict[tuple[int, int], tuple[int, int]]) -> int:
     return max(reach.values(), default=0)
 
 
-def merged(ids: list[int], merges: dict) -> list[int]:
+def merged(ids: list[int], ranks: dict[tuple[int, int], int], made: list[int]) -> list[int]:
     """Apply the merges to a short sequence: lowest rank first, then leftmost."""
-    none = (1 << 60, -1)
-    steps = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
-    while steps:
-        best = min(steps)
-        if best is none:
-            break
+    none, get = len(made), ranks.get
+    steps = [get(pair, none) for pair in zip(ids, ids[1:])]
+    while steps and (best := min(steps)) < none:
         i = steps.index(best)
-        ids[i:i + 2] = [best[1]]
-        del steps[i]
+        ids[i] = new = made[best]
+        del ids[i + 1], steps[i]
         if i < len(steps):
-            steps[i] = merges.get((ids[i], ids[i + 1]), none)
+            steps[i] = get((new, ids[i + 1]), none)
         if i:
-            steps[i - 1] = merges.get((ids[i - 1], ids[i]), none)
+            steps[i - 1] = get((ids[i - 1], new), none)
     return ids
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    printable ones for themselves, the others in order from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    rest = iter(range(0x100, 0x200))
+    return [chr(b if b in shown else next(rest)) for b in range(256)]
+
+
 class Codec(dict):
     """Encodes and decodes with the vocabulary of one tokenizer file.
 
-    As a dictionary it remembers the packed ids of chunks between white space,
-    which no token crosses.
+    As a dictionary it remembers the packed ids of words.
     """
 
     def __init__(self, spec_json: str):
+        super().__init__()
         spec = json.loads(spec_json)
         # normalisation and word boundaries follow the file's own rules
         rules = Tokenizer.from_str(spec_json)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.vocab = spec["model"]["vocab"]
-        self.suffix = spec["model"]["end_of_word_suffix"] or ""
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.usual = any(step.get("pattern") == {"Regex": SPLIT} for step in steps)
+        vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.merges = merge_table(spec)
-        self.lookahead = sufficient_lookahead(self.merges)
-        self.token_bytes = {i: t.encode() for t, i in (self.vocab | self.special).items()}
-
-    def word(self, symbols: str) -> Iterator[int]:
+        merges = merge_table(spec)
+        self.ranks, self.made = {pair: rank for pair, (rank, _) in merges.items()}, [made for _, made in merges.values()]
+        self.lookahead = sufficient_lookahead(merges)
+        symbols = byte_symbols()
+        self.inner, self.last = [vocab[c] for c in symbols], [vocab[c + suffix] for c in symbols]
+        self.to_bytes = {ord(c): b for b, c in enumerate(symbols)}
+        self.length = {i: len(t) for t, i in vocab.items()}
+        self.token_bytes = {i: t.encode() for t, i in (vocab | self.special).items()}
+
+    def word(self, data: bytes) -> Iterator[int]:
         """Token ids of one word, each as soon as it is final."""
-        start, n, window = 0, len(symbols), 2 * self.lookahead + 64
-        while start < n:
-            end = min(n, start + window)
-            ids = [self.vocab[c] for c in symbols[start:end]]
-            if end == n:
-                ids[-1] = self.vocab[symbols[-1] + self.suffix]
-                yield from merged(ids, self.merges)
-                return
-            for token in merged(ids, self.merges):
-                length = len(self.token_bytes[token].decode())
-                if start + length > end - self.lookahead:
+        start, n, window = 0, len(data), 2 * self.lookahead + 64
+        while n - start > window:
+            end = start + window
+            for token in merged([self.inner[b] for b in data[start:end]], self.ranks, self.made):
+                if start + self.length[token] > end - self.lookahead:
                     break
-                start += length
+                start += self.length[token]
                 yield token
+        ids = [self.inner[b] for b in data[start:]]
+        ids[-1] = self.last[data[-1]]
+        yield from merged(ids, self.ranks, self.made)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = array("I")
-        for part, special in self._parts(chunk):
-            if special is None:
-                for symbols, _ in self.split(self.normalize(part)):
-                    ids.extend(self.word(symbols))
-            else:
-                ids.append(special)
-        packed = ids.tobytes()
+    def __missing__(self, word: str) -> bytes:
+        packed = array("I", self.word(word.encode())).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
-        if len(chunk) < 100:
-            self[chunk] = packed
+        if len(word) < 100:
+            self[word] = packed
         return packed
 
-    def _parts(self, chunk: str) -> Iterator[tuple[str, int | None]]:
-        """The chunk cut at special tokens, which are matched before anything else."""
-        while found := min(((at, t) for t in self.special if (at := chunk.find(t)) >= 0), default=None):
-            at, token = found
-            yield chunk[:at], None
-            yield token, self.special[token]
-            chunk = chunk[at + len(token):]
-        yield chunk, None
-
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for NULL."""
-        return b"".join(map(self.__getitem__, chunks(text or "")))
+        text = text or ""
+        if self.usual and LATIN.fullmatch(text) and not any(t in text for t in self.special):
+            return b"".join(map(self.__getitem__, LATIN_WORDS.findall(text.lower())))
+        return b"".join(map(self._chunk, chunks(text)))
+
+    def _chunk(self, chunk: str) -> bytes:
+        """The ids of a text without white space. Special tokens are matched before anything else."""
+        found = min(((at, t) for t in self.special if (at := chunk.find(t)) >= 0), default=None)
+        if found:
+            at, token = found
+            return self._chunk(chunk[:at]) + array("I", [self.special[token]]).tobytes() + self._chunk(chunk[at + len(token):])
+        words = self.split(self.normalize(chunk)) if chunk else []
+        return b"".join(self[w.translate(self.to_bytes).encode("latin-1").decode()] for w, _ in words)
 
     def decode(self, packed: bytes) -> Iterator[str]:
         """The text of packed ids, piece by piece: tokens joined by spaces.
@@ -184,7 +197,7 @@ def with_codec(docs: DataFrame, tokenizer_file: str, schema: str, result) -> Dat
         return pd.DataFrame([result(held["codec"], t) for t in texts], columns=names)
 
     names = StructType.fromDDL(schema).names
-    return docs.withColumn("_tokens", of("text"))
+    return in_small_batches(docs).withColumn("_tokens", of("text"))
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -192,7 +205,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     place of ``text``. NULL and empty texts have no tokens and decode to ''."""
     def result(codec, text):
         packed = codec.encode(text)
-        return list(memoryview(packed).cast("I")), "".join(codec.decode(packed))
+        return np.frombuffer(packed, np.int32), "".join(codec.decode(packed))
 
     coded = with_codec(docs, tokenizer_file, "token_ids array<int>, decoded string", result)
     return coded.select(*[c for c in docs.columns if c not in ("text", "token_ids", "decoded")], "_tokens.*")

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 50_000
 
 #: Texts handed to a Python worker at a time; keeps batches of long texts small.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts go to Python workers in small batches from now on."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
