@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.tables import stored
+from fleetcast.llm.tables import in_small_batches, stored
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -86,7 +86,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def count_grams(labelled: DataFrame) -> DataFrame:
     """(lang, code, count) over all texts of ``labelled`` (lang, text)."""
-    counts = labelled.mapInPandas(_counted, "lang string, code long, count long")
+    counts = in_small_batches(labelled).mapInPandas(_counted, "lang string, code long, count long")
     return stored(counts.groupBy("lang", "code").agg(F.sum("count").alias("count")), "grams")
 
 
@@ -190,7 +190,7 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
         return pd.DataFrame([classify(shared.value, t) for t in texts], columns=["lang", "score", "excess"])
 
     limit = float(model.get("limit", np.inf))
-    found = docs.withColumn("_found", of("text"))
+    found = in_small_batches(docs).withColumn("_found", of("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"),
                               "rejected": (F.col("_found.lang") == UNKNOWN) | (F.col("_found.excess") > limit)}).drop("_found")
 

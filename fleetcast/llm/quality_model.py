@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.tables import drawn
+from fleetcast.llm.tables import drawn, in_small_batches
 
 #: Most good texts, and most unlabelled texts, that the model is fitted on.
 FITTED_TEXTS = 20_000
@@ -63,7 +63,7 @@ def _features_of(docs: DataFrame) -> np.ndarray:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    found = docs.select(of("text").alias("x")).toPandas()["x"]
+    found = in_small_batches(docs).select(of("text").alias("x")).toPandas()["x"]
     return np.stack(found.to_list()) if len(found) else np.zeros((0, len(features(""))))
 
 
@@ -122,4 +122,4 @@ def scored(docs: DataFrame, model: dict) -> DataFrame:
 
         return pd.Series([one(t) for t in texts], dtype=float)
 
-    return docs.withColumn("score", of("text"))
+    return in_small_batches(docs).withColumn("score", of("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.components import smallest_reachable
-from fleetcast.llm.tables import look_up, stored
+from fleetcast.llm.tables import in_small_batches, look_up, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", of("text")).drop("text")
+    return in_small_batches(docs).withColumn("fingerprint", of("text")).drop("text")
 
 
 def _gray_rank(x: np.ndarray) -> np.ndarray:
