@@ -1,0 +1,23 @@
+import tempfile
+
+import pytest
+
+from fleetcast.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    s = build_session("local[4]", 4, "corpus-tests")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    return s
+
+
+@pytest.fixture(scope="session")
+def docs_of(spark):
+    """Documents from (doc_id, text, lang, source), with columns whose names the operators also use."""
+    def make(rows):
+        rows = [(*r, *(None,) * (4 - len(r)), 7, "x") for r in rows]
+        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long, root string")
+
+    return make
