@@ -24,6 +24,16 @@ def words(rng, letters, n):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
 
 
+@pytest.fixture(scope="session")
+def docs_of(spark):
+    """Documents from (doc_id, text, lang, source), with columns whose names the operators also use."""
+    def make(rows):
+        rows = [(*r, *(None,) * (4 - len(r)), 7, "x") for r in rows]
+        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long, root string")
+
+    return make
+
+
 # ---------------------------------------------------------------- near-duplicates
 
 
