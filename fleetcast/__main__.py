@@ -17,7 +17,7 @@ from fleetcast.session import build_session
 
 
 # Helpers of the jobs module that take the same arguments but are not jobs.
-NOT_JOBS = {"ensure_model", "scoring_table", "default_instant"}
+NOT_JOBS = {"ensure_model", "input_version", "scoring_table", "default_instant"}
 
 
 def job_names() -> list[str]:
@@ -35,7 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="default: as spark-submit sets it")
     parser.add_argument("--checkpoint-dir")
     args = parser.parse_args(argv)
     spark = build_session(args.master)

@@ -15,7 +15,7 @@ from fleetcast.operators.events import clean_events
 from fleetcast.plans import analytics, ingest, logs, metrics, model, profiling, wide
 from fleetcast.session import configure, store_root
 from fleetcast.sources.schemas import SCHEMAS, TIME
-from fleetcast.sources.tables import Tables
+from fleetcast.sources.tables import Tables, input_state
 
 DEFAULT_MACHINE = 7
 
@@ -44,8 +44,18 @@ def _wide_table(spark, tables_dir) -> DataFrame:
     return wide.wide_labeled_feature_table(t.readings, t.flags, materialize=_checkpoint)
 
 
+ROUTE_TABLES = {"wide": ("readings", "flags"), "logs": ("telemetry", "errors", "maint", "failures", "machines")}
+
+
+def input_version(spark: SparkSession, tables_dir: str, route: str = "wide") -> str:
+    """A version tag for what is derived from a route's input files. It changes
+    with their names, sizes and times, so changed inputs are never answered from
+    an earlier table or model."""
+    return model.version_for(f"{tables_dir}|{input_state(spark, tables_dir, ROUTE_TABLES[route])}", route)
+
+
 def _stored_wide_path(spark, tables_dir) -> str:
-    return f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/wide_labeled"
+    return f"{store_root(spark)}/tables/{input_version(spark, tables_dir)}/wide_labeled"
 
 
 def _store_by_time(df: DataFrame, path: str) -> None:
@@ -101,12 +111,11 @@ def _day(instant):
 
 def default_instant(labelled: DataFrame):
     """09:00 on the day five days before the latest feature time: a scoring
-    instant inside the hold-out period with five days of data on both sides."""
-    last = labelled.select(F.max(TIME)).first()[0]
-    if last is None:
-        return None
+    instant inside the hold-out period with five days of data on both sides. A
+    table without rows gives an instant without rows."""
     from datetime import datetime, timedelta
 
+    last = labelled.select(F.max(TIME)).first()[0] or datetime(1970, 1, 6)
     day = datetime(last.year, last.month, last.day) - timedelta(days=5)
     return day + timedelta(hours=9)
 
@@ -198,7 +207,7 @@ def telemetry_gap_report(spark, tables_dir):
 
 def logs_labeled_feature_table(spark, tables_dir):
     """Build the labelled table from the raw logs, store it and return it."""
-    path = f"{store_root(spark)}/tables/{model.version_for(tables_dir)}/logs_labeled"
+    path = f"{store_root(spark)}/tables/{input_version(spark, tables_dir, 'logs')}/logs_labeled"
     _logs_table(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -249,7 +258,7 @@ def describe_columns(spark, tables_dir, table: str = "readings"):
     elif table in SCHEMAS:
         df = getattr(_t(spark, tables_dir), table)
     elif table == "wide_labeled_feature_table":
-        df = _wide_table(spark, tables_dir)
+        df = scoring_table(spark, tables_dir)
     else:
         raise ValueError(f"unknown table {table}")
     return profiling.describe_columns(df)
@@ -259,7 +268,7 @@ def category_frequencies(spark, tables_dir):
     """Frequency and rank of each category in the event logs, machine models and labels."""
     t = _t(spark, tables_dir)
     return profiling.category_frequencies(
-        {"errors": t.errors, "maint": t.maint, "failures": t.failures}, t.machines, _wide_table(spark, tables_dir)
+        {"errors": t.errors, "maint": t.maint, "failures": t.failures}, t.machines, scoring_table(spark, tables_dir)
     )
 
 
@@ -287,18 +296,18 @@ def any_flag_rows(spark, tables_dir):
 
 def labeled_rows_of_class(spark, tables_dir, label: str = "failure_comp4", n: int = 16):
     """The first n labelled rows of one class, by machine and time."""
-    return profiling.labeled_rows_of_class(_wide_table(spark, tables_dir), label, n)
+    return profiling.labeled_rows_of_class(scoring_table(spark, tables_dir), label, n)
 
 
 def fleet_features_at_instant(spark, tables_dir, instant=None):
     """The labelled feature rows of all machines at one instant."""
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     return profiling.fleet_features_at_instant(table, instant or default_instant(table))
 
 
 def distinct_machines_and_times(spark, tables_dir):
     """Distinct machines and feature times of the labelled table with row counts."""
-    return profiling.distinct_machines_and_times(_wide_table(spark, tables_dir))
+    return profiling.distinct_machines_and_times(scoring_table(spark, tables_dir))
 
 
 def anomaly_reconciliation(spark, tables_dir):
@@ -321,7 +330,7 @@ def label_count_reconciliation(spark, tables_dir):
     from fleetcast.plans.compare import label_count_reconciliation as recon
 
     t = _t(spark, tables_dir)
-    return recon(clean_events(t.failures, "failures", t.machines), t.flags, _wide_table(spark, tables_dir))
+    return recon(clean_events(t.failures, "failures", t.machines), t.flags, scoring_table(spark, tables_dir))
 
 
 # ----------------------------------------------------------------- analytics
@@ -399,14 +408,14 @@ def approx_daily_reporting_machines(spark, tables_dir):
 
 def chronological_split(spark, tables_dir, ratio: float = 0.3):
     """Each labelled row's part, train before the split time and test from it on."""
-    return model.chronological_split(_wide_table(spark, tables_dir), ratio)
+    return model.chronological_split(scoring_table(spark, tables_dir), ratio)
 
 
 def label_vocabulary(spark, tables_dir, ratio: float = 0.5):
     """Sorted labels of the training rows with their 0-based index and count.
     The index is the label's position in the sorted label set (a scalar of at
     most a handful of values), so no global ordering of rows is needed."""
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     train = table.where(F.col(TIME) < model.split_time(table, ratio))
     counts = train.groupBy(F.col("comp_to_fail").alias("label")).agg(F.count(F.lit(1)).alias("n_train"))
     ordered = counts.select(F.sort_array(F.collect_list("label"))).scalar()
@@ -417,7 +426,7 @@ def label_balance_by_split(spark, tables_dir, ratio: float = 0.5):
     """Rows and share of each label in the train and test parts."""
     from fleetcast.sources.schemas import FAILURE_LABELS, NO_FAILURE
 
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     s = model.split_time(table, ratio)
     parts = table.select(F.when(F.col(TIME) < s, "train").otherwise("test").alias("part"), F.col("comp_to_fail").alias("label"))
     counts = parts.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n"))
@@ -432,7 +441,7 @@ def label_balance_by_split(spark, tables_dir, ratio: float = 0.5):
 
 
 def _rule_test_rows(spark, tables_dir, ratio: float = 0.5):
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     test = table.where(F.col(TIME) >= model.split_time(table, ratio))
     return metrics.rule_predictions(test).select(F.col("comp_to_fail").alias("actual"), "predicted")
 
@@ -454,7 +463,7 @@ def per_class_metrics(spark, tables_dir):
 
 def scoring_range(spark, tables_dir, ratio: float = 0.5):
     """The instants open for scoring: from the split time to the latest feature time."""
-    table = _wide_table(spark, tables_dir)
+    table = scoring_table(spark, tables_dir)
     s = model.split_time(table, ratio)
     return table.where(F.col(TIME) >= s).agg(
         F.max(TIME).alias("last_time"), F.count_distinct(TIME).alias("n_times")
@@ -463,7 +472,7 @@ def scoring_range(spark, tables_dir, ratio: float = 0.5):
 
 def encode_features(spark, tables_dir):
     """Each labelled row's numeric feature vector with one-hot model levels."""
-    return model.encode_features(_wide_table(spark, tables_dir))
+    return model.encode_features(scoring_table(spark, tables_dir))
 
 
 # --------------------------------------------------------------- the model
@@ -477,31 +486,40 @@ def train_and_evaluate(spark, tables_dir, version: str | None = None):
     """Train on the wide labelled table (ratio 0.5), store the model version and
     return the hold-out metrics."""
     labelled = wide_labeled_feature_table(spark, tables_dir)
-    return model.train_and_evaluate(spark, labelled, _model_root(spark), version or model.version_for(tables_dir))
+    return model.train_and_evaluate(spark, labelled, _model_root(spark), version or input_version(spark, tables_dir))
 
 
 def train_and_evaluate_from_logs(spark, tables_dir, version: str | None = None):
     """Train and evaluate the classifier on the labelled table built from the raw logs."""
     labelled = logs_labeled_feature_table(spark, tables_dir)
     return model.train_and_evaluate(
-        spark, labelled, _model_root(spark), version or model.version_for(tables_dir, "logs"), label=model.LOGS_LABEL
+        spark, labelled, _model_root(spark), version or input_version(spark, tables_dir, "logs"), label=model.LOGS_LABEL
     )
 
 
 def ensure_model(spark, tables_dir, version: str | None = None):
     """Load the stored wide-route model version, training it first if absent."""
-    version = version or model.version_for(tables_dir)
+    version = version or input_version(spark, tables_dir)
     root = _model_root(spark)
     if not model.path_exists(spark, f"{root}/{version}/meta"):
         train_and_evaluate(spark, tables_dir, version).collect()
     return model.load_model(spark, root, version)
 
 
-def train_classifier(spark, tables_dir):
-    """Fit the classifier on the training part and describe what is kept with it."""
+def _fitted(spark, tables_dir):
+    """A newly fitted model, its metadata and the table whose earlier part it was fitted on."""
+    table = scoring_table(spark, tables_dir)
+    split = table.select(model.split_time(table, 0.5).alias("s")).first()["s"]
+    m = model.train_classifier(table.where(F.col(TIME) < F.lit(split)), model.WIDE_LABEL)
+    return m, {"split_time": split, "labels": model.label_vocabulary(m), "levels": model.model_levels(m)}, table
+
+
+def train_classifier(spark, tables_dir, version: str = "latest-fit"):
+    """Fit the classifier on the training part, store it, and describe what is kept with it."""
     from fleetcast.plans.scoring import describe_model
 
-    m, meta = ensure_model(spark, tables_dir)
+    m, meta, _ = _fitted(spark, tables_dir)
+    model.save_model(spark, m, _model_root(spark), f"{input_version(spark, tables_dir)}-{version}", meta["split_time"])
     return describe_model(spark, m, meta)
 
 
@@ -550,8 +568,8 @@ def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):
     """Hold-out predictions of the model before and after saving and reloading it."""
     from fleetcast.plans.scoring import save_load_roundtrip
 
-    m, meta = ensure_model(spark, tables_dir)
-    return save_load_roundtrip(spark, m, meta, scoring_table(spark, tables_dir), _model_root(spark), version)
+    m, meta, table = _fitted(spark, tables_dir)
+    return save_load_roundtrip(spark, m, meta, table, _model_root(spark), version)
 
 
 def holdout_class_recall(spark, tables_dir):

@@ -241,11 +241,8 @@ def approx_sensor_percentiles(hourly: DataFrame, machines: DataFrame, accuracy:
         F.count("value").alias("n"),
         F.percentile_approx("value", list(PERCENTILES), accuracy).alias("q"),
     )
-    return agg.select(
-        "model", "sensor",
-        F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in PERCENTILES]).alias("p"), F.col("q").alias("value"))),
-        "n",
-    ).select("model", "sensor", "p", "n", "value")
+    ranks = agg.select("model", "sensor", "n", "q", F.posexplode(F.array(*[F.lit(p) for p in PERCENTILES])).alias("i", "p"))
+    return ranks.select("model", "sensor", "p", "n", F.get("q", F.col("i")).alias("value"))
 
 
 def approx_daily_reporting_machines(telemetry: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -217,7 +217,7 @@ def age_histogram_by_model(machines: DataFrame, bins: int = 20) -> DataFrame:
     rng = m.agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
     lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
     width = (hi - lo) / F.lit(float(bins))
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("age") - lo) / width) + 1, F.lit(bins)))
+    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("age") - lo) * bins / (hi - lo)) + 1, F.lit(bins)))
     counts = m.groupBy("model", b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = m.select("model").distinct().select("model", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["model", "bin"], "left").select(

@@ -322,27 +322,21 @@ def wide_labeled_feature_table(readings: DataFrame, flags: DataFrame, chunk_hour
 # ------------------------------------------------------------------ fleet grid
 
 
-# Largest hour axis broadcast to every machine partition (about 228 years of
-# hours); beyond it the grid is built as a plain distributed product.
-GRID_BROADCAST_HOURS = 2_000_000
-
-
-def fleet_hour_grid(readings: DataFrame) -> DataFrame:
+def fleet_hour_grid(readings: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Every machine times every hour seen anywhere in the fleet, with the
     machine's collapsed sensor values at that hour or NULL.
 
-    The result is machines x hours rows by definition. The hour axis (distinct
-    times) is counted first and broadcast to the machine partitions only when
-    it is within ``GRID_BROADCAST_HOURS``; the machine axis stays distributed.
+    The result is machines x hours rows by definition. Each machine gets a row for
+    every time chunk of the fleet, and the hours join on their chunk.
     """
-    hourly = hourly_sensor_rows(readings).select(KEY, TIME, *SENSORS)
-    machines = hourly.select(KEY).distinct()
-    hours = hourly.select(TIME).distinct()
-    n_hours = hours.count()
-    axis = F.broadcast(hours) if n_hours <= GRID_BROADCAST_HOURS else hours
-    grid = machines.crossJoin(axis)
+    hourly = collapse_hourly(readings, SENSORS).select(KEY, TIME, *SENSORS)
+    chunk = F.floor(F.unix_timestamp(F.col(TIME).cast("timestamp")) / (3600 * chunk_hours))
+    hours = hourly.select(TIME).distinct().withColumn("_span", chunk)
+    spans = hours.select(F.collect_set("_span")).scalar()
+    machines = hourly.select(KEY).distinct().withColumn("_span", F.explode(spans))
     return (
-        grid.join(hourly.withColumn("present", F.lit(True)), [KEY, TIME], "left")
+        machines.join(hours, "_span")
+        .join(hourly.withColumn("present", F.lit(True)), [KEY, TIME], "left")
         .withColumn("present", F.coalesce("present", F.lit(False)))
         .select(KEY, TIME, *SENSORS, "present")
     )

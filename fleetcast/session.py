@@ -31,17 +31,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetcast",
-                  driver_memory: str = "4g") -> SparkSession:
-    """A session with the recommended settings (used by the command line and tests)."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "fleetcast",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the recommended settings. What is not given here stays as
+    the cluster or ``spark-submit`` sets it."""
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.driver.memory", driver_memory)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions, "spark.driver.memory": driver_memory}
+    builder = builder.config(map={k: str(v) for k, v in given.items() if v is not None})
     for k, v in {**RECOMMENDED_CONF, **PLANNER_CONF}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

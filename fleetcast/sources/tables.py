@@ -8,8 +8,6 @@ turned into NULL on input so that every aggregate treats them as missing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,23 +36,39 @@ def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``: Parquet if present, else CSV,
-    else Feather."""
-    parquet = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(parquet):
-        return parquet
-    for ext in ("csv", "feather"):
-        other = f"{base.rstrip('/')}/{name}.{ext}"
-        if os.path.exists(other):
-            return other
-    return parquet
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``, on whatever storage that is:
+    Parquet if present, else CSV, else Feather."""
+    paths = [f"{base.rstrip('/')}/{name}.{ext}" for ext in ("parquet", "csv", "feather")]
+    for path in paths:
+        fs, place = _file_system(spark, path)
+        if fs.exists(place):
+            return path
+    return paths[0]
+
+
+def input_state(spark: SparkSession, base: str, names) -> str:
+    """Name, size and modification time of every file of some tables."""
+    found = []
+    for name in names:
+        fs, place = _file_system(spark, table_path(spark, base, name))
+        if fs.exists(place):
+            files = fs.listFiles(place, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return ",".join(sorted(found))
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table under ``base`` with its declared schema checked."""
     expected = SCHEMAS[name]
-    path = table_path(base, name)
+    path = table_path(spark, base, name)
     if path.endswith(".csv"):
         df = read_csv(spark, path, expected)
     elif path.endswith(".feather"):
@@ -71,9 +85,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
+def csv_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """The declared types in the order of the file's header; further columns are text."""
+    header = spark.read.option("header", True).csv(path).columns
+    types = {f.name: f.dataType for f in schema.fields}
+    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export with a header line and a declared schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Read a CSV export with a header line and declared types. Columns are taken
+    by name; files of one folder whose headers differ fail the job."""
+    return spark.read.schema(csv_schema(spark, path, schema)).option("header", True) \
+        .option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path)
 
 
 class Tables:

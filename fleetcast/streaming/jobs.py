@@ -28,7 +28,7 @@ from fleetcast.operators.events import reason_column
 from fleetcast.plans import logs, wide
 from fleetcast.plans.model import predict
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, FLAGS, KEY, READINGS, SCHEMAS, SENSORS, TIME
-from fleetcast.sources.tables import read_table, table_path
+from fleetcast.sources.tables import csv_schema, read_table, table_path
 from fleetcast.streaming.keyed import (
     BatchStore,
     KeyedTable,
@@ -45,15 +45,17 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(tables_dir, name)
+    path = table_path(spark, tables_dir, name)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jpath).isFile():
         # A table stored as one file: watch its folder for files of that name.
         reader = reader.option("pathGlobFilter", jpath.getName())
         path = jpath.getParent().toString()
-    if path.endswith(".csv") or table_path(tables_dir, name).endswith(".csv"):
-        return reader.option("header", True).csv(path)
+    if table_path(spark, tables_dir, name).endswith(".csv"):
+        in_order = csv_schema(spark, table_path(spark, tables_dir, name), SCHEMAS[name])
+        return reader.schema(in_order).option("header", True).option("enforceSchema", False).csv(path) \
+            .select(*SCHEMAS[name].fieldNames())
     return reader.parquet(path)
 
 
