@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from fleetcast.llm.tables import in_small_batches
 
 #: Words whose encoding a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: The usual rule for words. Under it, texts of ASCII and Latin-1 letters need no normalisation but lower case, and
 #: their words are found by the same alternatives as everywhere, in their order.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -97,7 +97,7 @@ class Codec(dict):
         super().__init__()
         spec = json.loads(spec_json)
         # normalisation and word boundaries follow the file's own rules
-        rules = Tokenizer.from_str(spec_json)
+        rules = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         self.usual = any(step.get("pattern") == {"Regex": SPLIT} for step in steps)
@@ -187,14 +187,13 @@ def with_codec(docs: DataFrame, tokenizer_file: str, schema: str, result) -> Dat
     The tokenizer file is read once, here, and sent along with the plan.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast({"spec": f.read()})
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @F.pandas_udf(schema)
-    def of(texts: pd.Series) -> pd.DataFrame:
-        held = shared.value  # lives as long as the Python worker, and with it the words it remembers
-        if "codec" not in held:
-            held["codec"] = Codec(held["spec"])
-        return pd.DataFrame([result(held["codec"], t) for t in texts], columns=names)
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = Codec(shared.value)  # goes when the task ends; idle Python workers hold none
+        for texts in batches:
+            yield pd.DataFrame([result(codec, t) for t in texts], columns=names)
 
     names = StructType.fromDDL(schema).names
     return in_small_batches(docs).withColumn("_tokens", of("text"))

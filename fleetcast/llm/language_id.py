@@ -168,8 +168,8 @@ def classify(model: dict, text: str | None) -> tuple[str, float, float]:
     if not len(codes) or not model["languages"]:
         return UNKNOWN, 0.0, 0.0
     total = np.zeros(len(model["languages"]))
-    for start in range(0, len(codes), 1 << 18):
-        total -= _log_probability(model, codes[start:start + (1 << 18)], ORDER).sum(axis=0, dtype=float)
+    for start in range(0, len(codes), 1 << 15):
+        total -= _log_probability(model, codes[start:start + (1 << 15)], ORDER).sum(axis=0, dtype=float)
     entropy = total / len(codes)
     best = int(entropy.argmin())
     certainty = 1 / np.exp((entropy[best] - entropy) * 2 * np.sqrt(len(codes))).sum()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 50_000
 
 #: Texts handed to a Python worker at a time; keeps batches of long texts small.
-BATCH_ROWS = 500
+BATCH_ROWS = 200
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
