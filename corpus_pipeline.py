@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import bpe, language_id, mixing, quality_rules, simhash
-from fleetcast.llm.tables import read, stored
+from fleetcast.llm.tables import put_back, read, set_aside, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a known language, with that language as their ``lang``."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    return found.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language_id.identify(set_aside(docs, "text"), language_id.learn(docs))
+    known = found.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred"))
+    return put_back(known, docs.columns, "text", "lang")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents within the ranges of their language and source."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    used = ("text", "lang", "source")
+    return put_back(quality_rules.judge(set_aside(docs, *used)).where("kept"), docs.columns, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

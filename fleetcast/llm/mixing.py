@@ -86,8 +86,9 @@ def mix(docs: DataFrame, seed: int = 1, **settings) -> DataFrame:
 
     NULL and empty texts have size 0 and follow their source's rate; rows with
     the same doc_id are drawn independently; an empty table gives an empty mix.
+    Extra columns stay as they are, whatever their names.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_row"))
     targets = stored(source_targets(sized, **settings), "targets")
     taken = with_copies(sized, targets, seed).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    return taken.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")

@@ -26,6 +26,18 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and all others in the struct ``_others``, where
+    they can't clash with columns that an operator adds."""
+    others = [F.col(c) for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("_set"), *others).alias("_others"))
+
+
+def put_back(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The ``columns`` that ``set_aside`` was given, in their order."""
+    return df.select(*[F.col(c) if c in used else F.col("_others")[c].alias(c) for c in columns])
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name below the checkpoint folder that all machines share.
 
