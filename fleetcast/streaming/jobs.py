@@ -10,8 +10,8 @@ and a replayed batch overwrites its own output instead of adding to it.
 
 Look-back sizes per job follow from the features: a 3-hour bucket needs its
 bucket and the row at its end; 24-hour features sampled at a bucket start reach
-26 hours back; labels and running replacement counts need the machine's whole
-history, so those jobs recompute the affected machines in full.
+26 hours back; labels reach seven stored rows to either side, found through
+counts per machine and time chunk.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.columns import hour_of, parse_time_text
+from fleetcast.functions.columns import from_epoch_seconds, hour_of, parse_time_text
 from fleetcast.operators.events import reason_column
+from fleetcast.operators.timeseries import CHUNK_HOURS, chunk_of
 from fleetcast.plans import logs, wide
 from fleetcast.plans.model import predict
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, FLAGS, KEY, READINGS, SCHEMAS, SENSORS, TIME
@@ -306,9 +307,7 @@ def _nearest_stored(table_rows: DataFrame, ranges: DataFrame, before: bool, coun
     """Per machine, the time of the ``count``-th stored row before the range
     start (``before``) or after the range end; the top-``count`` selection is
     limited per partition by Spark, so no machine's rows are gathered."""
-    from pyspark.sql import Window
-
-    edge = F.col("_lo") if before else F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(27))
+    edge = F.col("_lo") if before else _last_changed()
     side = table_rows.join(ranges, KEY).where(F.col(TIME) < edge if before else F.col(TIME) > edge)
     order = F.col(TIME).desc() if before else F.col(TIME).asc()
     w = Window.partitionBy(KEY).orderBy(order)
@@ -317,36 +316,58 @@ def _nearest_stored(table_rows: DataFrame, ranges: DataFrame, before: bool, coun
     return top.groupBy(KEY).agg(pick.alias(bound_col), F.count(F.lit(1)).alias(f"{bound_col}_n"))
 
 
-NEAR_DAYS = 7
+def _last_changed() -> Column:
+    """The last bucket end that rows up to ``_hi`` can change."""
+    return F.col("_hi") + F.make_dt_interval(F.lit(0), F.lit(27))
+
+
+def _chunk_ranges(chunks: DataFrame) -> DataFrame:
+    """Per machine, the time range from its first to its last ``_chunk``."""
+    width = CHUNK_HOURS * 3600
+    return chunks.groupBy(KEY).agg(
+        from_epoch_seconds(F.min("_chunk") * width).alias("_lo"),
+        from_epoch_seconds((F.max("_chunk") + 1) * width - 1).alias("_hi"),
+    )
+
+
+def _count_candidates(cands: KeyedTable, ranges: DataFrame, batch_id: int) -> KeyedTable:
+    """The number of stored candidates per machine and time chunk, brought up to
+    date for the chunks that the batch touches."""
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in (KEY, "_chunk", "n")])
+    counts = KeyedTable(cands.spark, f"{cands.path}_per_chunk", schema, (KEY, "_chunk"))
+    touched = ranges.select(KEY, F.explode(F.sequence(chunk_of("_lo"), chunk_of(_last_changed()))).alias("_chunk"))
+    found = cands.read(ranges=_chunk_ranges(touched)).groupBy(KEY, chunk_of(TIME).alias("_chunk")).agg(F.count(F.lit(1)).alias("n"))
+    counts.write(batch_id, touched.join(found, [KEY, "_chunk"], "left").na.fill(0, ["n"]))
+    return counts
 
 
-def _label_window(cands: KeyedTable, ranges: DataFrame, reach: DataFrame):
+def _chunks_around(counts: DataFrame, ranges: DataFrame, reach: DataFrame) -> DataFrame:
+    """(machine, _chunk): the chunks from ``ranges``' start to ``reach``'s end, and as
+    many before and after as hold the candidates that labels can reach."""
+    edges = ranges.select(KEY, chunk_of("_lo").alias("_first")).join(reach.select(KEY, chunk_of(_last_changed()).alias("_last")), KEY)
+    placed = counts.where("n > 0").join(edges, KEY)
+
+    def nearer(outside: Column, order: Column) -> Column:
+        """Candidates in the outer chunks that lie between this one and the range."""
+        w = Window.partitionBy(KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(F.when(outside, F.col("n"))).over(w), F.lit(0))
+
+    before, after = F.col("_chunk") < F.col("_first"), F.col("_chunk") > F.col("_last")
+    placed = placed.withColumns({"_b": nearer(before, F.desc("_chunk")), "_a": nearer(after, F.asc("_chunk"))})
+    needed = F.when(before, F.col("_b") < wide.LABEL_REACH).when(after, F.col("_a") < wide.LABEL_REACH).otherwise(True)
+    return placed.where(needed).select(KEY, "_chunk")
+
+
+def _label_window(cands: KeyedTable, ranges: DataFrame, reach: DataFrame, batch_id: int):
     """Stored candidate rows needed to relabel after a batch, with per-machine
     ``_start`` (the 7th candidate before the range) and ``_end`` (the 7th after
-    ``reach``'s end). Candidates are read only within ``NEAR_DAYS`` around the
-    batch; machines with fewer than 7 candidates on a side inside that span (a
-    long gap, or the start or end of their history) are read in full."""
-    lo, hi = overall_bounds(reach, 24 * NEAR_DAYS, 27 + 24 * NEAR_DAYS)
-    near = cands.read(ranges, (lo, hi))
-    start = _nearest_stored(near, ranges, True, wide.LABEL_REACH, "_start")
-    end = _nearest_stored(near, reach, False, wide.LABEL_REACH, "_end")
-    short = (
-        ranges.select(KEY)
-        .join(start.where(F.col("_start_n") >= wide.LABEL_REACH).select(KEY, F.lit(True).alias("_s")), KEY, "left")
-        .join(end.where(F.col("_end_n") >= wide.LABEL_REACH).select(KEY, F.lit(True).alias("_e")), KEY, "left")
-        .where(F.col("_s").isNull() | F.col("_e").isNull())
-        .select(KEY)
-        .persist()
-    )
-    if short.count() == 0:
-        rows = near
-    else:
-        full = cands.read(short)
-        rows = near.join(short, KEY, "left_anti").unionByName(full)
+    ``reach``'s end). Candidate counts per time chunk tell which chunks hold
+    them, so only those are read, however long a machine's history or gaps are."""
+    counts = _count_candidates(cands, ranges, batch_id).read(ranges)
+    near = _chunk_ranges(_chunks_around(counts, ranges, reach))
     # The merged rows feed the bounds, the window and the positions: keep them
     # for the batch instead of merging the stored batches again for each use.
-    rows = rows.persist()
-    short.unpersist()
+    rows = cands.read(ranges=near).persist()
     start = _nearest_stored(rows, ranges, True, wide.LABEL_REACH, "_start")
     end = _nearest_stored(rows, reach, False, wide.LABEL_REACH, "_end")
     return rows, start, end
@@ -381,7 +402,7 @@ def stream_failure_labels(spark, tables_dir, out_dir, max_files=None) -> DataFra
         marks = wide.failure_hours(wide.hourly_flag_rows(f)).withColumnRenamed(wide.LABEL, "failure_at")
         fresh = feats.join(marks, [KEY, TIME], "left")
         replace_in_ranges(cands, batch_id, fresh, ranges, 0, 27)
-        stored, start, end = _label_window(cands, ranges, ranges)
+        stored, start, end = _label_window(cands, ranges, ranges, batch_id)
         window = (
             stored.join(ranges, KEY)
             .join(start, KEY, "left").join(end, KEY, "left")
@@ -466,7 +487,7 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     # A batch that changes running counts reaches to the end of the machine's
     # history: both the rebuilt rows and the label window extend that far.
     reach = _extend_for_running_counts(ranges, batch_flags, flags) if batch_flags is not None else ranges
-    stored, start, end = _label_window(cands, ranges, reach)
+    stored, start, end = _label_window(cands, ranges, reach, batch_id)
     scope = reach.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
     window = (
         stored.join(scope, KEY).join(end, KEY, "left")

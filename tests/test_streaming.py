@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from conftest import rows_of_spark, sf_dir
 from fleetcast.plans import logs, wide
 from fleetcast.sources.tables import Tables
 from fleetcast.streaming import jobs as s
+from fleetcast.streaming.keyed import BatchStore, KeyedTable, machine_ranges
 
 SMALL = "sf0.001"
 
@@ -116,11 +118,8 @@ def test_feature_table_upsert_equals_full_build(spark):
 
 
 def test_keyed_table_snapshot_then_more_batches(spark):
-    from datetime import datetime
-
     from pyspark.sql import types as T
 
-    from fleetcast.streaming.keyed import KeyedTable
 
     schema = T.StructType([T.StructField("machineID", T.LongType()), T.StructField("datetime", T.TimestampNTZType()),
                            T.StructField("v", T.DoubleType())])
@@ -192,10 +191,8 @@ def test_late_repeat_of_a_replacement_hour_updates_all_later_counts(spark):
     """A late copy of an early flags hour with different replacement flags
     changes that hour's average and every later running count; the range
     upsert must match a full rebuild."""
-    from datetime import datetime, timedelta
 
     from fleetcast.sources.schemas import FLAGS, READINGS
-    from fleetcast.streaming.keyed import BatchStore, KeyedTable, machine_ranges
     from pyspark.sql import types as T
 
     start = datetime(2029, 1, 1)
@@ -225,3 +222,26 @@ def test_late_repeat_of_a_replacement_hour_updates_all_later_counts(spark):
     got = rows_of_spark(table.read())
     assert got == rows_of_spark(full)
     assert any(r[25] == 0.5 for r in got)
+
+
+def test_relabelling_reads_only_the_chunks_around_a_batch(spark):
+    """Two years of candidates arrive in order, then one late hour. Made-up times."""
+    schema = "machineID bigint, datetime timestamp_ntz, failure_at string"
+    cands = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/c", spark.createDataFrame([], schema).schema)
+    start = datetime(2029, 1, 1)
+    times = [start + timedelta(hours=3 * i) for i in range(8 * 730) if not 800 <= i < 2400]  # with a gap of 200 days
+
+    def batch(number, some):
+        cands.write(number, spark.createDataFrame([(1, t, None) for t in some], schema))
+        ranges = spark.createDataFrame([(1, some[0], some[-1])], "machineID bigint, _lo timestamp_ntz, _hi timestamp_ntz")
+        rows, first, last = s._label_window(cands, ranges, ranges, number)
+        got = rows.count(), [r._start for r in first.collect()], [r._end for r in last.collect()]
+        rows.unpersist()
+        return got
+
+    batch(0, times[:-8])
+    read, first, last = batch(1, times[-8:])
+    assert read <= 2 * 240 and first == [times[-15]] and last == []
+    late = times.index(start + timedelta(hours=3 * 2400))  # the first one after the gap
+    read, first, last = batch(2, times[late:late + 1])
+    assert read <= 4 * 240 and first == [times[late - 7]] and last == [times[late + 9 + 7]]
