@@ -482,19 +482,26 @@ def _model_root(spark) -> str:
     return f"{store_root(spark)}/models"
 
 
-def train_and_evaluate(spark, tables_dir, version: str | None = None):
-    """Train on the wide labelled table (ratio 0.5), store the model version and
-    return the hold-out metrics."""
+def _model_version(spark, tables_dir, route: str, settings: dict) -> str:
+    """The version of a model: that of its inputs, and another one for settings
+    other than the usual ones, so that scoring never takes up a trial by chance."""
+    version = input_version(spark, tables_dir, route)
+    return version if settings == {"ratio": 0.5} else model.version_for(f"{version}|{sorted(settings.items())}", route)
+
+
+def train_and_evaluate(spark, tables_dir, version: str | None = None, ratio: float = 0.5, **params):
+    """Train on the first ``ratio`` of the wide labelled table's times, store the
+    model version and return the hold-out metrics. ``params`` are settings of the trees."""
     labelled = wide_labeled_feature_table(spark, tables_dir)
-    return model.train_and_evaluate(spark, labelled, _model_root(spark), version or input_version(spark, tables_dir))
+    version = version or _model_version(spark, tables_dir, "wide", {"ratio": ratio, **params})
+    return model.train_and_evaluate(spark, labelled, _model_root(spark), version, ratio=ratio, **params)
 
 
-def train_and_evaluate_from_logs(spark, tables_dir, version: str | None = None):
+def train_and_evaluate_from_logs(spark, tables_dir, version: str | None = None, ratio: float = 0.5, **params):
     """Train and evaluate the classifier on the labelled table built from the raw logs."""
     labelled = logs_labeled_feature_table(spark, tables_dir)
-    return model.train_and_evaluate(
-        spark, labelled, _model_root(spark), version or input_version(spark, tables_dir, "logs"), label=model.LOGS_LABEL
-    )
+    version = version or _model_version(spark, tables_dir, "logs", {"ratio": ratio, **params})
+    return model.train_and_evaluate(spark, labelled, _model_root(spark), version, label=model.LOGS_LABEL, ratio=ratio, **params)
 
 
 def ensure_model(spark, tables_dir, version: str | None = None):

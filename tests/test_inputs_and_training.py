@@ -63,3 +63,13 @@ def test_training_jobs(spark):
     assert {r[0] for r in predicted.select("predicted").distinct().collect()} <= labels
     assert jobs.model_save_load_roundtrip(spark, base).where("predicted_before != predicted_after").count() == 0
     assert jobs.train_classifier(spark, base).count() > 0
+
+
+def test_train_share_and_tree_settings(spark):
+    base = sf_dir("sf0.001")
+    less, more = (jobs.train_and_evaluate(spark, base, ratio=r, maxIter=1, maxDepth=2).first() for r in (0.3, 0.7))
+    assert less.split_time < more.split_time and less.n_train < more.n_train
+    assert less.n_train + less.n_test == more.n_train + more.n_test
+    usual = jobs.input_version(spark, base)
+    assert jobs._model_version(spark, base, "wide", {"ratio": 0.5}) == usual
+    assert jobs._model_version(spark, base, "wide", {"ratio": 0.3}) != usual
