@@ -172,6 +172,14 @@ def wide_labeled_feature_table(spark, tables_dir):
     return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
 
 
+def labeled_table_with_off_grid_failures(spark, tables_dir):
+    """The wide labelled table in which failures between two 3-hour grid times also
+    label rows, stored beside the usual one."""
+    t, path = _t(spark, tables_dir), f"{_stored_wide_path(spark, tables_dir)}_off_grid"
+    _store_by_time(wide.wide_labeled_feature_table(t.readings, t.flags, materialize=_checkpoint, off_grid=True), path)
+    return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
+
+
 def hourly_readings(spark, tables_dir):
     """Clean hourly sensor means and distinct reading counts from the raw telemetry log."""
     return _hourly(spark, tables_dir)
@@ -238,6 +246,12 @@ def ingest_wide_tables(spark, tables_dir):
     return ingest.ingest_wide_tables(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
 
 
+def wide_tables_from_logs(spark, tables_dir):
+    """Prepare and store the two wide input tables from the five raw logs."""
+    out = f"{store_root(spark)}/wide-from-logs/{input_version(spark, tables_dir, 'logs')}"
+    return ingest.wide_tables_from_logs(configure(spark), tables_dir, out)
+
+
 # ----------------------------------------------------------------- profiling
 
 
@@ -261,7 +275,7 @@ def describe_columns(spark, tables_dir, table: str = "readings"):
         df = scoring_table(spark, tables_dir)
     else:
         raise ValueError(f"unknown table {table}")
-    return profiling.describe_columns(df)
+    return profiling.describe_columns(df, materialize=_checkpoint)
 
 
 def category_frequencies(spark, tables_dir):
@@ -349,7 +363,12 @@ def component_lifetimes(spark, tables_dir):
 
 def time_between_failures(spark, tables_dir):
     """Mean and median days between consecutive failures per component."""
-    return analytics.time_between_failures(_valid(spark, tables_dir, "failures"))
+    return analytics.time_between_failures(_valid(spark, tables_dir, "failures"), _checkpoint)
+
+
+def component_survival(spark, tables_dir):
+    """Share of components still working after so many days in service."""
+    return analytics.component_survival(_valid(spark, tables_dir, "failures"), _valid(spark, tables_dir, "maint"))
 
 
 def errors_before_failure(spark, tables_dir):
@@ -403,6 +422,13 @@ def approx_daily_reporting_machines(spark, tables_dir):
     return analytics.approx_daily_reporting_machines(_t(spark, tables_dir).telemetry)
 
 
+def feature_drift_report(spark, tables_dir, ratio: float = 0.5):
+    """How far each model feature has moved from the train part, month by month."""
+    from fleetcast.plans.drift import feature_drift_report as drift
+
+    return drift(scoring_table(spark, tables_dir), ratio, _checkpoint)
+
+
 # ------------------------------------------------------- split and metrics
 
 

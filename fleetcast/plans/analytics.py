@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import elapsed_days, epoch_seconds, hour_of, normalise_label, parse_time_text
+from fleetcast.plans.profiling import exact_quantiles
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, KEY, MODELS, SENSORS, TIME
 
 HOURS_PER_YEAR = 8760.0
@@ -72,7 +73,29 @@ def component_lifetimes(failures: DataFrame, replacements: DataFrame) -> DataFra
     )
 
 
-def time_between_failures(failures: DataFrame) -> DataFrame:
+def component_survival(failures: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Share of each component still working after so many days in service (the
+    Kaplan-Meier estimate), at every number of days at which one failed.
+
+    A replacement starts a life, which the machine's next replacement or failure of
+    that component ends. Lives that end without a failure, or that still last at the
+    latest logged time, count as at risk up to their length."""
+    events = replacements.select(KEY, "label", TIME, F.lit(False).alias("failed")).unionByName(
+        failures.select(KEY, "label", TIME, F.lit(True).alias("failed"))
+    ).groupBy(KEY, "label", TIME).agg(F.bool_or("failed").alias("failed"), F.bool_or(~F.col("failed")).alias("replaced"))
+    w = Window.partitionBy(KEY, "label").orderBy(TIME)
+    lives = events.withColumns({"_end": F.lead(TIME).over(w), "_failed": F.lead("failed").over(w)}).where("replaced")
+    end = F.coalesce("_end", events.select(F.max(TIME)).scalar())
+    per_day = lives.groupBy(F.col("label").alias("component"), F.floor(elapsed_days(end, TIME)).alias("days")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce("_failed", F.lit(False))).alias("failed"))
+    by_days = Window.partitionBy("component").orderBy("days")
+    at_risk = F.sum("_n").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    rates = per_day.withColumn("at_risk", at_risk)
+    survival = F.product(1 - F.col("failed") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return rates.withColumn("survival", survival).where("failed > 0").select("component", "days", "at_risk", "failed", "survival")
+
+
+def time_between_failures(failures: DataFrame, materialize=DataFrame.checkpoint) -> DataFrame:
     """Mean and median days between consecutive failures of the same component
     on the same machine, per component (all four present)."""
     w = Window.partitionBy(KEY, "label").orderBy(TIME)
@@ -81,8 +104,9 @@ def time_between_failures(failures: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_failures"),
         F.count("gap").alias("n_intervals"),
         F.avg("gap").alias("mean_days"),
-        F.median("gap").alias("median_days"),
     )
+    medians = exact_quantiles(gaps.select(F.col("label").alias("column_name"), F.col("gap").alias("value")), [0.5], materialize=materialize)
+    per = per.join(medians.select(F.col("column_name").alias("component"), F.col("value").alias("median_days")), "component", "left")
     return _components(failures.sparkSession).join(per, "component", "left").select(
         "component",
         F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"),

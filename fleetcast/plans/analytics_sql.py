@@ -246,6 +246,74 @@ SELECT f.machineID, f.datetime, f.label AS component,
 FROM fail_valid f
 """
 
+COMPONENT_SURVIVAL_SQL = f"""
+WITH {VALID_EVENTS_CTE},
+events AS (
+  SELECT machineID, label, datetime, bool_or(failed) AS failed, bool_or(NOT failed) AS replaced
+  FROM (SELECT *, false AS failed FROM maint_valid UNION ALL SELECT *, true FROM fail_valid) GROUP BY ALL
+),
+lives AS (
+  SELECT label, replaced, datetime, lead(datetime) OVER w AS next_time, coalesce(lead(failed) OVER w, false) AS failed
+  FROM events WINDOW w AS (PARTITION BY machineID, label ORDER BY datetime)
+),
+ages AS (
+  SELECT label AS component, failed,
+         date_diff('second', datetime, coalesce(next_time, (SELECT max(datetime) FROM events))) // 86400 AS days
+  FROM lives WHERE replaced
+),
+steps AS (
+  SELECT component, days, (SELECT count(*) FROM ages b WHERE b.component = a.component AND b.days >= a.days) AS at_risk,
+         count(*) FILTER (WHERE failed) AS failed
+  FROM ages a GROUP BY component, days HAVING count(*) FILTER (WHERE failed) > 0
+)
+SELECT *, product(1 - failed / at_risk) OVER (PARTITION BY component ORDER BY days) AS survival FROM steps
+"""
+
+_FEATURES = [f"{s}{k}" for k in ("mean_3h", "sd_3h", "mean_24h", "sd_24h") for s in _SENSORS] + ["age"] + _E_COLS
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH {WIDE_TABLE_CTE},
+months AS (SELECT DISTINCT strftime(datetime, '%Y-%m') AS month FROM wide_table, split WHERE datetime >= s),
+long AS (
+  SELECT datetime, unnest([{_list("'{x}'", _FEATURES)}]) AS feature, unnest([{_list("CAST({x} AS DOUBLE)", _FEATURES)}]) AS value
+  FROM wide_table
+),
+marked AS (
+  SELECT feature, month, value, datetime < s AS old, datetime >= s AND strftime(datetime, '%Y-%m') = month AS new
+  FROM long, months, split
+),
+shares AS (
+  SELECT *, count(*) FILTER (WHERE old) OVER upto / count(*) FILTER (WHERE old) OVER everything AS old_share,
+         count(*) FILTER (WHERE new) OVER upto / count(*) FILTER (WHERE new) OVER everything AS new_share
+  FROM marked
+  WINDOW everything AS (PARTITION BY feature, month),
+         upto AS (PARTITION BY feature, month ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT feature, month, count(*) FILTER (WHERE new) AS n_rows, avg(value) FILTER (WHERE old) AS train_mean,
+       avg(value) FILTER (WHERE new) AS month_mean, max(abs(old_share - new_share)) AS drift
+FROM shares GROUP BY feature, month
+"""
+
+_EVENT_NAMES = {"err_valid": ("", _ERR), "maint_valid": ("maint_", _COMPS), "fail_valid": ("failure_", _COMPS)}
+_COUNTS = [f"(SELECT count(*) FROM {t} e WHERE e.machineID = m.machineID AND e.label = '{x}' AND date_trunc('hour', e.datetime) = h.datetime)"
+           for t, (_, names) in _EVENT_NAMES.items() for x in names]
+_MARKS = [f"{prefix}{x}" for prefix, names in _EVENT_NAMES.values() for x in names]
+
+WIDE_TABLES_FROM_LOGS_SQL = f"""
+WITH {HOURLY_CTE}, {VALID_EVENTS_CTE},
+known AS (SELECT * FROM r_hour WHERE machineID IN (SELECT machineID FROM machines)),
+marks AS (
+  SELECT m.machineID, h.datetime, {", ".join(f"CAST({'least(1, ' + c + ')' if '_' in x else c} AS INTEGER) AS {x}" for c, x in zip(_COUNTS, _MARKS))}
+  FROM (SELECT DISTINCT machineID FROM known) m CROSS JOIN (SELECT DISTINCT datetime FROM known) h
+),
+attributes AS (SELECT machineID, max(lower(trim(model))) AS model, max(age) AS age FROM machines GROUP BY machineID)
+SELECT k.machineID, k.datetime, r.machineID IS NOT NULL AS reported, {_list("r.{x}", _SENSORS)}, a.model, a.age,
+       {" + ".join(_ERR + [f"failure_{c}" for c in _COMPS])} > 0 AS anomaly, {_list("k.{x}", _MARKS)},
+       {" + ".join(f"failure_{c}" for c in _COMPS)} > 0 AS failure
+FROM marks k JOIN attributes a ON a.machineID = k.machineID
+LEFT JOIN known r ON r.machineID = k.machineID AND r.datetime = k.datetime
+"""
+
 TIME_BETWEEN_FAILURES_SQL = f"""
 WITH {VALID_EVENTS_CTE},
 gaps AS (

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.operators.timeseries import CHUNK_HOURS, collapse_hourly
 from fleetcast.plans.logs import hourly_readings
 from fleetcast.plans.wide import (
     BUCKET_COLUMNS,
     bucket_features_from_hourly,
     failure_choice,
-    hourly_flag_rows,
     hourly_sensor_rows,
 )
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, KEY, TIME
@@ -28,7 +28,7 @@ def route_feature_agreement(readings: DataFrame, telemetry: DataFrame, rel_tol:
     """Per 3-hour sensor feature: keys in one route only, shared keys, shared keys
     whose values differ (relative difference above ``rel_tol`` or exactly one
     NULL) and the largest absolute difference."""
-    w = bucket_features_from_hourly(hourly_sensor_rows(readings), with_attributes=False)
+    w = bucket_features_from_hourly(hourly_sensor_rows(readings, CHUNK_HOURS), with_attributes=False)
     lg = bucket_features_from_hourly(hourly_readings(telemetry), with_attributes=False)
     w = w.select(KEY, TIME, F.lit(True).alias("_w"), *[F.col(c).alias(f"w_{c}") for c in BUCKET_COLUMNS])
     lg = lg.select(KEY, TIME, F.lit(True).alias("_l"), *[F.col(c).alias(f"l_{c}") for c in BUCKET_COLUMNS])
@@ -93,17 +93,13 @@ def label_count_reconciliation(failures: DataFrame, flags: DataFrame, labelled:
     """Per component: valid failures in the raw log, machine-hours flagged in
     flags, machine-hours whose failure label names it, and labelled rows."""
     log = failures.groupBy("label").agg(F.count(F.lit(1)).alias("log_failures"))
-    flag_hours = [
-        flags.where(F.col(f"failure_{c}") >= 1).select(KEY, TIME).distinct().select(F.lit(c).alias("label"))
-        for c in COMPONENTS
-    ]
-    fh = reduce(DataFrame.unionByName, flag_hours).groupBy("label").agg(F.count(F.lit(1)).alias("flag_hours"))
-    lh = (
-        hourly_flag_rows(flags).select(failure_choice().alias("f"))
-        .where(F.col("f").isNotNull())
-        .groupBy(F.regexp_replace("f", "^failure_", "").alias("label"))
-        .agg(F.count(F.lit(1)).alias("label_hours"))
-    )
+    marks = [f"failure_{c}" for c in COMPONENTS]
+    hours = collapse_hourly(flags, marks, distinct_rows=False, extra={
+        "failure": F.bool_or("failure"), **{f"_{m}": F.bool_or(F.col(m) >= 1) for m in marks}})
+    fh = _inline(
+        hours.withColumn("_f", failure_choice()).agg(
+            *[F.count_if(F.col(f"_{m}")).alias(f"_{m}") for m in marks], *[F.count_if(F.col("_f") == m).alias(m) for m in marks]),
+        [F.struct(F.lit(c).alias("label"), F.col(f"_failure_{c}").alias("flag_hours"), F.col(f"failure_{c}").alias("label_hours")) for c in COMPONENTS])
     lr = (
         labelled.where(F.col("comp_to_fail") != "none")
         .groupBy(F.regexp_replace("comp_to_fail", "^failure_", "").alias("label"))
@@ -111,7 +107,7 @@ def label_count_reconciliation(failures: DataFrame, flags: DataFrame, labelled:
     )
     spark = flags.sparkSession
     grid = spark.createDataFrame([(c,) for c in COMPONENTS], "label string")
-    out = grid.join(log, "label", "left").join(fh, "label", "left").join(lh, "label", "left").join(lr, "label", "left")
+    out = grid.join(log, "label", "left").join(fh, "label", "left").join(lr, "label", "left")
     return out.select(
         F.col("label").alias("component"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("log_failures", "flag_hours", "label_hours", "labelled_rows")],

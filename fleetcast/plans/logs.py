@@ -79,7 +79,7 @@ def error_counts_on_hours(hourly: DataFrame, error_hours: DataFrame, chunk_hours
     five counts present are kept. Frames run per (machine, time chunk) with a
     23-hour halo of the previous chunk."""
     spine = with_chunks(hourly.select(KEY, TIME), chunk_hours, 23, 0).repartition(KEY, "_chunk")
-    placed = spine.join(error_hours, [KEY, TIME], "left").na.fill(0, list(ERROR_TYPES))
+    placed = spine.join(with_chunks(error_hours, chunk_hours, 23, 0), [KEY, "_chunk", TIME], "left").na.fill(0, list(ERROR_TYPES))
     rolled = with_seconds(placed).select(
         KEY, "_chunk", TIME, *[c.alias(n) for n, c in rolling_sum_columns(ERROR_TYPES, key=[KEY, "_chunk"]).items()]
     )

@@ -84,28 +84,40 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation (position p(n-1) among the
-    sorted values, 0-based) of ``value`` per ``column_name``, computed without
+def running_counts(counts: DataFrame, columns: list[str], partitions: int | None = None,
+                   materialize=DataFrame.checkpoint) -> DataFrame:
+    """``counts`` (one row per ``column_name`` and ``value``) with each of ``columns``
+    replaced by its total over all values up to the row's, computed without
     gathering any column in one task.
 
+    Rows are range-partitioned and totalled within their partition; totals of the
+    earlier partitions (one row per partition and column) are added. The ranged rows
+    are used twice, so ``materialize`` keeps one copy of them: ranged anew, they could
+    be cut elsewhere."""
+    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counts.repartitionByRange(n_parts, "column_name", "value").withColumn("_pid", F.spark_partition_id()))
+    w_local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    w_parts = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("column_name", "_pid").agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = totals.select("column_name", "_pid", *[F.coalesce(F.sum(c).over(w_parts), F.lit(0)).alias(f"_off_{c}") for c in columns])
+    kept = [c for c in counts.columns if c not in columns]
+    local = ranged.select("_pid", *kept, *[F.sum(c).over(w_local).alias(c) for c in columns])
+    return local.join(earlier, ["column_name", "_pid"]).select(*kept, *[(F.col(c) + F.col(f"_off_{c}")).alias(c) for c in columns])
+
+
+def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int | None = None,
+                    materialize=DataFrame.checkpoint) -> DataFrame:
+    """Exact quantiles with linear interpolation (position p(n-1) among the
+    sorted values, 0-based) of ``value`` per ``column_name``.
+
     Values are first counted per (column, value), so repeated values -- however
-    many -- become one row. The distinct values are range-partitioned, each
-    partition accumulates its counts in value order, and per-partition totals
-    (one row per partition and column) give every value the range of ranks it
+    many -- become one row. Running counts give every value the range of ranks it
     covers. Only the rows covering the wanted ranks are kept and interpolated.
     Returns (column_name, p, value).
     """
-    spark = long.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = counts.repartitionByRange(n_parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
-    w_local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local_end", F.sum("_cnt").over(w_local))
-    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("_cnt").alias("_tot"))
-    w_parts = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("column_name", "_pid", F.coalesce(F.sum("_tot").over(w_parts), F.lit(0)).alias("_off"))
-    n = totals.groupBy("column_name").agg(F.sum("_tot").alias("_n"))
+    local = running_counts(counts.withColumn("_end", F.col("_cnt")), ["_end"], partitions, materialize)
+    n = local.groupBy("column_name").agg(F.max("_end").alias("_n"))
     pos = [(p, (F.col("_n") - 1) * F.lit(p)) for p in probs]
     wanted = n.select(
         "column_name",
@@ -113,9 +125,7 @@ def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int |
         F.array_distinct(F.array(*[r for _, x in pos for r in (F.floor(x), F.ceil(x))])).alias("_ranks"),
     )
     spans = (
-        local.join(offsets, ["column_name", "_pid"])
-        .withColumn("_end", F.col("_off") + F.col("_local_end"))
-        .withColumn("_start", F.col("_end") - F.col("_cnt"))
+        local.withColumn("_start", F.col("_end") - F.col("_cnt"))
         .join(wanted, "column_name")
         .select("column_name", "value", "_want",
                 F.explode(F.filter("_ranks", lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).alias("_rank"))
@@ -132,7 +142,7 @@ def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int |
     )
 
 
-def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
+def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000, materialize=DataFrame.checkpoint) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles (linear interpolation at
     position p(n-1)) and maximum of every numeric column, NULLs ignored.
 
@@ -167,7 +177,7 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000)
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric
     ])))
-    q = exact_quantiles(long).groupBy("column_name").agg(
+    q = exact_quantiles(long, materialize=materialize).groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
     return stats.join(q, "column_name", "left").select(

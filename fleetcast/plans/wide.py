@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import normalise_label
+from fleetcast.functions.columns import epoch_seconds, normalise_label
 from fleetcast.operators.timeseries import (
     CHUNK_HOURS,
     at_bucket_end,
@@ -194,12 +194,23 @@ def failure_choice() -> F.Column:
     )
 
 
-def event_buckets(hourly_flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
+def failure_marks(off_grid: bool = False) -> F.Column:
+    """Aggregate: the failure that marks the row at a bucket's end, one at exactly
+    that time or, with ``off_grid``, also one inside the bucket that lies between
+    two grid times. The lowest component wins."""
+    if not off_grid:
+        return at_bucket_end("failure_at")
+    between = F.pmod(epoch_seconds(TIME), F.lit(3 * 3600)) != 0
+    return F.min(F.when(~F.col("_in") | between, F.col("failure_at")))
+
+
+def event_buckets(hourly_flags: DataFrame, chunk_hours: int = CHUNK_HOURS, off_grid: bool = False) -> DataFrame:
     """All event features of each (machine, bucket end ``T``) in one aggregate:
     24-hour error counts (NULL unless all 24 hours have a row) at the earliest
     hour of the bucket where non-NULL, running replacement counts at the bucket's
     earliest row, and ``failure_at`` -- the failure label of the flags hour
-    exactly at ``T``. ``_has`` marks buckets holding at least one flags row.
+    exactly at ``T`` (see ``failure_marks`` for ``off_grid``). ``_has`` marks buckets
+    holding at least one flags row.
 
     Windows run per (machine, time chunk). Running replacement counts are summed
     within the chunk over its own rows and completed with the totals of the
@@ -217,7 +228,7 @@ def event_buckets(hourly_flags: DataFrame, chunk_hours: int = CHUNK_HOURS) -> Da
     )
     aggs = [first_present(c).alias(c) for c in ERROR_COUNT_COLUMNS]
     aggs += [first_row(c).alias(c) for c in MAINT_COUNT_COLUMNS]
-    aggs += [at_bucket_end("failure_at").alias("failure_at"), F.bool_or("_in").alias("_has")]
+    aggs += [failure_marks(off_grid).alias("failure_at"), F.bool_or("_in").alias("_has")]
     grouped = (
         with_bucket_roles(rolled).groupBy(KEY, "_chunk", "_T").agg(*aggs)
         .where(owns_bucket("_T", 3, chunk_hours))
@@ -287,11 +298,11 @@ def label_rows(candidates: DataFrame, failure_col: str = LABEL, reach: int = LAB
 
 
 def _labelled_candidates(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHUNK_HOURS,
-                         materialize=None) -> DataFrame:
+                         materialize=None, off_grid: bool = False) -> DataFrame:
     candidates = telemetry_features_from_hourly(
         hourly_sensor_rows(readings, chunk_hours), keep_chunk=True, chunk_hours=chunk_hours
     )
-    events = event_buckets(hourly_flag_rows(flags, chunk_hours), chunk_hours)
+    events = event_buckets(hourly_flag_rows(flags, chunk_hours), chunk_hours, off_grid)
     # Both sides are partitioned by (machine, chunk): the join adds no exchange.
     joined = candidates.join(events, [KEY, "_chunk", TIME], "left")
     # Labels need row positions across chunks, i.e. a second look at the rows;
@@ -310,32 +321,36 @@ def failure_labels(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHU
 
 
 def wide_labeled_feature_table(readings: DataFrame, flags: DataFrame, chunk_hours: int = CHUNK_HOURS,
-                               materialize=None) -> DataFrame:
+                               materialize=None, off_grid: bool = False) -> DataFrame:
     """The 30-column labelled training table of the wide route: label reach is
     counted over the complete sensor rows, then rows lacking event features are
     dropped. Pass ``materialize=DataFrame.checkpoint`` (with a shared
-    ``spark.checkpoint.dir``) to compute the feature rows once."""
-    table = _labelled_candidates(readings, flags, chunk_hours, materialize)
+    ``spark.checkpoint.dir``) to compute the feature rows once. With ``off_grid`` a
+    failure between two 3-hour grid times marks the row at the next one; otherwise
+    it labels nothing."""
+    table = _labelled_candidates(readings, flags, chunk_hours, materialize, off_grid)
     return table.where(F.col("_has") & all_present(WIDE_COLUMNS)).select(*WIDE_COLUMNS)
 
 
 # ------------------------------------------------------------------ fleet grid
 
 
+def machine_hours(hourly: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
+    """(machineID, datetime): every machine of ``hourly`` at every hour in which any
+    of them has a row, machines x hours rows by definition. Each machine gets a row
+    for every time chunk of the fleet, and the hours join on their chunk."""
+    hours = hourly.select(TIME).distinct().withColumn("_span", chunk_of(TIME, chunk_hours))
+    spans = hours.select(F.collect_set("_span")).scalar()
+    machines = hourly.select(KEY).distinct().withColumn("_span", F.explode(spans))
+    return machines.join(hours, "_span").select(KEY, TIME)
+
+
 def fleet_hour_grid(readings: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Every machine times every hour seen anywhere in the fleet, with the
-    machine's collapsed sensor values at that hour or NULL.
-
-    The result is machines x hours rows by definition. Each machine gets a row for
-    every time chunk of the fleet, and the hours join on their chunk.
-    """
+    machine's collapsed sensor values at that hour or NULL."""
     hourly = collapse_hourly(readings, SENSORS).select(KEY, TIME, *SENSORS)
-    chunk = F.floor(F.unix_timestamp(F.col(TIME).cast("timestamp")) / (3600 * chunk_hours))
-    hours = hourly.select(TIME).distinct().withColumn("_span", chunk)
-    spans = hours.select(F.collect_set("_span")).scalar()
-    machines = hourly.select(KEY).distinct().withColumn("_span", F.explode(spans))
     return (
-        machines.join(hours, "_span")
+        machine_hours(hourly, chunk_hours)
         .join(hourly.withColumn("present", F.lit(True)), [KEY, TIME], "left")
         .withColumn("present", F.coalesce("present", F.lit(False)))
         .select(KEY, TIME, *SENSORS, "present")

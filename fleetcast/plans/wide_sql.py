@@ -91,7 +91,9 @@ f_sampled AS (
 
 _EVENT_COLS = [f"{e}count" for e in _ERR] + [f"{m}_count" for m in _MAINT]
 
-LABEL_CTE = f"""
+def _label_cte(marked: str) -> str:
+    """Labels of the candidate rows, where a failure at ``T`` marks the row at ``marked``."""
+    return f"""
 fail_hour AS (
   SELECT machineID, datetime AS T,
          CASE WHEN failure_comp1 > 0 THEN 'failure_comp1'
@@ -101,9 +103,10 @@ fail_hour AS (
               WHEN failure THEN 'failure_comp1' END AS lab
   FROM f_hour
 ),
+fail_mark AS (SELECT machineID, {marked} AS T, min(lab) AS lab FROM fail_hour GROUP BY 1, 2),
 cand AS (
   SELECT t.machineID, t.T, f.lab FROM tel t
-  LEFT JOIN fail_hour f ON f.machineID = t.machineID AND f.T = t.T
+  LEFT JOIN fail_mark f ON f.machineID = t.machineID AND f.T = t.T
 ),
 labelled AS (
   SELECT machineID, T,
@@ -112,6 +115,10 @@ labelled AS (
   FROM cand
 )"""
 
+
+LABEL_CTE = _label_cte("T")
+_NEXT_GRID_TIME = "time_bucket(INTERVAL 3 HOURS, T) + CASE WHEN time_bucket(INTERVAL 3 HOURS, T) = T THEN INTERVAL 0 HOURS ELSE INTERVAL 3 HOURS END"
+
 SENSOR_BUCKET_FEATURES_SQL = f"""
 WITH {HOURLY_READINGS_CTE}, {BUCKET_CTE}
 SELECT machineID, T AS datetime, {_list("{x}", _BUCKET_COLS)}, model, age FROM bucket_attr
@@ -157,6 +164,8 @@ JOIN f_sampled e ON e.machineID = t.machineID AND e.T = t.T
 WHERE {" AND ".join(f"e.{c} IS NOT NULL" for c in _EVENT_COLS)}
 """
 
+LABELED_TABLE_WITH_OFF_GRID_FAILURES_SQL = WIDE_LABELED_FEATURE_TABLE_SQL.replace(LABEL_CTE, _label_cte(_NEXT_GRID_TIME))
+
 FLEET_HOUR_GRID_SQL = f"""
 WITH {HOURLY_READINGS_CTE},
 m AS (SELECT DISTINCT machineID FROM r_hour),

@@ -6,6 +6,7 @@ import pytest
 from conftest import assert_same_rows, sf_dir
 from fleetcast import jobs
 from fleetcast.plans import analytics_sql as A
+from fleetcast.plans.wide_sql import LABELED_TABLE_WITH_OFF_GRID_FAILURES_SQL
 
 CASES = {
     "confusion_matrix": A.CONFUSION_MATRIX_SQL,
@@ -23,6 +24,10 @@ CASES = {
     "ingest_wide_tables": A.INGEST_WIDE_TABLES_SQL,
     "component_lifetimes": A.COMPONENT_LIFETIMES_SQL,
     "time_between_failures": A.TIME_BETWEEN_FAILURES_SQL,
+    "component_survival": A.COMPONENT_SURVIVAL_SQL,
+    "feature_drift_report": A.FEATURE_DRIFT_REPORT_SQL,
+    "wide_tables_from_logs": A.WIDE_TABLES_FROM_LOGS_SQL,
+    "labeled_table_with_off_grid_failures": LABELED_TABLE_WITH_OFF_GRID_FAILURES_SQL,
     "errors_before_failure": A.ERRORS_BEFORE_FAILURE_SQL,
     "replacement_counts": A.REPLACEMENT_COUNTS_SQL,
     "daily_fleet_health": A.DAILY_FLEET_HEALTH_SQL,
