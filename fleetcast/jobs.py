@@ -8,12 +8,13 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.operators.events import clean_events
 from fleetcast.plans import analytics, ingest, logs, metrics, model, profiling, wide
-from fleetcast.session import configure, store_root
+from fleetcast.session import checkpointed, configure, store_root
 from fleetcast.sources.schemas import SCHEMAS, TIME
 from fleetcast.sources.tables import Tables, input_state
 
@@ -24,24 +25,9 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(configure(spark), tables_dir)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise once in the shared folder (cuts the lineage, so a lost
-    executor does not recompute the features): Spark's reliable checkpoint
-    when the context has a checkpoint folder, else a table written below the
-    store folder and read back."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    import uuid
-
-    path = f"{store_root(spark)}/checkpoints/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _wide_table(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
-    return wide.wide_labeled_feature_table(t.readings, t.flags, materialize=_checkpoint)
+    return wide.wide_labeled_feature_table(t.readings, t.flags, materialize=checkpointed)
 
 
 ROUTE_TABLES = {"wide": ("readings", "flags"), "logs": ("telemetry", "errors", "maint", "failures", "machines")}
@@ -88,7 +74,7 @@ def scoring_table(spark, tables_dir, first_day=None, last_day=None) -> DataFrame
 def _logs_table(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return logs.logs_labeled_feature_table(t.telemetry, t.errors, t.maint, t.failures, t.machines,
-                                           materialize=_checkpoint)
+                                           materialize=checkpointed)
 
 
 def _valid(spark, tables_dir, log: str) -> DataFrame:
@@ -156,7 +142,7 @@ def event_feature_table(spark, tables_dir):
 def failure_labels(spark, tables_dir):
     """The component failing at each complete sensor row or within its next seven rows, else none."""
     t = _t(spark, tables_dir)
-    return wide.failure_labels(t.readings, t.flags, materialize=_checkpoint)
+    return wide.failure_labels(t.readings, t.flags, materialize=checkpointed)
 
 
 def fleet_hour_grid(spark, tables_dir):
@@ -176,7 +162,7 @@ def labeled_table_with_off_grid_failures(spark, tables_dir):
     """The wide labelled table in which failures between two 3-hour grid times also
     label rows, stored beside the usual one."""
     t, path = _t(spark, tables_dir), f"{_stored_wide_path(spark, tables_dir)}_off_grid"
-    _store_by_time(wide.wide_labeled_feature_table(t.readings, t.flags, materialize=_checkpoint, off_grid=True), path)
+    _store_by_time(wide.wide_labeled_feature_table(t.readings, t.flags, materialize=checkpointed, off_grid=True), path)
     return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
 
 
@@ -275,7 +261,7 @@ def describe_columns(spark, tables_dir, table: str = "readings"):
         df = scoring_table(spark, tables_dir)
     else:
         raise ValueError(f"unknown table {table}")
-    return profiling.describe_columns(df, materialize=_checkpoint)
+    return profiling.describe_columns(df, materialize=checkpointed)
 
 
 def category_frequencies(spark, tables_dir):
@@ -363,7 +349,7 @@ def component_lifetimes(spark, tables_dir):
 
 def time_between_failures(spark, tables_dir):
     """Mean and median days between consecutive failures per component."""
-    return analytics.time_between_failures(_valid(spark, tables_dir, "failures"), _checkpoint)
+    return analytics.time_between_failures(_valid(spark, tables_dir, "failures"), checkpointed)
 
 
 def component_survival(spark, tables_dir):
@@ -426,7 +412,7 @@ def feature_drift_report(spark, tables_dir, ratio: float = 0.5):
     """How far each model feature has moved from the train part, month by month."""
     from fleetcast.plans.drift import feature_drift_report as drift
 
-    return drift(scoring_table(spark, tables_dir), ratio, _checkpoint)
+    return drift(scoring_table(spark, tables_dir), ratio, checkpointed)
 
 
 # ------------------------------------------------------- split and metrics
@@ -511,13 +497,21 @@ def _model_root(spark) -> str:
 def _model_version(spark, tables_dir, route: str, settings: dict) -> str:
     """The version of a model: that of its inputs, and another one for settings
     other than the usual ones, so that scoring never takes up a trial by chance."""
+    def told(value):
+        """Classifiers are told apart by kind and settings, not by their random names."""
+        if not isinstance(value, Params):
+            return str(value)
+        return f"{type(value).__name__}{sorted((p.name, told(v)) for p, v in value.extractParamMap().items())}"
+
     version = input_version(spark, tables_dir, route)
+    settings = {k: told(v) if isinstance(v, Params) else v for k, v in settings.items()}
     return version if settings == {"ratio": 0.5} else model.version_for(f"{version}|{sorted(settings.items())}", route)
 
 
 def train_and_evaluate(spark, tables_dir, version: str | None = None, ratio: float = 0.5, **params):
     """Train on the first ``ratio`` of the wide labelled table's times, store the
-    model version and return the hold-out metrics. ``params`` are settings of the trees."""
+    model version and return the hold-out metrics. ``params`` are settings of the trees,
+    or another classifier as ``estimator``."""
     labelled = wide_labeled_feature_table(spark, tables_dir)
     version = version or _model_version(spark, tables_dir, "wide", {"ratio": ratio, **params})
     return model.train_and_evaluate(spark, labelled, _model_root(spark), version, ratio=ratio, **params)
@@ -564,6 +558,37 @@ def predict_labels(spark, tables_dir):
     )
 
 
+def failure_probability_scores(spark, tables_dir):
+    """The stored model's probability of every label for each labelled row."""
+    m, _ = ensure_model(spark, tables_dir)
+    return model.label_scores(m, scoring_table(spark, tables_dir))
+
+
+def alert_threshold_report(spark, tables_dir):
+    """Failures warned of and false alerts per component and score threshold."""
+    from fleetcast.plans import alerts
+
+    m, meta = ensure_model(spark, tables_dir)
+    test = scoring_table(spark, tables_dir).where(F.col(TIME) >= F.lit(meta["split_time"]))
+    failures = alerts.component_failures(_t(spark, tables_dir).flags)
+    return alerts.alert_threshold_report(model.label_scores(m, test), failures, meta["split_time"], materialize=checkpointed)
+
+
+def model_selection(spark, tables_dir, candidates=None, ratio: float = 0.5, version: str = "selected"):
+    """Compare classifiers on past data, keep the best and report it on later data."""
+    from fleetcast.plans.experiments import model_selection as select
+
+    version = f"{input_version(spark, tables_dir)}-{version}"
+    return select(scoring_table(spark, tables_dir), _model_root(spark), version, candidates, ratio)
+
+
+def feature_stage_ablation(spark, tables_dir, extra=None, **params):
+    """What each feature stage adds to the forecast; ``extra`` are stages of the caller's own."""
+    from fleetcast.plans.experiments import feature_stage_ablation as ablation
+
+    return ablation(spark, _t(spark, tables_dir), scoring_table(spark, tables_dir), extra, materialize=checkpointed, **params)
+
+
 def fleet_snapshot(spark, tables_dir, instant=None):
     """Predicted beside actual label for every machine at one instant."""
     from fleetcast.plans.scoring import fleet_snapshot as snap

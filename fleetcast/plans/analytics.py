@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import elapsed_days, epoch_seconds, hour_of, normalise_label, parse_time_text
 from fleetcast.plans.profiling import exact_quantiles
+from fleetcast.session import checkpointed
 from fleetcast.sources.schemas import COMPONENTS, ERROR_TYPES, KEY, MODELS, SENSORS, TIME
 
 HOURS_PER_YEAR = 8760.0
@@ -95,7 +96,7 @@ def component_survival(failures: DataFrame, replacements: DataFrame) -> DataFram
     return rates.withColumn("survival", survival).where("failed > 0").select("component", "days", "at_risk", "failed", "survival")
 
 
-def time_between_failures(failures: DataFrame, materialize=DataFrame.checkpoint) -> DataFrame:
+def time_between_failures(failures: DataFrame, materialize=checkpointed) -> DataFrame:
     """Mean and median days between consecutive failures of the same component
     on the same machine, per component (all four present)."""
     w = Window.partitionBy(KEY, "label").orderBy(TIME)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetcast.plans.model import WIDE_LABEL, numeric_feature_columns, split_time
 from fleetcast.plans.profiling import running_counts
+from fleetcast.session import checkpointed
 from fleetcast.sources.schemas import TIME
 
 TRAIN = "train"
 SCHEMA = "feature string, month string, n_rows long, train_mean double, month_mean double, drift double"
 
 
-def feature_drift_report(labelled: DataFrame, ratio: float = 0.5, materialize=DataFrame.checkpoint) -> DataFrame:
+def feature_drift_report(labelled: DataFrame, ratio: float = 0.5, materialize=checkpointed) -> DataFrame:
     """Per numeric feature and calendar month of test rows: row count, means and the
     Kolmogorov-Smirnov distance, the largest difference between the shares of train
     rows and of the month's rows that lie at or below any value.

@@ -28,9 +28,16 @@ def confusion_counts(pred: DataFrame, actual: str = "actual", predicted: str = "
     """Rows by (actual, predicted) over every pair of the sorted union of labels,
     zeros included. The pairs come from exploding the (small) label set, not
     from a join."""
-    pairs = pred.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return with_all_pairs(label_pairs(pred, actual, predicted))
+
+
+def label_pairs(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """Rows by (actual, predicted), as far as they occur."""
+    return pred.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def with_all_pairs(pairs: DataFrame) -> DataFrame:
+    """``label_pairs`` with the pairs that do not occur, at 0."""
     labels = pairs.select(F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("labels"))
     grid = labels.select(F.explode("labels").alias("actual"), "labels").select(
         "actual", F.explode("labels").alias("predicted")

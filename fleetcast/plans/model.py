@@ -15,14 +15,14 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, OneVsRest, OneVsRestModel
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.plans.metrics import confusion_counts, metrics_from_confusion
+from fleetcast.plans.metrics import label_pairs, metrics_from_confusion, with_all_pairs
 from fleetcast.sources.schemas import KEY, TIME
 
 WIDE_LABEL = "comp_to_fail"
@@ -59,6 +59,8 @@ def numeric_feature_columns(df: DataFrame, label: str) -> list[str]:
 
 def feature_stages(df: DataFrame, label: str):
     numeric = numeric_feature_columns(df, label)
+    if "model" not in df.columns:
+        return [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")]
     return [
         StringIndexer(inputCol="model", outputCol="_model_idx", stringOrderType="alphabetAsc", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_model_idx"], outputCols=["_model_vec"], dropLast=True),
@@ -93,19 +95,23 @@ def classifier(seed: int = 42, parallelism: int = 4, **params) -> OneVsRest:
                      predictionCol="_pred_idx", parallelism=parallelism)
 
 
-def train_classifier(train: DataFrame, label: str = WIDE_LABEL, seed: int = 42, **params) -> PipelineModel:
-    """Fit encoding, label vocabulary and classifier on the training rows."""
+def train_classifier(train: DataFrame, label: str = WIDE_LABEL, seed: int = 42, estimator: Estimator | None = None,
+                     **params) -> PipelineModel:
+    """Fit encoding, label vocabulary and classifier on the training rows.
+    ``estimator`` is any multiclass classifier; without it, boosted trees with
+    ``seed`` and ``params`` are fitted."""
     data = _with_double_features(train, label)
     label_indexer = StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="alphabetAsc")
     prep = Pipeline(stages=feature_stages(data, label) + [label_indexer]).fit(data)
     encoded = prep.transform(data).select("features", "_label_idx").persist()
     labels = prep.stages[-1].labels
     try:
-        ovr = classifier(seed, max(1, len(labels)), **params).fit(encoded)
+        chosen = estimator.copy() if estimator else classifier(seed, max(1, len(labels)), **params)
+        fitted = chosen.setLabelCol("_label_idx").setFeaturesCol("features").setPredictionCol("_pred_idx").fit(encoded)
     finally:
         encoded.unpersist()
     decode = IndexToString(inputCol="_pred_idx", outputCol="predicted", labels=labels)
-    return PipelineModel(stages=prep.stages[:-1] + [ovr, decode])
+    return PipelineModel(stages=prep.stages[:-1] + [fitted, decode])
 
 
 def label_vocabulary(model: PipelineModel) -> list[str]:
@@ -113,7 +119,8 @@ def label_vocabulary(model: PipelineModel) -> list[str]:
 
 
 def model_levels(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].labels)
+    """Machine models that the encoding knows; none if it was trained without them."""
+    return list(getattr(model.stages[0], "labels", []))
 
 
 def predict(model: PipelineModel, df: DataFrame, label: str = WIDE_LABEL) -> DataFrame:
@@ -122,6 +129,38 @@ def predict(model: PipelineModel, df: DataFrame, label: str = WIDE_LABEL) -> Dat
     return model.transform(_with_double_features(df, label)).select(*keep, "predicted")
 
 
+def label_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """(machineID, datetime, label, score): the probability of every label for each row.
+
+    One-vs-rest classifiers give each label a probability of its own; these are
+    divided by their sum."""
+    deciding, labels = model.stages[-2], label_vocabulary(model)
+    rows = PipelineModel(stages=model.stages[:-2]).transform(_with_double_features(df, WIDE_LABEL)).select(KEY, TIME, "features")
+    if isinstance(deciding, OneVsRestModel):
+        for i, one in enumerate(deciding.models):
+            names = {one.probabilityCol: f"_p{i}", one.rawPredictionCol: f"_r{i}", one.predictionCol: f"_y{i}"}
+            rows = one.transform(rows, names).withColumn(f"_s{i}", vector_to_array(f"_p{i}")[1]).drop(*names.values())
+        own = [F.col(f"_s{i}") for i in range(len(labels))]
+    else:
+        rows = deciding.transform(rows).withColumn("_p", vector_to_array(deciding.getProbabilityCol()))
+        own = [F.col("_p")[i] for i in range(len(labels))]
+    total = sum(own[1:], own[0])
+    return rows.select(KEY, TIME, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("label"), (x / total).alias("score")) for name, x in zip(labels, own)])))
+
+
+def _confusion(model: PipelineModel, test: DataFrame, label: str) -> DataFrame:
+    """Confusion counts of the test rows, which are scored once: the few pairs of
+    labels are fetched before anything is derived from them."""
+    pairs = label_pairs(predict(model, test, label), label)
+    return with_all_pairs(test.sparkSession.createDataFrame(pairs.collect(), pairs.schema))
+
+
+def measure(model: PipelineModel, test: DataFrame, label: str = WIDE_LABEL) -> Row:
+    """Rows (``n``), accuracy, precision, recall and F1 of a model on the test rows."""
+    return metrics_from_confusion(_confusion(model, test, label)).first()
+
+
 # -------------------------------------------------------------------- storage
 
 
@@ -182,8 +221,7 @@ def train_and_evaluate(spark: SparkSession, labelled: DataFrame, model_root: str
     train = labelled.where(F.col(TIME) < F.lit(split))
     test = labelled.where(F.col(TIME) >= F.lit(split))
     model = train_classifier(train, label, seed, **params)
-    scored = predict(model, test, label).select(F.col(label).alias("actual"), "predicted")
-    conf = confusion_counts(scored)
+    conf = _confusion(model, test, label)
     metrics = metrics_from_confusion(conf)
     n_train = train.select(F.count(F.lit(1))).scalar()
     result = metrics.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.columns import normalise_label, parse_time_text
+from fleetcast.session import checkpointed
 from fleetcast.sources.schemas import (
     COMPONENTS,
     ERROR_TYPES,
@@ -85,7 +86,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def running_counts(counts: DataFrame, columns: list[str], partitions: int | None = None,
-                   materialize=DataFrame.checkpoint) -> DataFrame:
+                   materialize=checkpointed) -> DataFrame:
     """``counts`` (one row per ``column_name`` and ``value``) with each of ``columns``
     replaced by its total over all values up to the row's, computed without
     gathering any column in one task.
@@ -106,7 +107,7 @@ def running_counts(counts: DataFrame, columns: list[str], partitions: int | None
 
 
 def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int | None = None,
-                    materialize=DataFrame.checkpoint) -> DataFrame:
+                    materialize=checkpointed) -> DataFrame:
     """Exact quantiles with linear interpolation (position p(n-1) among the
     sorted values, 0-based) of ``value`` per ``column_name``.
 
@@ -142,7 +143,7 @@ def exact_quantiles(long: DataFrame, probs=(0.25, 0.5, 0.75), partitions: int |
     )
 
 
-def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000, materialize=DataFrame.checkpoint) -> DataFrame:
+def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 100000, materialize=checkpointed) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles (linear interpolation at
     position p(n-1)) and maximum of every numeric column, NULLs ignored.
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: zone-less times stay zone-less, adaptive execution
 # re-plans joins and coalesces small shuffle partitions, skewed joins are split.
@@ -67,3 +68,15 @@ def store_root(spark: SparkSession) -> str:
     """Folder holding the stored feature tables, quarantine tables and models."""
     custom = spark.conf.get("fleetcast.store.dir", None)
     return custom.rstrip("/") if custom else f"{checkpoint_root(spark)}/fleetcast-store"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so a lost executor does not
+    repeat the work: Spark's reliable checkpoint when the context has a checkpoint
+    folder, else a table written below the store folder and read back."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{store_root(spark)}/checkpoints/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ counts per machine and time chunk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -63,7 +64,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
 HOURLY = T.StructType(
     [T.StructField(KEY, T.LongType()), T.StructField(TIME, T.TimestampNTZType())]
     + [T.StructField(s, T.DoubleType()) for s in SENSORS]
-    + [T.StructField("n_readings", T.LongType())]
+    + [T.StructField("n_readings", T.LongType()), T.StructField("n_rows", T.LongType())]
 )
 
 
@@ -81,7 +82,14 @@ def _persisted(process):
 # ------------------------------------------------------------- telemetry ingest
 
 
-def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+def telemetry_hours(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The clean hourly readings that ``stream_telemetry_ingest`` keeps in ``out_dir``,
+    with the number of accepted raw rows of each hour, copies included."""
+    return KeyedTable(spark, f"{out_dir}/clean", HOURLY)
+
+
+def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None,
+                            when_written: Callable[[int], None] | None = None) -> DataFrame:
     """Validate arriving telemetry rows against the machine table, quarantine
     invalid rows with their reason, and upsert clean hourly readings (means of
     non-NULL sensor values and distinct reading counts) by (machine, hour).
@@ -89,15 +97,18 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
     Identical rows count once even across batches: copies within a batch, and
     rows identical to one that arrived in an earlier batch (looked up only
     within the batch's time span), go to the quarantine as ``repeat``; only new
-    distinct rows are stored and only their hours are recomputed."""
+    distinct rows count for an hour's means, and only the batch's hours are recomputed.
+    ``when_written`` is called with a batch's number when all its rows are written,
+    before Spark records the batch as done."""
     known = read_table(spark, tables_dir, "machines").select(KEY).distinct().withColumn("_known", F.lit(True))
     raw_schema = SCHEMAS["telemetry"]
-    arrived = BatchStore(spark, f"{out_dir}/arrived", raw_schema)
+    copies = T.StructField("copies", T.LongType())
+    arrived = BatchStore(spark, f"{out_dir}/arrived", T.StructType([*raw_schema.fields, copies]))
     quarantine_schema = T.StructType(raw_schema.fields + [
         T.StructField("reason", T.StringType()), T.StructField("n_rows", T.LongType()),
     ])
     quarantine = BatchStore(spark, f"{out_dir}/quarantine", quarantine_schema)
-    table = KeyedTable(spark, f"{out_dir}/clean", HOURLY)
+    table = telemetry_hours(spark, out_dir)
     raw = [f.name for f in raw_schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -120,9 +131,8 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
             F.when(F.col("_seen"), F.col("_n")).otherwise(F.col("_n") - 1).cast("long").alias("n_rows"),
         ).where("n_rows > 0")
         quarantine.write(batch_id, invalid.unionByName(repeats))
-        new_rows = flagged.where(~F.col("_seen")).select(*raw)
-        arrived.write(batch_id, new_rows)
-        hours = new_rows.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
+        arrived.write(batch_id, groups.withColumnRenamed("_n", "copies"))
+        hours = groups.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
         rows = arrived.read().drop("batch")
         if span["a"] is not None:
             lo_text = span["a"][:13] + ":00:00"
@@ -130,11 +140,14 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
             rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) <= hi_text))
         rows = rows.withColumn("_h", hour_of(parse_time_text(TIME)))
         touched = rows.join(hours, [KEY, "_h"], "left_semi").drop("_h")
-        table.write(batch_id, logs.hourly_readings(touched))
+        accepted = touched.groupBy(KEY, hour_of(parse_time_text(TIME)).alias(TIME)).agg(F.sum("copies").alias("n_rows"))
+        table.write(batch_id, logs.hourly_readings(touched).join(accepted, [KEY, TIME]))
         groups.unpersist()
+        if when_written:
+            when_written(batch_id)
 
     run_to_end(read_stream(spark, tables_dir, "telemetry", max_files), _persisted(process), f"{out_dir}/checkpoint")
-    return table.read()
+    return table.read().drop("n_rows")
 
 
 # ------------------------------------------------------------ sensor features
