@@ -2,14 +2,16 @@
 
 Each language has an interpolated Kneser-Ney model of four characters, built from
 counts over all labelled texts. The models share sorted arrays of n-gram hashes,
-with a column of log probabilities for each language. A text gets the language of
-the lowest cross-entropy per character; a text that even this language explains
-much worse than its own texts is rejected.
+with a column of log probabilities for each language. Models too large to be held
+at once are looked up in several passes over the texts, whose sums are added. A
+text gets the language of the lowest cross-entropy per character; a text that even
+this language explains much worse than its own texts is rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,11 +22,12 @@ from fleetcast.llm.tables import in_small_batches, stored
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Most n-grams of all models together. Rarer ones than a language's share of
-#: this bound allows are left out, which bounds what is sent to the executors.
-MODEL_GRAMS = 1 << 20
-#: Most probabilities (n-grams times languages).
-MODEL_CELLS = 1 << 24
+#: Distinct n-grams of a language that a task counts before it hands them on.
+HELD_GRAMS = 1 << 20
+#: Most n-grams that one pass over the texts looks up. More of them take more passes.
+PASS_GRAMS = 1 << 22
+#: Most probabilities (n-grams times languages) of one pass.
+PASS_CELLS = 1 << 24
 #: Labelled texts, drawn by hash, from which the rejection limit is set.
 CALIBRATION_TEXTS = 4000
 #: Difference in cross-entropy between texts of a language that is taken as usual.
@@ -76,7 +79,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held.setdefault(lang, []).append(np.unique(found, return_counts=True))
             if len(held[lang]) > 8:
                 held[lang] = [merged(lang)]
-                if len(held[lang][0][0]) > MODEL_GRAMS:
+                if len(held[lang][0][0]) > HELD_GRAMS:
                     codes, counts = held.pop(lang)[0]
                     yield pd.DataFrame({"lang": lang, "code": codes.view(np.int64), "count": counts})
     for lang in held:
@@ -90,33 +93,81 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return stored(counts.groupBy("lang", "code").agg(F.sum("count").alias("count")), "grams")
 
 
+def _passes(sizes: dict[str, int]) -> list[tuple[list[str], int, int]]:
+    """What each pass looks up: languages, and which of how many pieces of their
+    n-grams. Only a language that is too large for one pass is cut into pieces."""
+    passes, group, held = [], [], 0
+    for lang in sorted(sizes):
+        if sizes[lang] > PASS_GRAMS:
+            pieces = -(-sizes[lang] // PASS_GRAMS)
+            passes += [([lang], piece, pieces) for piece in range(pieces)]
+            continue
+        if group and (held + sizes[lang] > PASS_GRAMS or (held + sizes[lang]) * (len(group) + 1) > PASS_CELLS):
+            passes.append((group, 0, 1))
+            group, held = [], 0
+        group, held = [*group, lang], held + sizes[lang]
+    return passes + [(group, 0, 1)] if group else passes
+
+
+def _piece(codes, pieces: int):
+    """The piece of an n-gram follows from its last character but one, so that all
+    shorter n-grams it falls back on, single characters aside, are in the same piece."""
+    return (codes >> np.uint64(16) & np.uint64(0xFFFF)) % np.uint64(pieces)
+
+
 def train(labelled: DataFrame) -> dict:
-    """The models of all languages of ``labelled`` (lang, text; neither NULL).
+    """The models of all languages of ``labelled`` (lang, text; neither NULL), with every n-gram.
 
-    A language's n-gram is kept if it makes up at least 1 / share of the
-    language's characters; so many fit into the share at most.
+    What fits into one pass has its ``levels`` in the result. Otherwise the
+    result has ``passes``, each of them sent to the executors by itself.
     """
     counts = count_grams(labelled)
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = [r["lang"] for r in totals.select("lang").orderBy("lang").collect()]
-    share = min(MODEL_GRAMS, MODEL_CELLS // max(1, len(languages))) // max(1, len(languages))
-    kept = counts.join(totals, "lang").where(F.col("count") * share >= F.col("total")).select("lang", "code", "count").toPandas()
-    by_lang = {lang: rows for lang, rows in kept.groupby("lang")}
-    model = {"languages": languages, "levels": []}
-    if languages:
-        _add_levels(model, [by_lang[x]["code"].to_numpy().view(np.uint64) for x in languages], [by_lang[x]["count"].to_numpy() for x in languages])
+    sizes = {r["lang"]: r["count"] for r in counts.groupBy("lang").count().collect()}
+    passes = _passes(sizes)
+    if not passes:
+        return {"languages": [], "levels": []}
+    languages, sums, shared = sorted(sizes), np.zeros((3, len(sizes))), []
+    for chosen, piece, pieces in passes:
+        part = _part(counts, chosen, piece, pieces)
+        part["at"] = np.searchsorted(languages, chosen)
+        sums[:, part["at"]] += part.pop("sums")
+        if len(passes) > 1:
+            shared.append((part["at"], labelled.sparkSession.sparkContext.broadcast(part)))
+    mean = sums[1] / sums[0]
+    about = {"languages": languages, "mean": mean, "deviation": np.sqrt(np.maximum(sums[2] / sums[0] - mean ** 2, 0)), "limit": np.inf}
+    return about | ({"passes": shared} if shared else part)
+
+
+def _part(counts: DataFrame, languages: list[str], piece: int, pieces: int) -> dict:
+    """The levels of one pass."""
+    numbers = counts.sparkSession.createDataFrame(list(enumerate(languages)), "number int, lang string")
+    rows = counts.join(F.broadcast(numbers), "lang")
+    before = F.shiftright("code", 16).bitwiseAND(F.lit(0xFFFF))
+    kept = rows.where(before % pieces == piece).select("number", "code", "count").toPandas()
+    kept = kept.sort_values("number", kind="stable")
+    ends = np.searchsorted(kept["number"], np.arange(len(languages) + 1))
+    by_lang = [kept.iloc[a:b] for a, b in zip(ends, ends[1:])]
+    singles = None
+    if pieces > 1:  # what precedes a character is spread over all pieces
+        pairs = rows.select(F.col("code").bitwiseAND(F.lit(0xFFFFFFFF)).alias("pair")).distinct()
+        found = pairs.groupBy(F.col("pair").bitwiseAND(F.lit(0xFFFF)).alias("code")).count().orderBy("code").toPandas()
+        singles = [(found["code"].to_numpy().astype(np.uint64), found["count"].to_numpy())]
+    model = {"levels": [], "piece": piece, "pieces": pieces, "count": len(languages)}
+    _add_levels(model, [x["code"].to_numpy().view(np.uint64) for x in by_lang], [x["count"].to_numpy() for x in by_lang], singles)
     return model
 
 
-def _add_levels(model: dict, codes: list[np.ndarray], counts: list[np.ndarray]) -> None:
+def _add_levels(model: dict, codes: list[np.ndarray], counts: list[np.ndarray], singles: list | None = None) -> None:
     """Add the levels from single characters up to the full order.
 
     Below the full order, an n-gram counts once for each character seen before it.
+    ``singles`` are the counted characters, if ``codes`` are not all n-grams.
     """
     by_order = {ORDER: list(zip(codes, counts))}
     for n in range(ORDER - 1, 0, -1):
         mask = np.uint64((1 << 16 * n) - 1)
         by_order[n] = [np.unique(np.unique(c) & mask, return_counts=True) for c, _ in by_order[n + 1]]
+    by_order[1] = singles or by_order[1]
     for n in range(1, ORDER + 1):
         level = {"codes": np.unique(np.concatenate([c for c, _ in by_order[n]])),
                  "contexts": np.unique(np.concatenate([c >> np.uint64(16) for c, _ in by_order[n]]))}
@@ -133,9 +184,7 @@ def _add_levels(model: dict, codes: list[np.ndarray], counts: list[np.ndarray])
         model["levels"].append(level)
     log = model["levels"][-1]["log"]
     own = [log[np.searchsorted(model["levels"][-1]["codes"], c), i].astype(float) for i, c in enumerate(codes)]
-    model["mean"] = np.array([-np.average(x, weights=w) for x, w in zip(own, counts)])
-    model["deviation"] = np.array([np.sqrt(np.average((x + m) ** 2, weights=w)) for x, w, m in zip(own, counts, model["mean"])])
-    model["limit"] = np.inf
+    model["sums"] = np.array([[w.sum(), -(w @ x), w @ x ** 2] for x, w in zip(own, counts)]).T
 
 
 def _find(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +200,10 @@ def _left(level: dict, codes: np.ndarray) -> np.ndarray:
 def _log_probability(model: dict, codes: np.ndarray, n: int) -> np.ndarray:
     """Log probability, by language, of the last character of each n-gram."""
     if not n:
-        return np.full((len(codes), len(model["languages"])), -np.log(1 << 16), np.float32)
+        return np.full((len(codes), model["count"]), -np.log(1 << 16), np.float32)
     level = model["levels"][n - 1]
+    if not len(level["codes"]):
+        return _log_probability(model, codes & np.uint64((1 << 16 * (n - 1)) - 1), n - 1)
     place, found = _find(level["codes"], codes)
     out = level["log"][place]
     if not found.all():
@@ -161,36 +212,85 @@ def _log_probability(model: dict, codes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def classify(model: dict, text: str | None) -> tuple[str, float, float]:
+def _totals(part: dict, codes: np.ndarray) -> np.ndarray:
+    """Summed negative log probability, by language, of the n-grams that a pass looks up."""
+    if part["pieces"] > 1:
+        codes = codes[_piece(codes, part["pieces"]) == part["piece"]]
+    total = np.zeros(part["count"])
+    for start in range(0, len(codes), 1 << 15):
+        total -= _log_probability(part, codes[start:start + (1 << 15)], ORDER).sum(axis=0, dtype=float)
+    return total
+
+
+def _verdict(model: dict, length: int, total: np.ndarray) -> tuple[str, float, float]:
     """Language, certainty from 0 to 1, and how many usual deviations the text's
     cross-entropy lies above that of the language."""
-    codes = grams(text)
-    if not len(codes) or not model["languages"]:
+    if not length or not model["languages"]:
         return UNKNOWN, 0.0, 0.0
-    total = np.zeros(len(model["languages"]))
-    for start in range(0, len(codes), 1 << 15):
-        total -= _log_probability(model, codes[start:start + (1 << 15)], ORDER).sum(axis=0, dtype=float)
-    entropy = total / len(codes)
+    entropy = total / length
     best = int(entropy.argmin())
-    certainty = 1 / np.exp((entropy[best] - entropy) * 2 * np.sqrt(len(codes))).sum()
-    usual = model["deviation"][best] / np.sqrt(len(codes)) + USUAL_SPREAD
+    certainty = 1 / np.exp((entropy[best] - entropy) * 2 * np.sqrt(length)).sum()
+    usual = model["deviation"][best] / np.sqrt(length) + USUAL_SPREAD
     return model["languages"][best], float(certainty), float((entropy[best] - model["mean"][best]) / usual)
 
 
-def identify(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` plus ``lang_pred``, ``score`` and ``rejected``.
+def classify(model: dict, text: str | None) -> tuple[str, float, float]:
+    """The verdict on a text by a model of one pass."""
+    codes = grams(text)
+    return _verdict(model, len(codes), _totals(model, codes) if len(codes) and model["languages"] else np.zeros(0))
 
-    NULL texts and texts without a letter get ``und``, score 0, and are rejected;
-    so is every text if no labelled one was there to learn from.
-    """
+
+FOUND = "lang string, score double, excess double"
+
+
+def with_verdicts(docs: DataFrame, model: dict) -> DataFrame:
+    """``docs`` plus the struct ``_found`` of the verdict on each text."""
+    if "passes" in model:
+        return _in_passes(in_small_batches(docs), model)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, excess double")
+    @F.pandas_udf(FOUND)
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([classify(shared.value, t) for t in texts], columns=["lang", "score", "excess"])
 
+    return in_small_batches(docs).withColumn("_found", of("text"))
+
+
+def _in_passes(docs: DataFrame, model: dict) -> DataFrame:
+    """The verdicts from the sums of several passes, which meet by a digest of the text."""
+    about = {k: v for k, v in model.items() if k != "passes"}
+    size = len(model["languages"])
+    places = np.concatenate([[size, *at] for at, _ in model["passes"]]).astype(int)
+    keyed = docs.withColumn("_text_key", F.md5("text"))
+
+    def one_pass(number: int, part) -> DataFrame:
+        @F.pandas_udf("array<double>")
+        def of(texts: pd.Series) -> pd.Series:
+            return pd.Series([np.array([len(c), *_totals(part.value, c)], float) for c in map(grams, texts)], dtype=object)
+
+        return keyed.where("text is not null").select("_text_key", F.lit(number).alias("pass"), of("text").alias("sums"))
+
+    @F.pandas_udf(FOUND)
+    def verdicts(sums: pd.Series) -> pd.DataFrame:
+        added = [np.bincount(places, x, size + 1) for x in sums]
+        return pd.DataFrame([_verdict(about, x[-1] / (places == size).sum(), x[:-1]) for x in added], columns=["lang", "score", "excess"])
+
+    found = reduce(DataFrame.unionAll, [one_pass(i, part) for i, (_, part) in enumerate(model["passes"])])
+    once = found.groupBy("_text_key", "pass").agg(F.first("sums").alias("sums"))
+    joined = once.groupBy("_text_key").agg(F.sort_array(F.collect_list(F.struct("pass", "sums"))).alias("all"))
+    judged = stored(joined.select("_text_key", verdicts(F.flatten("all.sums")).alias("_found")), "languages")
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("excess"))
+    return keyed.join(judged, "_text_key", "left").withColumn("_found", F.coalesce("_found", nothing)).drop("_text_key")
+
+
+def identify(docs: DataFrame, model: dict) -> DataFrame:
+    """``docs`` plus ``lang_pred``, ``score`` and ``rejected``.
+
+    NULL texts and texts without a letter get ``und``, score 0, and are rejected;
+    so is every text if no labelled one was there to learn from.
+    """
     limit = float(model.get("limit", np.inf))
-    found = in_small_batches(docs).withColumn("_found", of("text"))
+    found = with_verdicts(docs, model)
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"),
                               "rejected": (F.col("_found.lang") == UNKNOWN) | (F.col("_found.excess") > limit)}).drop("_found")
 
@@ -199,13 +299,7 @@ def calibrated(model: dict, labelled: DataFrame) -> dict:
     """The model with a rejection limit well above what labelled texts reach."""
     share = CALIBRATION_TEXTS / max(CALIBRATION_TEXTS, labelled.count())
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= F.lit(int(share * (1 << 20))))
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def excess(texts: pd.Series) -> pd.Series:
-        return pd.Series([classify(shared.value, t)[2] for t in texts], dtype=float)
-
-    reached = drawn.select(excess("text").alias("x")).agg(F.percentile_approx("x", 0.999, 10000)).first()[0]
+    reached = with_verdicts(drawn, model).agg(F.percentile_approx("_found.excess", 0.999, 10000)).first()[0]
     return model | {"limit": 1.5 * max(3.0, reached or 0.0)}
 
 

@@ -230,6 +230,29 @@ def test_probabilities_add_up(docs_of):
     assert np.exp(language_id._log_probability(model, following, 4).astype(float)).sum(axis=0) == pytest.approx([1, 1], abs=1e-3)
 
 
+def test_many_languages_keep_all_their_ngrams(docs_of):
+    rng = random.Random(14)
+    rows = [(i, "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(100)), f"l{i:03}") for i in range(600)]
+    model = language_id.learn(docs_of(rows))
+    assert len(model["languages"]) == 600 and len(model["passes"]) > 1
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs_of([(i, t[20:70]) for i, t, _ in rows[::40]]), model).collect()}
+    assert found == {i: lang for i, _, lang in rows[::40]}
+
+
+def test_passes_add_up_to_the_whole_model(docs_of, monkeypatch):
+    rng = random.Random(15)
+    rows = [(i, words(rng, letters, 40), lang) for i in range(20) for lang, letters in (("x", "abcdefgh"), ("y", "efghijk"), ("z", "ab"))]
+    tested = docs_of([(i, t) for i, (_, t, _) in enumerate(rows)] + [(900, None), (901, "12"), (902, "new words"), (903, "new words")])
+    whole = language_id.learn(docs_of(rows))
+    monkeypatch.setattr(language_id, "PASS_GRAMS", 500)
+    parts = language_id.learn(docs_of(rows))
+    assert "levels" in whole and len(parts["passes"]) > 3
+    want, got = ({r.doc_id: r for r in language_id.identify(tested, m).collect()} for m in (whole, parts))
+    assert len(got) == len(want) == 64
+    for i, r in want.items():
+        assert (got[i].lang_pred, got[i].rejected) == (r.lang_pred, r.rejected) and got[i].score == pytest.approx(r.score, abs=1e-3)
+
+
 # ---------------------------------------------------------------- classifiers
 
 
