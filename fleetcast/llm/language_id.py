@@ -28,8 +28,6 @@ HELD_GRAMS = 1 << 20
 PASS_GRAMS = 1 << 22
 #: Most probabilities (n-grams times languages) of one pass.
 PASS_CELLS = 1 << 24
-#: Labelled texts, drawn by hash, from which the rejection limit is set.
-CALIBRATION_TEXTS = 4000
 #: Difference in cross-entropy between texts of a language that is taken as usual.
 USUAL_SPREAD = 0.25
 UNKNOWN = "und"
@@ -296,10 +294,8 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def calibrated(model: dict, labelled: DataFrame) -> dict:
-    """The model with a rejection limit well above what labelled texts reach."""
-    share = CALIBRATION_TEXTS / max(CALIBRATION_TEXTS, labelled.count())
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= F.lit(int(share * (1 << 20))))
-    reached = with_verdicts(drawn, model).agg(F.percentile_approx("_found.excess", 0.999, 10000)).first()[0]
+    """The model with a rejection limit well above what all but one in a thousand of the labelled texts reach."""
+    reached = with_verdicts(labelled, model).agg(F.percentile_approx("_found.excess", 0.999, 10000)).first()[0]
     return model | {"limit": 1.5 * max(3.0, reached or 0.0)}
 
 

@@ -239,6 +239,14 @@ def test_many_languages_keep_all_their_ngrams(docs_of):
     assert found == {i: lang for i, _, lang in rows[::40]}
 
 
+def test_rejection_limit_covers_all_labelled_texts(spark, docs_of):
+    model = language_id.train(docs_of([(1, "abcab cab", "x"), (2, "bbb a", "y")]).select("lang", "text"))
+    for strange in ("mnop qrst", "uvw xyz", "klm nop", "rst uvw", "pqr stu"):
+        text = F.when(F.col("id") % 100 == 0, strange).otherwise("abcab cab")
+        limit = language_id.calibrated(model, spark.range(20_000).select(F.lit("x").alias("lang"), text.alias("text")))["limit"]
+        assert limit == pytest.approx(1.5 * max(3, language_id.classify(model, strange)[2])) and limit > 4.5
+
+
 def test_passes_add_up_to_the_whole_model(docs_of, monkeypatch):
     rng = random.Random(15)
     rows = [(i, words(rng, letters, 40), lang) for i in range(20) for lang, letters in (("x", "abcdefgh"), ("y", "efghijk"), ("z", "ab"))]
