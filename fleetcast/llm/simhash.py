@@ -166,6 +166,17 @@ def linked_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return dealt.groupBy("group", "pair").applyInPandas(of_group, "a long, b long")
 
 
+def _components(marked: DataFrame, first_id, max_bits: int) -> DataFrame:
+    """``component_id``, the least ``first_id`` that links reach, of each fingerprint of ``marked``."""
+    codes = stored(marked.groupBy("fingerprint").agg(F.min(first_id).alias("first_id")), "codes")
+    groups = smallest_reachable(linked_fingerprints(codes, max_bits))
+    linked = stored(codes.join(groups, codes["fingerprint"] == groups["node"]).select("fingerprint", "root", "first_id"), "linked")
+    roots = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
+    named = linked.join(roots, "root").select("fingerprint", "group_id")
+    components = codes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
+    return stored(components, "components")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` (doc_id and text) as doc_id, fingerprint (long) and component_id,
     the smallest doc_id that links reach from the document, itself included.
@@ -174,23 +185,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     fingerprint 0 and are linked like others; an empty table gives no rows.
     """
     marked = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
-    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "codes")
-    groups = smallest_reachable(linked_fingerprints(codes, max_bits))
-    linked = stored(codes.join(groups, codes["fingerprint"] == groups["node"]).select("fingerprint", "root", "first_id"), "linked")
-    roots = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    named = linked.join(roots, "root").select("fingerprint", "group_id")
-    components = codes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return marked.join(stored(components, "components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(_components(marked, F.col("doc_id"), max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group, that of the smallest doc_id.
 
-    Rows that share a doc_id count as one document. A row without one is known by
-    its text instead, so that such rows are not taken for copies of each other.
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    are copies only if they are alike. Rows without a doc_id come last.
     """
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.least(text_hash, -text_hash)))
-    found = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = stored(found.select(F.col("component_id").alias("_id")).distinct(), "kept")
-    return named.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    marked = stored(fingerprints(docs.select("doc_id", text_hash.alias("text_hash"), "text"), shingle_words), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = stored(_components(marked, row, max_bits).select("component_id._id", "component_id._hash").distinct(), "kept")
+    named = docs.withColumn("_text_hash", text_hash)
+    chosen = named.join(kept, named["doc_id"].eqNullSafe(kept["_id"]) & (named["_text_hash"] == kept["_hash"]), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)

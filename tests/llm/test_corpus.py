@@ -105,6 +105,12 @@ def test_one_document_of_each_group_stays(docs_of):
     assert simhash.without_copies(docs_of(rows).limit(0)).count() == 0
 
 
+def test_different_texts_of_one_doc_id_stay(docs_of):
+    rows = [(5, "first words of a text"), (5, "other things are said here"), (5, "Other things are said here"), (7, "first words of a text")]
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.without_copies(docs_of(rows)).collect()]
+    assert sorted(kept) == [(5, "first words of a text"), (5, "other things are said here")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "a long, b long")
     got = {r.node: r.root for r in components.smallest_reachable(links).collect()}
