@@ -9,10 +9,13 @@ and keeps the bin that holds the median, so only bin totals are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.tables import stored
+from fleetcast.llm.tables import look_up, stored
+from fleetcast.plans.profiling import running_counts
 
 BINS = 1024
 #: A median is exact enough when its bin holds at most this share of a node.
@@ -24,20 +27,27 @@ SLOT_GROUPS = 1024
 LEVELS = 1 << 30
 
 
-def text_position(column: str) -> Column:
-    """A number that orders texts by their first six bytes; NULL comes first."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(F.col(column), F.lit("")), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_position(column: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A dimension for ``shards``: the rank of a row's text among the distinct ones; NULL comes first."""
+    def ranked(rows: DataFrame, name: str) -> DataFrame:
+        values = rows.select(F.lit(column).alias("column_name"), F.col(column).alias("value")).distinct().withColumn(name, F.lit(1))
+        ranks = running_counts(values, [name], materialize=lambda df: stored(df, "values"))
+        return look_up(rows, stored(ranks.select(F.col("value").alias(column), F.col(name).cast("double").alias(name)), "ranks"), [column], "left")
+
+    return ranked
 
 
-def shards(rows: DataFrame, dimensions: dict[str, Column], count: int) -> DataFrame:
+def shards(rows: DataFrame, dimensions: dict[str, Column | Callable[[DataFrame, str], DataFrame]], count: int) -> DataFrame:
     """``rows`` (with a long ``size`` and ``doc_id``) plus ``shard``, 0 to count - 1.
 
-    ``dimensions`` are numeric metadata expressions; NULL takes the lowest place.
+    ``dimensions`` are numeric metadata expressions, of which NULL takes the lowest
+    place, or come from ``text_position``.
     Rows stay whole, repeated rows included; an empty table stays empty.
     """
     names = list(dimensions)
-    points = rows.withColumns({f"_d{i}": F.coalesce(d.cast("double"), F.lit(0.0)) for i, d in enumerate(dimensions.values())})
+    points = rows
+    for i, d in enumerate(dimensions.values()):
+        points = points.withColumn(f"_d{i}", F.coalesce(d.cast("double"), F.lit(0.0))) if isinstance(d, Column) else d(points, f"_d{i}")
     points = stored(points.withColumn("_node", F.lit(0)), "points")
     ends = points.agg(*[f(f"_d{i}") for i in range(len(names)) for f in (F.min, F.max)]).first()
     spans = [(ends[2 * i] or 0.0, ((ends[2 * i + 1] or 0.0) - (ends[2 * i] or 0.0)) or 1.0) for i in range(len(names))]

@@ -208,6 +208,13 @@ def test_shards_have_near_equal_bytes(spark, shards):
     assert all(sorted(r.slot for r in g) == list(range(len(g))) for g in by_shard.values())
 
 
+def test_texts_with_a_common_beginning_are_split(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit(100).cast("long").alias("size"),
+                                   F.when(F.col("id") % 2 == 0, "https://a").otherwise("https://b").alias("source"))
+    out = sharding.shards(docs, {"source": sharding.text_position("source"), "length": F.log2("size")}, 2)
+    assert sorted(tuple(r) for r in out.groupBy("shard", "source").count().collect()) == [(0, "https://a", 200), (1, "https://b", 200)]
+
+
 def test_no_rows_to_shard(spark):
     none = spark.createDataFrame([], "doc_id long, size long")
     assert sharding.with_slots(sharding.shards(none, {"length": F.log2("size")}, 8)).count() == 0
