@@ -216,8 +216,9 @@ def category_frequencies(logs: dict[str, DataFrame], machines: DataFrame, labell
     spark = observed.sparkSession
     zeros = spark.createDataFrame(vocab, "source string, category string").withColumn("n", F.lit(0).cast("bigint"))
     counts = observed.unionByName(zeros).groupBy("source", "category").agg(F.sum("n").cast("bigint").alias("n"))
-    w = Window.partitionBy("source").orderBy(F.desc("n"), F.asc("category"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    places = counts.select(F.col("source").alias("column_name"), F.struct((-F.col("n")).alias("less"), "category").alias("value"), F.lit(1).alias("rank"))
+    return running_counts(places, ["rank"]).select(
+        F.col("column_name").alias("source"), "value.category", (-F.col("value.less")).alias("n"), F.col("rank").cast("int"))
 
 
 def age_histogram_by_model(machines: DataFrame, bins: int = 20) -> DataFrame:

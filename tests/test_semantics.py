@@ -172,3 +172,22 @@ def test_stages_and_feature_union_match_fused_features(spark):
     assert sorted(map(tuple, union.select(*cols).dropna().collect())) == sorted(map(tuple, fused.collect()))
     staged = Pipeline(stages=[TableFunction(wide.sensor_bucket_features)]).fit(r).transform(r)
     assert staged.count() == wide.sensor_bucket_features(r).count()
+
+
+def test_ranks_of_many_categories_are_spread_over_tasks(spark):
+    from fleetcast.plans.profiling import category_frequencies
+
+    # error names made up for the test
+    log = spark.range(3000).selectExpr("1L AS machineID", "'2015-01-01 06:00:00' AS datetime", "concat('junk', id % 2000) AS errorID")
+    machines, labelled = spark.createDataFrame([("model1",)], "model string"), spark.createDataFrame([("none",)], "comp_to_fail string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = category_frequencies({"errors": log}, machines, labelled).where("source = 'errors'")
+        rows = out.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows.sort(key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) >= 2000
+    assert rows == sorted(rows, key=lambda r: (-r["n"], r["category"]))
+    assert len({r["task"] for r in rows}) > 1
