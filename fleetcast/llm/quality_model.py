@@ -8,12 +8,14 @@ memorise, and the step is taken back (the non-negative risk estimator).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.tables import drawn, in_small_batches
+from fleetcast.llm.tables import drawn, in_small_batches, stored
 
 #: Most good texts, and most unlabelled texts, that the model is fitted on.
 FITTED_TEXTS = 20_000
@@ -57,14 +59,32 @@ def features(text: str | None) -> np.ndarray:
                                             1 - len(set(lines)) / max(1, len(lines)), 1.0]])
 
 
-def _features_of(docs: DataFrame) -> np.ndarray:
-    """Features of a bounded set of texts."""
+def _features_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, x): the features of every text."""
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    found = in_small_batches(docs).select(of("text").alias("x")).toPandas()["x"]
-    return np.stack(found.to_list()) if len(found) else np.zeros((0, len(features(""))))
+    return stored(in_small_batches(docs).select("doc_id", of("text").alias("x")), "features")
+
+
+def _fitted(found: DataFrame, ids: DataFrame) -> np.ndarray:
+    """Features of a bounded set of texts, chosen by a hash of their doc_id."""
+    chosen = drawn(ids.select("doc_id").distinct(), "doc_id", FITTED_TEXTS)
+    rows = found.join(F.broadcast(chosen), "doc_id").select("x").toPandas()["x"]
+    return np.stack(rows.to_list()) if len(rows) else np.zeros((0, len(features(""))))
+
+
+def _summed(found: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all texts of what ``of`` gives for a matrix of features."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [of(np.stack(rows["x"].to_list())) for rows in batches if len(rows)]
+        if sums:
+            total = np.sum(sums, axis=0, dtype=float)
+            yield pd.DataFrame({"place": np.arange(len(total)), "total": total})
+
+    sums = found.select("x").mapInPandas(part, "place int, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    return np.array([r["total"] for r in sums.orderBy("place").collect()])
 
 
 def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
@@ -81,31 +101,44 @@ def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
     return weights
 
 
-def class_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good texts among the unlabelled ones.
+def class_prior(good: np.ndarray, mixed: np.ndarray, count: float, above: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> float:
+    """Share of good texts among all ``count`` texts.
 
     Whatever region is chosen, unlabelled texts fall into it at least as often as
     the good ones among them do. The prior is the least ratio of both shares over
     the regions above a cut-off of a model that tells the two sets apart.
+    ``above`` counts the texts that given weights put above each cut-off.
     """
     weights = _fit(good, mixed, 0.5)
-    p, u = good @ weights, mixed @ weights
+    p = good @ weights
     cuts = np.quantile(p, np.linspace(0.005, 0.5, 60))
-    return float(min(1.0, min((np.mean(u >= c) + len(u) ** -0.5 * 0.5) / np.mean(p >= c) for c in cuts)))
+    shares = above(weights, cuts) / count
+    return float(min(1.0, min((share + count ** -0.5 * 0.5) / np.mean(p >= c) for share, c in zip(shares, cuts))))
 
 
 def learn(docs: DataFrame, good_ids: DataFrame) -> dict:
-    """The model from the texts of ``good_ids`` (doc_id) and from any texts of ``docs``."""
-    chosen = drawn(good_ids.select("doc_id").distinct(), "doc_id", FITTED_TEXTS)
-    good = _features_of(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    anything = drawn(docs.select("doc_id").distinct(), "doc_id", FITTED_TEXTS)
-    mixed = _features_of(docs.select("doc_id", "text").join(F.broadcast(anything), "doc_id"))
+    """The model from the texts of ``good_ids`` (doc_id) and from any texts of ``docs``.
+
+    Weights are fitted on a bounded number of texts; the scale of the features and
+    the class prior come from all of them.
+    """
+    found = _features_of(docs)
+    good, mixed = _fitted(found, good_ids), _fitted(found, docs)
     if not len(good) or not len(mixed):
         return {"centre": 0.0, "scale": 1.0, "weights": np.zeros(good.shape[1]), "prior": 0.5}
-    centre, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.01
+    sums = _summed(found, lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x ** 2).sum(axis=0)]))
+    count, (centre, square) = sums[0], sums[1:].reshape(2, -1) / sums[0]
+    scale = np.sqrt(np.maximum(square - centre ** 2, 0)) + 0.01
     centre[-1], scale[-1] = 0.0, 1.0
-    good, mixed = (np.clip((x - centre) / scale, -8, 8) for x in (good, mixed))
-    prior = min(0.98, class_prior(good, mixed))
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        return np.clip((x - centre) / scale, -8, 8)
+
+    def above(weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        return _summed(found, lambda x: ((scaled(x) @ weights)[:, None] >= cuts).sum(axis=0))
+
+    good, mixed = scaled(good), scaled(mixed)
+    prior = min(0.98, class_prior(good, mixed, count, above))
     return {"centre": centre, "scale": scale, "weights": _fit(good, mixed, prior), "prior": prior}
 
 

@@ -317,6 +317,16 @@ def test_quality_without_bad_labels(docs_of, spark):
     assert 0 <= found[5000] <= 1
 
 
+def test_quality_scale_and_prior_come_from_all_texts(docs_of, spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "FITTED_TEXTS", 60)
+    rng = random.Random(16)
+    rows = [(i, words(rng, "abcdefgh", 40) + ".") for i in range(400)] + [(1000 + i, words(rng, "ABCDEFGH", 40)) for i in range(400)]
+    model = quality_model.learn(docs_of(rows), spark.range(300).select(F.col("id").alias("doc_id")))
+    x = np.stack([quality_model.features(t) for _, t in rows])
+    assert model["centre"][:-1] == pytest.approx(x.mean(axis=0)[:-1]) and model["scale"][:-1] == pytest.approx(x.std(axis=0)[:-1] + 0.01, abs=1e-6)
+    assert abs(model["prior"] - 0.5) < 0.1  # the cut-offs come from 60 good texts
+
+
 # ---------------------------------------------------------------- tokens
 
 
