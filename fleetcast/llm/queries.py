@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import bpe, language_id, mixing, quality_model, quality_rules, sharding, simhash, toxicity, vector_search
+from fleetcast.llm import (bpe, decontamination, language_id, lexical_search, mixing, quality_model, quality_rules, sharding, simhash,
+                           toxicity, vector_search)
 from fleetcast.llm.tables import read, stored
 from fleetcast.llm.words import word_count
 
@@ -90,3 +91,17 @@ def adaptive_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.apply_fences(counted, quality_rules.fences(counted))
     return judged.select("doc_id", "_counts.n_words", "_counts.word_chars", "_counts.n_symbols", "_counts.n_dup_lines",
                          "_counts.n_repeat_words", "base_failed", "kept")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    docs, items = read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")
+    found = decontamination.shared_passages(docs.select("doc_id", "text"), items)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return lexical_search.ranked(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), 20)
