@@ -289,7 +289,32 @@ def test_toxic_words_are_found(docs_of, spark):
     assert all(0 <= r.score <= 1 for r in toxicity.scored(docs_of(rows[:3]), nothing).collect())
 
 
-def test_nearest_examples_equal_brute_force():
+def test_copies_of_toxic_examples_without_a_telling_word(docs_of, spark):
+    rng = random.Random(18)
+    rows = [(i, words(rng, "abcdef" if i % 2 else "мнопрст", 60)) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 20 in (3, 4))) for i in range(400)], "doc_id long, label int")
+    model = toxicity.learn(docs_of(rows), labels)
+    assert not model["telling"].any()
+    toxic = [i for i, _ in rows if i % 20 in (3, 4)]
+    near = [(1000 + i, " ".join(rows[i][1].split()[:55])) for i in toxic]
+    others = [(2000 + i, words(rng, "abcdef", 60)) for i in range(50)] + [(3000, "a " * 50_000)]
+    found = {r.doc_id: r for r in toxicity.scored(docs_of(rows + near + others).withColumn("score", F.lit("own")), model).collect()}
+    assert all((found[i].score >= 0.5) == (i in toxic) for i, _ in rows)
+    assert all(found[i].score >= 0.5 and found[i].evidence == [i - 1000] for i, _ in near)
+    assert all(found[i].score < 0.5 for i, _ in others)
+
+
+def test_votes_become_probabilities():
+    rng = np.random.default_rng(19)
+    votes = rng.random(4000)
+    slope, shift = toxicity.calibrated(votes, (rng.random(4000) < votes ** 2).astype(float))
+    p = 1 / (1 + np.exp(-(slope * np.log(votes / (1 - votes)) + shift)))
+    assert np.abs(p - votes ** 2).mean() < 0.05
+    assert toxicity.calibrated(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+
+
+@pytest.mark.parametrize("least", [0.0, 0.6])
+def test_nearest_examples_equal_brute_force(least):
     rng = np.random.default_rng(9)
     vectors = []
     for _ in range(500):
@@ -301,8 +326,8 @@ def test_nearest_examples_equal_brute_force():
         dense[i, at] = w
     for at, w in vectors[:50]:
         scores = np.round(dense[:, at] @ w, 12)
-        want = [i for i in np.lexsort((np.arange(500), -scores)) if scores[i] > 0][:toxicity.NEIGHBOURS]
-        assert [i for _, i in toxicity.nearest(index, at, w)] == want
+        want = [i for i in np.lexsort((np.arange(500), -scores)) if scores[i] > 0 and scores[i] >= least][:toxicity.NEIGHBOURS]
+        assert [i for _, i in toxicity.nearest(index, at, w, least=least)] == want
 
 
 def test_quality_without_bad_labels(docs_of, spark):
