@@ -170,7 +170,8 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per WARC record: record_id, record_type, url, date, page (number or NULL),
     payload_bytes, payload_digest, refers_to_id. Size and digest are those of the full
-    payload: measured where the record holds it, as declared where it refers to another."""
+    payload: measured where the record holds it, as declared where it refers to another.
+    A size that such a record does not declare is NULL until ``with_referred_pages`` finds it."""
     length, page = (re.compile(rb"(?im)^" + n + rb": *(\d+)") for n in (b"Content-Length", NUMBER.encode()))
 
     def parse(frames):
@@ -181,14 +182,16 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 out = []
                 for h, block in warc_records(content):
                     headers, payload = http_parts(block)
-                    digest, declared = sha1(payload).hexdigest(), h["warc-payload-digest"].removeprefix("sha1:")
+                    digest = sha1(payload).hexdigest()
+                    declared = h.get("warc-payload-digest", f"sha1:{digest}").removeprefix("sha1:")
                     size, number = len(payload), page.search(headers)
                     if h["warc-type"] == "revisit":
-                        size, digest = int(length.search(headers)[1]), declared
+                        told, digest = length.search(headers), declared
+                        size = told and int(told[1])
                     elif digest != declared:
                         raise BadArchive(f"{h['warc-record-id']} does not have the digest that it declares")
                     out.append((h["warc-record-id"], h["warc-type"], h["warc-target-uri"], h["warc-date"], number and int(number[1]), size, digest, h.get("warc-refers-to")))
-                yield pd.DataFrame(out, columns=names).astype({"page": "Int64"})
+                yield pd.DataFrame(out, columns=names).astype({"page": "Int64", "payload_bytes": "Int64"})
 
     names = ["record_id", "record_type", "url", "date", "page", "payload_bytes", "payload_digest", "refers_to_id"]
     files = spark.read.format("binaryFile").load(folder).select("content")
@@ -196,8 +199,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_referred_pages(records: DataFrame) -> DataFrame:
-    """``records`` as read from an archive plus ``refers_to``, the page number of the record referred to."""
+    """``records`` as read from an archive plus ``refers_to``, the page number of the record referred to,
+    whose measured size also replaces the one that the referring record declares."""
     records = stored(records, "warc-records")
     referred = records.where("refers_to_id IS NOT NULL").select("refers_to_id").distinct()
-    targets = records.select(F.col("record_id").alias("refers_to_id"), F.col("page").alias("refers_to")).join(referred, "refers_to_id")
-    return records.join(stored(targets, "referred"), "refers_to_id", "left")
+    targets = records.select(F.col("record_id").alias("refers_to_id"), F.col("page").alias("refers_to"), F.col("payload_bytes").alias("_measured")).join(referred, "refers_to_id")
+    joined = records.join(stored(targets, "referred"), "refers_to_id", "left")
+    return joined.withColumn("payload_bytes", F.coalesce("_measured", "payload_bytes")).drop("_measured")

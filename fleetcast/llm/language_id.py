@@ -38,17 +38,18 @@ _SYMBOLS: dict[int, np.ndarray] = {}
 
 
 def _letters() -> np.ndarray:
-    """16-bit symbol of each code of the basic plane: letters stay, all else is a space."""
+    """16-bit symbol of each code: letters stay, those beyond 16 bits share some symbols, and all else
+    is a space. The last code stands for the higher ones, which hold no letters."""
     if not _SYMBOLS:
-        _SYMBOLS[16] = np.array([c if chr(c).isalpha() else SPACE for c in range(1 << 16)], np.uint16)
-    return _SYMBOLS[16]
+        _SYMBOLS[0] = np.array([SPACE if not chr(c).isalpha() else c if c < 1 << 16 else (c & 0xFFF) + 0x4E00 for c in range(1 << 18)], np.uint16)
+    return _SYMBOLS[0]
 
 
 def grams(text: str | None) -> np.ndarray:
     """Hashes of all windows of ``ORDER`` characters of a lowered text, in which
     runs of anything but letters are one space. Empty without a letter."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = _letters()[np.where(codes < 1 << 16, codes, (codes & 0xFFF) + 0x4E00)]
+    symbols = _letters()[np.minimum(codes, (1 << 18) - 1)]
     space = symbols == SPACE
     if space.all():
         return np.zeros(0, np.uint64)

@@ -2,9 +2,10 @@
 
 Every text gets a few counts. Two fixed base rules reject texts that are too
 short or mostly repetition. The remaining rules have no fixed cut-off: quantile
-sketches of each measure are built per (language, source), small groups fall
-back on the merged sketches of their language or of everything, and the fences
-derived from them are joined back to the documents to filter them.
+sketches of each measure are built per (language, source), and small groups fall
+back on the merged sketches of their language or of everything. The usual rates
+they show are joined back to the documents. A document is rejected if one of its
+counts is further from the usual rate than chance allows in a text of its length.
 """
 
 from __future__ import annotations
@@ -19,19 +20,20 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-#: Measure -> (counted things, per what, least spread assumed between its
-#: quartiles). Without a least spread, a measure that is 0 nearly everywhere
-#: would reject every text in which it is not.
+#: Measure -> (counted things, per what, how many of them come at a time). A word
+#: window that is repeated marks two times three words at once.
 MEASURES = {
-    "word_length": ("word_chars", "n_words", 0.5),
-    "symbols_per_word": ("n_symbols", "n_words", 0.03),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.2),
-    "repeated_words": ("n_repeat_words", "n_words", 0.1),
+    "word_length": ("word_chars", "n_words", 1),
+    "symbols_per_word": ("n_symbols", "n_words", 1),
+    "repeated_lines": ("n_dup_lines", "n_lines", 1),
+    "repeated_words": ("n_repeat_words", "n_words", 6),
 }
 TWO_SIDED = {"word_length"}
 
-#: Fences lie this many quartile spreads outside the quartiles.
-REACH = 3.0
+#: Share of a group's texts whose rate is taken as usual.
+USUAL = 0.9
+#: A text's count may lie this many standard deviations beyond what the usual rate gives for its length.
+REACH = 6.0
 #: Groups with fewer texts use the sketches of their language, then of all.
 MIN_GROUP = 200
 #: Size parameter of the sketches: rank errors stay near 0.3%.
@@ -102,7 +104,7 @@ def measure(name: str) -> Column:
 
 
 def fences(counted: DataFrame) -> DataFrame:
-    """One row per (lang, source): the accepted range of every measure.
+    """One row per (lang, source): the range of usual rates of every measure.
 
     Sketches are built over the texts that pass the base rules. They merge, so
     the coarser levels come from the group sketches without a second pass.
@@ -123,13 +125,11 @@ def fences(counted: DataFrame) -> DataFrame:
     by_lang = by_lang.withColumnRenamed("lang", "_lang")
     levels = groups.join(by_lang, groups["lang"].eqNullSafe(by_lang["_lang"])).join(F.broadcast(total))
     out = []
-    for m, (_, _, least) in MEASURES.items():
+    for m in MEASURES:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)) \
             .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        out += [(low - reach if m in TWO_SIDED else F.lit(float("-inf"))).alias(f"{m}_from"),
-                (high + reach).alias(f"{m}_to")]
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (1 - USUAL, USUAL))
+        out += [low.alias(f"{m}_from"), high.alias(f"{m}_to")]
     return stored(levels.select("lang", "source", *out), "fences")
 
 
@@ -148,7 +148,14 @@ def apply_fences(counted: DataFrame, ranges: DataFrame) -> DataFrame:
     bounds = F.struct(*[F.col(c) for c in ranges.columns if c not in ("lang", "source")]).alias("_range")
     joined = look_up(counted, ranges.select("lang", "source", bounds), ["lang", "source"], "left")
     within = F.lit(True)
-    for m in MEASURES:
-        within = within & measure(m).between(F.col(f"_range.{m}_from"), F.col(f"_range.{m}_to"))
+    for m, (things, per, unit) in MEASURES.items():
+        def allowed(rate: str, side: int) -> Column:
+            """The count at a usual rate, and so many standard deviations of it to one side."""
+            usual = F.col(f"_range.{m}_{rate}") * F.greatest(F.col(f"_counts.{per}"), F.lit(1))
+            return usual + side * REACH * F.sqrt(unit * usual + unit * unit)
+
+        within = within & (F.col(f"_counts.{things}") <= allowed("to", 1))
+        if m in TWO_SIDED:
+            within = within & (F.col(f"_counts.{things}") >= allowed("from", -1))
     return joined.withColumn("base_failed", base_failed()) \
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False))).drop("_range")

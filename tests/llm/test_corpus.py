@@ -147,6 +147,20 @@ def test_ranges_follow_the_group(docs_of):
     assert quality_rules.judge(docs_of(plain).limit(0)).count() == 0
 
 
+def test_limits_come_from_the_rates_of_the_group(docs_of):
+    rng = random.Random(20)
+
+    def text(marks, n=100):
+        return " ".join(["#" + w if i < marks else w for i, w in enumerate(words(rng, "abcdefgh", n).split())])
+
+    rows = [(1000 * g + i, text(rng.randint(g, g + 1)), "en", f"s{g}") for g in (0, 5, 12) for i in range(300)]
+    tried = [(50_000 + 100 * g + marks, text(marks), "en", f"s{g}") for g in (0, 5, 12) for marks in range(0, 60, 3)]
+    judged = {r.doc_id: r.kept for r in quality_rules.judge(docs_of(rows + tried)).collect()}
+    assert all(judged[i] for i, *_ in rows)
+    most = [max(m for m in range(0, 60, 3) if judged[50_000 + 100 * g + m]) for g in (0, 5, 12)]
+    assert most[0] < most[1] < most[2] < 57
+
+
 # ---------------------------------------------------------------- mixing
 
 
@@ -228,10 +242,10 @@ def test_languages_of_held_out_texts(docs_of):
     letters = {"aa": "abcdefg", "bb": "hijklmno", "cc": "éàçùdfg"}
     rows = [(i, words(rng, letters[lang], 30), lang) for i, lang in enumerate(list(letters) * 60)]
     model = language_id.learn(docs_of(rows[:150] + [(900, None, "aa"), (901, "x", None)]))
-    tested = rows[150:] + [(901, None), (902, "123 !?"), (903, "中文字" * 40), (904, rows[0][1] * 50)]
+    tested = rows[150:] + [(901, None), (902, "123 !?"), (905, "\U0001F600\U0001F680 \U0010FFFD"), (903, "中文字" * 40), (904, rows[0][1] * 50)]
     found = {r.doc_id: r for r in language_id.identify(docs_of(tested), model).collect()}
     assert all(found[i].lang_pred == lang and not found[i].rejected and found[i].score > 0.9 for i, _, lang in rows[150:])
-    assert (found[901].lang_pred, found[902].lang_pred) == ("und", "und")
+    assert all(found[i].lang_pred == "und" for i in (901, 902, 905))
     assert found[903].rejected and not found[904].rejected
     assert language_id.identify(docs_of(tested), language_id.learn(docs_of(tested).limit(0))).where("lang_pred != 'und'").count() == 0
 
@@ -434,6 +448,17 @@ def test_archives_are_converted(spark):
     assert read["dns:e.example"].record_type == "resource" and read["dns:e.example"].page is None
 
 
+def test_sizes_that_records_do_not_declare(spark):
+    body = b"<p>same</p>" * 200
+    bare, wrong = b"HTTP/1.0 200 OK\r\n\r\n" + body, b"HTTP/1.0 200 OK\r\nContent-Length: 5\r\n\r\n" + body
+    blocks = {b"http://a.example/": bare, b"http://b.example/": wrong, b"http://z.example/": bare, b"ftp://a.example/": body, b"dns:a.example": b""}
+    content = spark.createDataFrame([("f", bytearray(arc(1, [(url, b"2001", block) for url, block in blocks.items()])))], "path string, content binary")
+    read = archives.with_referred_pages(archives.read_warc(spark, archives.convert(content))).collect()
+    assert {(r.url, r.record_type, r.payload_bytes) for r in read} == {
+        ("http://a.example/", "revisit", len(body)), ("http://b.example/", "revisit", len(body)), ("http://z.example/", "response", len(body)),
+        ("ftp://a.example/", "revisit", len(body)), ("dns:a.example", "resource", 0)}
+
+
 def test_damaged_archives_are_refused():
     good = arc(1, [(b"http://a.example/", b"20010203040506", b"0123456789")])
     assert [r["block"] for r in archives.arc_records(good)] == [b"0123456789"]
