@@ -96,14 +96,15 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
 
     Identical rows count once even across batches: copies within a batch, and
     rows identical to one that arrived in an earlier batch (looked up only
-    within the batch's time span), go to the quarantine as ``repeat``; only new
-    distinct rows count for an hour's means, and only the batch's hours are recomputed.
+    within the batch's time span), go to the quarantine as ``repeat``. Only new
+    distinct rows are stored and count for an hour's means, so a file that is delivered
+    again adds none. A narrow table counts all accepted rows by hour, copies included.
     ``when_written`` is called with a batch's number when all its rows are written,
     before Spark records the batch as done."""
     known = read_table(spark, tables_dir, "machines").select(KEY).distinct().withColumn("_known", F.lit(True))
     raw_schema = SCHEMAS["telemetry"]
-    copies = T.StructField("copies", T.LongType())
-    arrived = BatchStore(spark, f"{out_dir}/arrived", T.StructType([*raw_schema.fields, copies]))
+    arrived = BatchStore(spark, f"{out_dir}/arrived", raw_schema)
+    accepted = BatchStore(spark, f"{out_dir}/accepted", T.StructType([HOURLY[KEY], HOURLY[TIME], HOURLY["n_rows"]]))
     quarantine_schema = T.StructType(raw_schema.fields + [
         T.StructField("reason", T.StringType()), T.StructField("n_rows", T.LongType()),
     ])
@@ -131,8 +132,9 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
             F.when(F.col("_seen"), F.col("_n")).otherwise(F.col("_n") - 1).cast("long").alias("n_rows"),
         ).where("n_rows > 0")
         quarantine.write(batch_id, invalid.unionByName(repeats))
-        arrived.write(batch_id, groups.withColumnRenamed("_n", "copies"))
-        hours = groups.select(KEY, hour_of(parse_time_text(TIME)).alias("_h")).distinct()
+        arrived.write(batch_id, flagged.where(~F.col("_seen")).select(*raw))
+        accepted.write(batch_id, groups.groupBy(KEY, hour_of(parse_time_text(TIME)).alias(TIME)).agg(F.sum("_n").alias("n_rows")))
+        hours = spark.read.parquet(f"{accepted.path}/batch={batch_id}").select(KEY, F.col(TIME).alias("_h"))
         rows = arrived.read().drop("batch")
         if span["a"] is not None:
             lo_text = span["a"][:13] + ":00:00"
@@ -140,8 +142,8 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
             rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) <= hi_text))
         rows = rows.withColumn("_h", hour_of(parse_time_text(TIME)))
         touched = rows.join(hours, [KEY, "_h"], "left_semi").drop("_h")
-        accepted = touched.groupBy(KEY, hour_of(parse_time_text(TIME)).alias(TIME)).agg(F.sum("copies").alias("n_rows"))
-        table.write(batch_id, logs.hourly_readings(touched).join(accepted, [KEY, TIME]))
+        counts = accepted.read().join(hours.withColumnRenamed("_h", TIME), [KEY, TIME], "left_semi").groupBy(KEY, TIME).agg(F.sum("n_rows").alias("n_rows"))
+        table.write(batch_id, logs.hourly_readings(touched).join(counts, [KEY, TIME]))
         groups.unpersist()
         if when_written:
             when_written(batch_id)
