@@ -1,8 +1,9 @@
 """Command line: run one job over a folder of fleet tables.
 
-    python -m fleetcast JOB TABLES_DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
+    python -m fleetcast JOB TABLES_DIR [--out PATH] [--show N] [--checkpoint-dir DIR] [--set NAME=VALUE ...]
 
-Without ``--out`` the first rows are printed; with it the result is written as
+``--set`` gives the job one of its settings, such as ``instant``, ``machine``,
+``ratio`` or ``version``. Without ``--out`` the first rows are printed; with it the result is written as
 Parquet. Stored tables and models go below the session's checkpoint folder,
 which ``--checkpoint-dir`` sets when the session has none.
 """
@@ -29,6 +30,25 @@ def job_names() -> list[str]:
     )
 
 
+def settings_of(job, given: list[str]) -> dict:
+    """Settings as ``NAME=VALUE`` for the parameters of a job. Whole numbers and decimals
+    become numbers, all else stays text."""
+    accepted = inspect.signature(job).parameters
+    free = any(p.kind is p.VAR_KEYWORD for p in accepted.values())
+    out = {}
+    for setting in given:
+        name, sign, value = setting.partition("=")
+        if not sign or name in ("spark", "tables_dir") or not (free or name in accepted):
+            raise SystemExit(f"{job.__name__} has no setting {setting!r}; it takes {', '.join([*accepted][2:]) or 'none'}")
+        for kind in (int, float):
+            try:
+                out[name] = kind(value)
+                break
+            except ValueError:
+                out[name] = value
+    return out
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="fleetcast", description="Run a fleetcast job.")
     parser.add_argument("job", choices=job_names())
@@ -37,11 +57,14 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", help="default: as spark-submit sets it")
     parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    settings = settings_of(job, args.set)
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    df = job(spark, args.tables_dir, **settings)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

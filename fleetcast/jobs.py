@@ -17,6 +17,7 @@ from fleetcast.plans import analytics, ingest, logs, metrics, model, profiling,
 from fleetcast.session import checkpointed, configure, store_root
 from fleetcast.sources.schemas import SCHEMAS, TIME
 from fleetcast.sources.tables import Tables, input_state
+from fleetcast.sources.versions import Versions
 
 DEFAULT_MACHINE = 7
 
@@ -40,35 +41,40 @@ def input_version(spark: SparkSession, tables_dir: str, route: str = "wide") ->
     return model.version_for(f"{tables_dir}|{input_state(spark, tables_dir, ROUTE_TABLES[route])}", route)
 
 
-def _stored_wide_path(spark, tables_dir) -> str:
-    return f"{store_root(spark)}/tables/{input_version(spark, tables_dir)}/wide_labeled"
+def _stored(spark, tables_dir, name: str, route: str = "wide") -> Versions:
+    """The stored versions of a table that is derived from a route's inputs."""
+    return Versions(spark, f"{store_root(spark)}/tables/{input_version(spark, tables_dir, route)}/{name}")
 
 
-def _store_by_time(df: DataFrame, path: str) -> None:
-    """Write a feature table with rows sorted by time within each file. Its
-    rows are already grouped by machine and time chunk, so each file covers a
-    bounded time span and Parquet's per-row-group time statistics let a look-up
-    of an instant or a few days skip the rest; no small per-day files."""
-    df.sortWithinPartitions(TIME, "machineID").write.mode("overwrite").parquet(path)
+def store_table(df: DataFrame, versions: Versions) -> DataFrame:
+    """Store a feature table as a new version and return the stored rows.
 
+    Rows are sorted by time within each file. They are already grouped by machine and
+    time chunk, so each file covers a bounded time span and Parquet's per-row-group
+    time statistics let a look-up of an instant or a few days skip the rest; no small
+    per-day files."""
+    path = versions.new()
+    df.sortWithinPartitions(TIME, "machineID").write.parquet(path)
+    return df.sparkSession.read.parquet(versions.publish(path)).select(*df.columns)
 
-def scoring_table(spark, tables_dir, first_day=None, last_day=None) -> DataFrame:
-    """The stored wide labelled table (built and stored first if absent),
-    optionally only rows from ``first_day`` to ``last_day`` (a time filter
-    pushed into the Parquet scan). Scoring filters this stored table by key, so
-    an instant or a machine is looked up without rebuilding any feature."""
+
+def days_of(table: DataFrame, first_day, last_day) -> DataFrame:
+    """Rows from ``first_day`` to ``last_day``, a time filter that reaches the Parquet scan."""
     from datetime import datetime, time, timedelta
 
-    path = _stored_wide_path(spark, tables_dir)
-    if not model.path_exists(spark, f"{path}/_SUCCESS"):
-        _store_by_time(_wide_table(spark, tables_dir), path)
-    table = spark.read.parquet(path)
-    if first_day is not None:
-        table = table.where(F.col(TIME) >= F.lit(datetime.combine(first_day, time())).cast("timestamp_ntz"))
-    if last_day is not None:
-        end = datetime.combine(last_day, time()) + timedelta(days=1)
-        table = table.where(F.col(TIME) < F.lit(end).cast("timestamp_ntz"))
-    return table.select(*wide.WIDE_COLUMNS)
+    start, end = datetime.combine(first_day, time()), datetime.combine(last_day, time()) + timedelta(days=1)
+    return table.where((F.col(TIME) >= F.lit(start).cast("timestamp_ntz")) & (F.col(TIME) < F.lit(end).cast("timestamp_ntz")))
+
+
+def scoring_table(spark, tables_dir) -> DataFrame:
+    """The stored wide labelled table, built and stored first if absent. Scoring
+    filters it by key, so an instant or a machine is looked up without rebuilding
+    any feature."""
+    versions = _stored(spark, tables_dir, "wide_labeled")
+    path = versions.current()
+    if path is None:
+        return store_table(_wide_table(spark, tables_dir), versions)
+    return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
 
 
 def _logs_table(spark, tables_dir) -> DataFrame:
@@ -151,19 +157,17 @@ def fleet_hour_grid(spark, tables_dir):
 
 
 def wide_labeled_feature_table(spark, tables_dir):
-    """Build the wide labelled table, store it (replacing an earlier version)
-    and return the stored rows."""
-    path = _stored_wide_path(spark, tables_dir)
-    _store_by_time(_wide_table(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
+    """Build the wide labelled table, store it as the current version and return the
+    stored rows. Earlier versions stay readable."""
+    return store_table(_wide_table(spark, tables_dir), _stored(spark, tables_dir, "wide_labeled"))
 
 
 def labeled_table_with_off_grid_failures(spark, tables_dir):
     """The wide labelled table in which failures between two 3-hour grid times also
     label rows, stored beside the usual one."""
-    t, path = _t(spark, tables_dir), f"{_stored_wide_path(spark, tables_dir)}_off_grid"
-    _store_by_time(wide.wide_labeled_feature_table(t.readings, t.flags, materialize=checkpointed, off_grid=True), path)
-    return spark.read.parquet(path).select(*wide.WIDE_COLUMNS)
+    t = _t(spark, tables_dir)
+    rows = wide.wide_labeled_feature_table(t.readings, t.flags, materialize=checkpointed, off_grid=True)
+    return store_table(rows, _stored(spark, tables_dir, "wide_labeled_off_grid"))
 
 
 def hourly_readings(spark, tables_dir):
@@ -201,9 +205,7 @@ def telemetry_gap_report(spark, tables_dir):
 
 def logs_labeled_feature_table(spark, tables_dir):
     """Build the labelled table from the raw logs, store it and return it."""
-    path = f"{store_root(spark)}/tables/{input_version(spark, tables_dir, 'logs')}/logs_labeled"
-    _logs_table(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(_logs_table(spark, tables_dir), _stored(spark, tables_dir, "logs_labeled", "logs"))
 
 
 def route_feature_agreement(spark, tables_dir):
@@ -217,25 +219,33 @@ def route_feature_agreement(spark, tables_dir):
 # -------------------------------------------------------------------- ingest
 
 
+def _ingested(spark, tables_dir, name: str, ingest_into) -> DataFrame:
+    """Store what a job ingests as a new version. ``ingest_into`` gets the new folder."""
+    versions = Versions(spark, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}/{name}")
+    path = versions.new()
+    out = ingest_into(configure(spark), tables_dir, path)
+    versions.publish(path)
+    return out
+
+
 def ingest_telemetry_log(spark, tables_dir):
     """Classify raw telemetry rows, store quarantine and clean hourly tables, return rows per reason."""
-    return ingest.ingest_telemetry_log(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
+    return _ingested(spark, tables_dir, "telemetry", ingest.ingest_telemetry_log)
 
 
 def ingest_event_logs(spark, tables_dir):
     """Classify the raw event-log rows, store quarantine and clean tables, return rows per log and reason."""
-    return ingest.ingest_event_logs(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
+    return _ingested(spark, tables_dir, "events", ingest.ingest_event_logs)
 
 
 def ingest_wide_tables(spark, tables_dir):
     """Check and store the prepared wide tables and summarise what each holds."""
-    return ingest.ingest_wide_tables(spark, tables_dir, f"{store_root(spark)}/ingest/{model.version_for(tables_dir)}")
+    return _ingested(spark, tables_dir, "wide", ingest.ingest_wide_tables)
 
 
 def wide_tables_from_logs(spark, tables_dir):
     """Prepare and store the two wide input tables from the five raw logs."""
-    out = f"{store_root(spark)}/wide-from-logs/{input_version(spark, tables_dir, 'logs')}"
-    return ingest.wide_tables_from_logs(configure(spark), tables_dir, out)
+    return _ingested(spark, tables_dir, "wide_from_logs", ingest.wide_tables_from_logs)
 
 
 # ----------------------------------------------------------------- profiling
@@ -524,11 +534,52 @@ def train_and_evaluate_from_logs(spark, tables_dir, version: str | None = None,
     return model.train_and_evaluate(spark, labelled, _model_root(spark), version, label=model.LOGS_LABEL, ratio=ratio, **params)
 
 
+def own_evaluation_report(spark, tables_dir, evaluations=None, version: str | None = None, ratio: float = 0.5, **params):
+    """Train the classifier, evaluate it with the caller's own measures, and report what is
+    stored with the model. ``evaluations`` are functions by name, from test rows with
+    their ``predicted`` label to named numbers."""
+    from fleetcast.plans.evaluation import failures_caught, usual
+
+    evaluations = evaluations or {"usual": usual(model.WIDE_LABEL), "own": failures_caught(model.WIDE_LABEL)}
+    version = version or _model_version(spark, tables_dir, "wide", {"ratio": ratio, **params})
+    model.train_and_evaluate(spark, scoring_table(spark, tables_dir), _model_root(spark), version, ratio=ratio, evaluations=evaluations, **params)
+    return spark.read.parquet(f"{model.model_path(spark, _model_root(spark), version)}/evaluations")
+
+
+def own_stage_forecast(spark, tables_dir, stages=None, ratio: float = 0.5, version: str = "own-stages", instant=None,
+                       machine: int | None = None, **params):
+    """Train on the caller's own feature stages, save them with the model, and score the test
+    rows in a new session from the saved version alone."""
+    from fleetcast.plans import experiments
+
+    stages = stages or {**experiments.STAGES, "sensor_shift": experiments.sensor_shift}
+    rows = checkpointed(experiments.with_stages(_t(spark, tables_dir), scoring_table(spark, tables_dir), stages))
+    model.train_and_evaluate(spark, rows, _model_root(spark), f"{input_version(spark, tables_dir)}-{version}", ratio=ratio, stages=stages, **params)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return stage_forecast(other, tables_dir, version, instant, machine)
+
+
+def stage_forecast(spark, tables_dir, version: str = "own-stages", instant=None, machine: int | None = None):
+    """Score the test rows with a saved model that brings its own feature stages; only
+    those of one instant or machine if given."""
+    from fleetcast.plans import experiments
+
+    m, meta = model.load_model(spark, _model_root(spark), f"{input_version(spark, tables_dir)}-{version}")
+    labelled = scoring_table(spark, tables_dir).where(F.col(TIME) >= F.lit(meta["split_time"]))
+    if instant is not None:
+        labelled = labelled.where(F.col(TIME) == F.lit(instant).cast("timestamp_ntz"))
+    if machine is not None:
+        labelled = labelled.where(F.col("machineID") == machine)
+    rows = experiments.with_stages(_t(spark, tables_dir), labelled, meta["stages"])
+    return model.predict(m, rows).select("machineID", TIME, "predicted", F.col(model.WIDE_LABEL).alias("actual"))
+
+
 def ensure_model(spark, tables_dir, version: str | None = None):
     """Load the stored wide-route model version, training it first if absent."""
     version = version or input_version(spark, tables_dir)
     root = _model_root(spark)
-    if not model.path_exists(spark, f"{root}/{version}/meta"):
+    if model.model_path(spark, root, version) is None:
         train_and_evaluate(spark, tables_dir, version).collect()
     return model.load_model(spark, root, version)
 
@@ -594,9 +645,9 @@ def fleet_snapshot(spark, tables_dir, instant=None):
     from fleetcast.plans.scoring import fleet_snapshot as snap
 
     m, _ = ensure_model(spark, tables_dir)
-    instant = instant or default_instant(scoring_table(spark, tables_dir))
-    day = _day(instant)
-    return snap(m, scoring_table(spark, tables_dir, day, day), instant)
+    table = scoring_table(spark, tables_dir)
+    instant = instant or default_instant(table)
+    return snap(m, days_of(table, _day(instant), _day(instant)), instant)
 
 
 def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
@@ -604,9 +655,9 @@ def machine_alert(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=Non
     from fleetcast.plans.scoring import machine_alert as alert
 
     m, _ = ensure_model(spark, tables_dir)
-    instant = instant or default_instant(scoring_table(spark, tables_dir))
-    day = _day(instant)
-    return alert(spark, m, scoring_table(spark, tables_dir, day, day), machine, instant)
+    table = scoring_table(spark, tables_dir)
+    instant = instant or default_instant(table)
+    return alert(spark, m, days_of(table, _day(instant), _day(instant)), machine, instant)
 
 
 def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, instant=None):
@@ -616,10 +667,10 @@ def prediction_timeline(spark, tables_dir, machine: int = DEFAULT_MACHINE, insta
     from datetime import timedelta
 
     m, _ = ensure_model(spark, tables_dir)
-    instant = instant or default_instant(scoring_table(spark, tables_dir))
+    table = scoring_table(spark, tables_dir)
+    instant = instant or default_instant(table)
     day = _day(instant)
-    table = scoring_table(spark, tables_dir, day - timedelta(days=5), day + timedelta(days=5))
-    return timeline(spark, m, table, machine, instant)
+    return timeline(spark, m, days_of(table, day - timedelta(days=5), day + timedelta(days=5)), machine, instant)
 
 
 def model_save_load_roundtrip(spark, tables_dir, version: str = "roundtrip"):

@@ -112,3 +112,25 @@ def label_count_reconciliation(failures: DataFrame, flags: DataFrame, labelled:
         F.col("label").alias("component"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("log_failures", "flag_hours", "label_hours", "labelled_rows")],
     )
+
+
+def table_changes(old: DataFrame, new: DataFrame, label: str = "comp_to_fail", keys=(KEY, TIME)) -> DataFrame:
+    """Rows that differ between two versions of a labelled table, with their labels.
+
+    ``change`` is added, removed or changed. Numbers that differ by no more than a
+    millionth of the larger of 1 and their size count as equal, and NULL equals NULL.
+    Both versions are shuffled once, by their keys."""
+    def differs(c: str, kind: str):
+        a, b = F.col(f"_old.{c}"), F.col(f"_new.{c}")
+        if kind not in ("double", "float", "int", "bigint"):
+            return ~a.eqNullSafe(b)
+        near = F.abs(a - b) <= 1e-6 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+
+    values = [(c, kind) for c, kind in old.dtypes if c not in keys]
+    sides = [df.select(*keys, F.struct(*[c for c, _ in values]).alias(name)) for df, name in ((old, "_old"), (new, "_new"))]
+    both = sides[0].join(sides[1], list(keys), "full")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed") \
+        .when(reduce(lambda x, y: x | y, [differs(c, kind) for c, kind in values]), "changed")
+    return both.select(*keys, change.alias("change"), F.col(f"_old.{label}").alias("old_label"), F.col(f"_new.{label}").alias("new_label")) \
+        .where("change IS NOT NULL")

@@ -13,6 +13,7 @@ the split time, vocabularies and tree statistics reach the driver.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -22,8 +23,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.operators.stages import TableFunction
+from fleetcast.plans.evaluation import Evaluation, evaluated
 from fleetcast.plans.metrics import label_pairs, metrics_from_confusion, with_all_pairs
+from fleetcast.session import checkpointed
 from fleetcast.sources.schemas import KEY, TIME
+from fleetcast.sources.versions import Versions
 
 WIDE_LABEL = "comp_to_fail"
 LOGS_LABEL = "failure"
@@ -123,10 +128,14 @@ def model_levels(model: PipelineModel) -> list[str]:
     return list(getattr(model.stages[0], "labels", []))
 
 
+def with_predictions(model: PipelineModel, df: DataFrame, label: str = WIDE_LABEL) -> DataFrame:
+    """``df`` with the label that the model predicts for each row as ``predicted``."""
+    return model.transform(_with_double_features(df, label)).select(*df.columns, "predicted")
+
+
 def predict(model: PipelineModel, df: DataFrame, label: str = WIDE_LABEL) -> DataFrame:
     """Decoded predicted label per row, keys and actual label kept."""
-    keep = [c for c in (KEY, TIME, label) if c in df.columns]
-    return model.transform(_with_double_features(df, label)).select(*keep, "predicted")
+    return with_predictions(model, df, label).select(*[c for c in (KEY, TIME, label) if c in df.columns], "predicted")
 
 
 def label_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -164,43 +173,49 @@ def measure(model: PipelineModel, test: DataFrame, label: str = WIDE_LABEL) -> R
 # -------------------------------------------------------------------- storage
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def model_path(spark: SparkSession, root: str, version: str) -> str | None:
+    """The folder of the latest complete save of a version, if there is one."""
+    return Versions(spark, f"{root.rstrip('/')}/{version}").current()
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str, version: str, split: datetime,
-               extra: dict[str, DataFrame] | None = None) -> str:
-    """Store model, label vocabulary, model levels and split time under
-    ``root/version``, replacing an earlier save of that version."""
-    path = f"{root.rstrip('/')}/{version}"
-    model.write().overwrite().save(f"{path}/pipeline")
+               extra: dict[str, DataFrame] | None = None, stages: dict[str, Callable] | None = None) -> str:
+    """Store model, label vocabulary, model levels and split time under ``root/version``
+    and return the folder. Feature ``stages`` of the caller's own are stored with them.
+
+    The save takes effect when it is complete. Until then, and for whoever loaded it
+    earlier, the save before it stays as it is."""
+    saves = Versions(spark, f"{root.rstrip('/')}/{version}")
+    path = saves.new()
+    model.write().save(f"{path}/pipeline")
     meta = spark.createDataFrame(
-        [(split, label_vocabulary(model), model_levels(model))],
-        "split_time timestamp_ntz, labels array<string>, levels array<string>",
+        [(split, label_vocabulary(model), model_levels(model), bool(stages))],
+        "split_time timestamp_ntz, labels array<string>, levels array<string>, own_stages boolean",
     )
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+    meta.coalesce(1).write.parquet(f"{path}/meta")
+    if stages:
+        PipelineModel([TableFunction(fn, name) for name, fn in stages.items()]).write().save(f"{path}/stages")
     for name, df in (extra or {}).items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-    return path
+        df.coalesce(1).write.parquet(f"{path}/{name}")
+    return saves.publish(path)
 
 
 def load_model(spark: SparkSession, root: str, version: str) -> tuple[PipelineModel, dict]:
-    """Load a stored model version and its metadata."""
-    path = f"{root.rstrip('/')}/{version}"
+    """The latest complete save of a model version and its metadata. ``stages`` are the
+    feature functions saved with it, by name."""
+    path = model_path(spark, root, version)
+    if path is None:
+        raise FileNotFoundError(f"no complete model at {root}/{version}")
     model = PipelineModel.load(f"{path}/pipeline")
     row = spark.read.parquet(f"{path}/meta").first()
-    return model, {"split_time": row["split_time"], "labels": list(row["labels"]), "levels": list(row["levels"])}
+    own = PipelineModel.load(f"{path}/stages").stages if row["own_stages"] else []
+    return model, {"split_time": row["split_time"], "labels": list(row["labels"]), "levels": list(row["levels"]),
+                   "stages": {s.name: s.fn for s in own}}
 
 
 # Changes whenever the layout of stored tables or models changes, so that a
 # store written by an earlier layout is never read as the current one.
-STORE_LAYOUT = "2"
+STORE_LAYOUT = "3"
 
 
 def version_for(tables_dir: str, route: str = "wide") -> str:
@@ -213,10 +228,13 @@ def version_for(tables_dir: str, route: str = "wide") -> str:
 
 
 def train_and_evaluate(spark: SparkSession, labelled: DataFrame, model_root: str, version: str,
-                       label: str = WIDE_LABEL, ratio: float = 0.5, seed: int = 42, **params) -> DataFrame:
+                       label: str = WIDE_LABEL, ratio: float = 0.5, seed: int = 42,
+                       evaluations: dict[str, Evaluation] | None = None, stages: dict[str, Callable] | None = None, **params) -> DataFrame:
     """Split chronologically, fit on the train part, score the test part, store
     the model with its vocabularies, split time, metrics and confusion counts,
-    and return one row of hold-out metrics."""
+    and return one row of hold-out metrics. The results of further ``evaluations``
+    are stored beside the metrics, and the feature ``stages`` that made the rows
+    beside the model."""
     split = labelled.select(split_time(labelled, ratio).alias("s")).first()["s"]
     train = labelled.where(F.col(TIME) < F.lit(split))
     test = labelled.where(F.col(TIME) >= F.lit(split))
@@ -228,5 +246,9 @@ def train_and_evaluate(spark: SparkSession, labelled: DataFrame, model_root: str
         F.lit(split).cast("timestamp_ntz").alias("split_time"), n_train.alias("n_train"),
         F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1",
     )
-    path = save_model(spark, model, model_root, version, split, {"confusion": conf, "metrics": result})
+    extra = {"confusion": conf, "metrics": result}
+    if evaluations:
+        scored = checkpointed(with_predictions(model, test, label))  # each evaluation reads the rows, none scores them again
+        extra["evaluations"] = evaluated(spark, scored, evaluations)
+    path = save_model(spark, model, model_root, version, split, extra, stages)
     return spark.read.parquet(f"{path}/metrics")
