@@ -34,6 +34,8 @@ from fleetcast.sources.tables import csv_schema, read_table, table_path
 from fleetcast.streaming.keyed import (
     BatchStore,
     KeyedTable,
+    Spans,
+    chunks_of,
     machine_ranges,
     overall_bounds,
     replace_in_ranges,
@@ -96,7 +98,7 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
 
     Identical rows count once even across batches: copies within a batch, and
     rows identical to one that arrived in an earlier batch (looked up only
-    within the batch's time span), go to the quarantine as ``repeat``. Only new
+    in the batch's machine-hours), go to the quarantine as ``repeat``. Only new
     distinct rows are stored and count for an hour's means, so a file that is delivered
     again adds none. A narrow table counts all accepted rows by hour, copies included.
     ``when_written`` is called with a batch's number when all its rows are written,
@@ -117,14 +119,12 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
         reason = reason_column(F.col("_t").isNotNull(), F.col(KEY).isNotNull(), F.coalesce("_known", F.lit(False)), None)
         p = p.withColumn("reason", F.coalesce(reason, F.lit("valid")))
         invalid = p.where("reason <> 'valid'").select(*raw, "reason", F.lit(1).cast("long").alias("n_rows"))
-        groups = p.where("reason = 'valid'").groupBy(*raw).agg(F.count(F.lit(1)).alias("_n")).persist()
-        span = groups.agg(F.min(TIME).alias("a"), F.max(TIME).alias("b")).first()
-        earlier = arrived.read().where(F.col("batch") != batch_id).select(*raw)
-        if span["a"] is not None:
-            # Valid time texts sort like the times they name, so this span
-            # filter on the text reaches the Parquet reader.
-            earlier = earlier.where((F.col(TIME) >= span["a"]) & (F.col(TIME) <= span["b"]))
-        seen = earlier.distinct().select(*[F.col(c).alias(f"_e_{c}") for c in raw], F.lit(True).alias("_seen"))
+        groups = p.where("reason = 'valid'").groupBy(*raw).agg(F.count(F.lit(1)).alias("_n")).withColumn("_h", hour_of(parse_time_text(TIME))).persist()
+        hours = groups.groupBy(KEY, "_h").agg(F.sum("_n").alias("n_rows")).persist()
+        chunks = chunks_of(hours, "_h")
+        earlier = arrived.read(chunks).where(F.col("batch") != batch_id).select(*raw, hour_of(parse_time_text(TIME)).alias("_h")) \
+            .join(hours.select(KEY, "_h"), [KEY, "_h"], "left_semi").persist()
+        seen = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in raw], F.lit(True).alias("_seen"))
         same = reduce(lambda a, b: a & b, [groups[c].eqNullSafe(seen[f"_e_{c}"]) for c in raw])
         flagged = groups.join(seen, same, "left").select(*raw, "_n", F.coalesce("_seen", F.lit(False)).alias("_seen"))
         repeats = flagged.select(
@@ -133,17 +133,12 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
         ).where("n_rows > 0")
         quarantine.write(batch_id, invalid.unionByName(repeats))
         arrived.write(batch_id, flagged.where(~F.col("_seen")).select(*raw))
-        accepted.write(batch_id, groups.groupBy(KEY, hour_of(parse_time_text(TIME)).alias(TIME)).agg(F.sum("_n").alias("n_rows")))
-        hours = spark.read.parquet(f"{accepted.path}/batch={batch_id}").select(KEY, F.col(TIME).alias("_h"))
-        rows = arrived.read().drop("batch")
-        if span["a"] is not None:
-            lo_text = span["a"][:13] + ":00:00"
-            hi_text = span["b"][:13] + ":59:59"
-            rows = rows.where((F.col(TIME) >= lo_text) & (F.col(TIME) <= hi_text))
-        rows = rows.withColumn("_h", hour_of(parse_time_text(TIME)))
-        touched = rows.join(hours, [KEY, "_h"], "left_semi").drop("_h")
-        counts = accepted.read().join(hours.withColumnRenamed("_h", TIME), [KEY, TIME], "left_semi").groupBy(KEY, TIME).agg(F.sum("n_rows").alias("n_rows"))
+        accepted.write(batch_id, hours.withColumnRenamed("_h", TIME))
+        touched = earlier.select(*raw).unionByName(arrived.batch(batch_id))
+        counts = accepted.read(chunks).join(hours.select(KEY, F.col("_h").alias(TIME)), [KEY, TIME], "left_semi").groupBy(KEY, TIME).agg(F.sum("n_rows").alias("n_rows"))
         table.write(batch_id, logs.hourly_readings(touched).join(counts, [KEY, TIME]))
+        earlier.unpersist()
+        hours.unpersist()
         groups.unpersist()
         if when_written:
             when_written(batch_id)
@@ -155,18 +150,17 @@ def stream_telemetry_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
 # ------------------------------------------------------------ sensor features
 
 
-def _readings_job(spark, tables_dir, out_dir, out_schema, recompute, read_before, read_after, keep_before, keep_after,
-                  max_files=None) -> DataFrame:
+def _readings_job(spark, tables_dir, out_dir, out_schema, recompute, before, after, max_files=None) -> DataFrame:
+    """Keep a table of features current. A row changes features up to ``after`` hours later,
+    which read rows from ``before`` hours before it on."""
     arrived = BatchStore(spark, f"{out_dir}/arrived", READINGS)
     table = KeyedTable(spark, f"{out_dir}/table", out_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived.write(batch_id, batch)
-        ranges = machine_ranges(batch).persist()
-        bounds = overall_bounds(ranges, read_before, read_after)
-        rows = within_ranges(arrived.read().drop("batch"), ranges, read_before, read_after, bounds=bounds)
-        replace_in_ranges(table, batch_id, recompute(rows), ranges, keep_before, keep_after)
-        ranges.unpersist()
+        spans = Spans(batch, before, after)
+        spans.replace(table, batch_id, recompute(spans.near(arrived.read(spans.chunks).drop("batch"))), after)
+        spans.done()
 
     run_to_end(read_stream(spark, tables_dir, "readings", max_files), _persisted(process), f"{out_dir}/checkpoint")
     return table.read()
@@ -179,7 +173,7 @@ def stream_bucket_features(spark, tables_dir, out_dir, max_files=None) -> DataFr
     probe = wide.sensor_bucket_features(spark.createDataFrame([], READINGS))
     return _readings_job(
         spark, tables_dir, out_dir, probe.schema,
-        lambda rows: wide.sensor_bucket_features(rows), 3, 3, 0, 3, max_files,
+        lambda rows: wide.sensor_bucket_features(rows), 3, 3, max_files,
     )
 
 
@@ -189,7 +183,7 @@ def stream_rolling_sensor_features(spark, tables_dir, out_dir, max_files=None) -
     probe = wide.sensor_rolling_features(spark.createDataFrame([], READINGS))
     return _readings_job(
         spark, tables_dir, out_dir, probe.schema,
-        lambda rows: wide.sensor_rolling_features(rows), 30, 27, 0, 27, max_files,
+        lambda rows: wide.sensor_rolling_features(rows), 30, 27, max_files,
     )
 
 
@@ -214,21 +208,14 @@ def stream_rolling_error_counts(spark, tables_dir, out_dir, max_files=None) -> D
     def process(batch: DataFrame, batch_id: int) -> None:
         t_arrived.write(batch_id, batch.where("_kind = 'telemetry'").select(*tel_cols))
         e_arrived.write(batch_id, batch.where("_kind = 'errors'").select(*err_cols))
-        parsed = batch.select(KEY, hour_of(parse_time_text(TIME)).alias(TIME))
-        ranges = machine_ranges(parsed).persist()
-        lo, hi = overall_bounds(ranges, 30, 28)
-
-        def near(rows):
-            if hi is None:
-                return rows.limit(0)
-            text = (F.col(TIME) >= lo.strftime("%Y-%m-%d %H:%M:%S")) & (F.col(TIME) < hi.strftime("%Y-%m-%d %H:%M:%S"))
-            rows = rows.drop("batch").where(text).withColumn("_h", hour_of(parse_time_text(TIME)))
-            return within_ranges(rows, ranges, 30, 27, "_h").drop("_h")
-
-        t_rows = near(t_arrived.read())
-        e_rows = near(e_arrived.read())
-        replace_in_ranges(table, batch_id, logs.error_counts_from_log(e_rows, t_rows), ranges, 0, 27)
-        ranges.unpersist()
+        spans = Spans(batch.select(KEY, hour_of(parse_time_text(TIME)).alias(TIME)), 30, 27)
+
+        def near(store):
+            rows = store.read(spans.chunks).drop("batch").withColumn("_h", hour_of(parse_time_text(TIME)))
+            return spans.near(rows, time="_h").drop("_h")
+
+        spans.replace(table, batch_id, logs.error_counts_from_log(near(e_arrived), near(t_arrived)), 27)
+        spans.done()
 
     run_to_end(both, _persisted(process), f"{out_dir}/checkpoint")
     return table.read()
@@ -252,10 +239,7 @@ def stream_anomaly_hours(spark, tables_dir, out_dir, max_files=None) -> DataFram
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived.write(batch_id, batch)
         keys = batch.select(KEY, TIME).distinct()
-        span = keys.agg(F.min(TIME).alias("a"), F.max(TIME).alias("b")).first()
-        rows = arrived.read().drop("batch")
-        if span["a"] is not None:
-            rows = rows.where((F.col(TIME) >= F.lit(span["a"])) & (F.col(TIME) <= F.lit(span["b"])))
+        rows = arrived.read(chunks_of(keys)).drop("batch")
         rows = rows.join(keys, [KEY, TIME], "left_semi").distinct()
         any_mark = F.bool_or(reduce(lambda a, b: a | b, [F.col(c) >= 1 for c in marks]))
         hours = rows.groupBy(KEY, TIME).agg(any_mark.alias("_any"), *[F.avg(c).alias(c) for c in marks])
@@ -561,12 +545,11 @@ def feature_table_upsert(spark, tables_dir, out_dir, cut=None) -> DataFrame:
         r_arrived.write(batch_id, r_new)
         f_arrived.write(batch_id, f_new)
         ranges = machine_ranges(
-            spark.read.parquet(f"{r_arrived.path}/batch={batch_id}").select(KEY, TIME)
-            .unionByName(spark.read.parquet(f"{f_arrived.path}/batch={batch_id}").select(KEY, TIME))
+            r_arrived.batch(batch_id).select(KEY, TIME).unionByName(f_arrived.batch(batch_id).select(KEY, TIME))
         ).persist()
         upsert_labelled_range(
             r_arrived.read().drop("batch"), f_arrived.read().drop("batch"), ranges, cands, table, batch_id,
-            spark.read.parquet(f"{f_arrived.path}/batch={batch_id}"),
+            f_arrived.batch(batch_id),
         )
         ranges.unpersist()
     return table.read()

@@ -14,7 +14,7 @@ from conftest import rows_of_spark, sf_dir
 from fleetcast.plans import logs, wide
 from fleetcast.sources.tables import Tables
 from fleetcast.streaming import jobs as s
-from fleetcast.streaming.keyed import BatchStore, KeyedTable, machine_ranges
+from fleetcast.streaming.keyed import BatchStore, KeyedTable, Spans, machine_ranges
 
 SMALL = "sf0.001"
 
@@ -187,6 +187,52 @@ def test_stream_ingest_reasons_match_batch_ingest(spark, staged):
     assert streamed == batch
 
 
+def test_a_file_that_is_delivered_twice_adds_no_rows(spark, staged):
+    folder, _ = staged
+    again = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(folder, "machines.parquet"), os.path.join(again, "machines.parquet"))
+    os.makedirs(os.path.join(again, "telemetry.parquet"))
+    source = sorted(glob.glob(os.path.join(folder, "telemetry.parquet", "part-*.parquet")))[0]
+    out, stored = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for name in ("part-a.parquet", "part-b.parquet"):
+        shutil.copy(source, os.path.join(again, "telemetry.parquet", name))
+        hours = rows_of_spark(s.stream_telemetry_ingest(spark, again, out))
+        stored.append((spark.read.parquet(f"{out}/arrived").count(), hours))
+    assert stored[0] == stored[1] and stored[0][0] > 0
+
+
+def test_one_old_row_among_new_ones_reads_little(spark):
+    """A year of hourly readings, then a batch of new rows and one row of the first week."""
+    from fleetcast.sources.schemas import READINGS
+
+    start = datetime(2029, 1, 1)
+    hours = spark.range(24 * 360).select((F.col("id") % 2 + 1).alias("machineID"), (F.lit(start) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("datetime"))
+    rows = hours.select(F.col("datetime").cast("timestamp_ntz").alias("datetime"), "machineID", *[(F.hash("datetime", F.lit(x)) % 50).cast("double").alias(x) for x in ("volt", "rotate", "pressure", "vibration")],
+                        F.lit("model1").alias("model"), F.lit(3).alias("age"), F.lit(False).alias("anomaly")).select(*READINGS.fieldNames())
+    late = (F.col("datetime") >= start + timedelta(days=355)) | (F.col("datetime") == start + timedelta(days=5))
+    store = BatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/arrived", READINGS)
+    store.write(0, rows.where(~late))
+    store.write(1, rows.where(late))
+    spans = Spans(store.batch(1), 30, 27)
+    read = store.read(spans.chunks)
+    assert read.count() <= 4 * 720 < rows.count() / 2
+    assert spans.near(read.drop("batch")).count() <= 24 * (5 + 2 + 3)
+    assert spans.runs.select("machineID", "_lo").distinct().count() == 3
+    spans.done()
+
+
+def test_merged_batches_are_read_once(spark):
+    schema = "machineID long, datetime timestamp_ntz"
+    store = BatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/b", spark.createDataFrame([], schema).schema, merge_every=3)
+    rows = [(i, datetime(2029, 1 + i, 1)) for i in range(5)]
+    for i in (0, 1, 2, 3, 3, 4):  # the fourth batch comes again
+        store.write(i, spark.createDataFrame([rows[i]], schema))
+    assert sorted(tuple(r) for r in store.read().drop("batch").collect()) == rows
+    assert sorted(r.batch for r in store.read().collect()) == [2, 2, 2, 3, 4]
+    assert len({f.split("/batch=")[1][0] for f in store.read().inputFiles() if "/batch=" in f}) == 2
+    assert store.read([]).count() == 0
+
+
 def test_late_repeat_of_a_replacement_hour_updates_all_later_counts(spark):
     """A late copy of an early flags hour with different replacement flags
     changes that hour's average and every later running count; the range
