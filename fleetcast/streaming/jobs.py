@@ -281,6 +281,43 @@ def _wide_ranges_job(spark, tables_dir, out_dir, max_files, handle) -> None:
     run_to_end(_wide_inputs_stream(spark, tables_dir, max_files), _persisted(process), f"{out_dir}/checkpoint")
 
 
+def _in_chunks(rows: DataFrame, chunks: list[int]) -> DataFrame:
+    """The rows of some time chunks, by literal time ranges that reach the Parquet reader."""
+    start = [from_epoch_seconds(F.lit(c * CHUNK_HOURS * 3600)) for c in chunks]
+    end = [from_epoch_seconds(F.lit((c + 1) * CHUNK_HOURS * 3600)) for c in chunks]
+    inside = [(F.col(TIME) >= a) & (F.col(TIME) < b) for a, b in zip(start, end)]
+    return rows.where(reduce(Column.__or__, inside, F.lit(False)))
+
+
+class ReplacementTotals:
+    """Replacements per machine and time chunk, so that the number before any time is the sum
+    of the chunks before plus the flags of one chunk, however long a machine's history is."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.counted = [f"maint_{c}" for c in COMPONENTS]
+        fields = [T.StructField(c, T.LongType()) for c in (KEY, "_chunk")] + [T.StructField(m, T.DoubleType()) for m in self.counted]
+        self.table = KeyedTable(spark, path, T.StructType(fields), (KEY, "_chunk"))
+
+    def _summed(self, flags: DataFrame) -> DataFrame:
+        """Sums of the hourly averaged flags per machine and chunk."""
+        hours = flags.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in self.counted])
+        return hours.groupBy(KEY, chunk_of(TIME).alias("_chunk")).agg(*[F.sum(m).alias(m) for m in self.counted])
+
+    def update(self, batch_id: int, batch_flags: DataFrame, flags: DataFrame) -> None:
+        """Count the chunks again in which a batch has rows; ``flags`` are all rows so far."""
+        touched = batch_flags.select(KEY, chunk_of(TIME).alias("_chunk")).distinct()
+        rows = _in_chunks(flags, chunks_of(batch_flags)).withColumn("_chunk", chunk_of(TIME))
+        self.table.write(batch_id, self._summed(rows.join(touched, [KEY, "_chunk"], "left_semi")))
+
+    def before(self, cut: DataFrame, flags: DataFrame) -> DataFrame:
+        """Replacements before each machine's ``_cut``, as ``_off_`` columns."""
+        earlier = self.table.read(cut).join(cut, KEY).where(F.col("_chunk") < chunk_of("_cut"))
+        same = (F.col(TIME) < F.col("_cut")) & (chunk_of(TIME) == chunk_of("_cut"))
+        begun = self._summed(_in_chunks(flags, chunks_of(cut, "_cut")).join(cut, KEY).where(same))
+        both = earlier.select(KEY, *self.counted).unionByName(begun.select(KEY, *self.counted))
+        return both.groupBy(KEY).agg(*[F.sum(m).alias(f"_off_{m}") for m in self.counted])
+
+
 def _extend_for_running_counts(ranges: DataFrame, batch_flags: DataFrame, flags: DataFrame) -> DataFrame:
     """Extend a machine's range to the end of its history when the batch can
     change its running replacement counts: a batch flags row at a machine-hour
@@ -288,10 +325,7 @@ def _extend_for_running_counts(ranges: DataFrame, batch_flags: DataFrame, flags:
     hour's average and so every later count."""
     maint = [f"maint_{c}" for c in COMPONENTS]
     any_maint = reduce(lambda a, b: a | b, [F.col(m) > 0 for m in maint])
-    lo, hi = overall_bounds(ranges, 0, 0)
-    hours = flags.where(any_maint)
-    if lo is not None:
-        hours = hours.where((F.col(TIME) >= F.lit(lo)) & (F.col(TIME) <= F.lit(hi)))
+    hours = _in_chunks(flags, chunks_of(batch_flags)).where(any_maint)
     touched = (
         batch_flags.select(KEY, TIME).join(hours.select(KEY, TIME).distinct(), [KEY, TIME], "left_semi")
         .select(KEY).distinct().withColumn("_running", F.lit(True))
@@ -432,19 +466,18 @@ def stream_fleet_scoring(spark, tables_dir, out_dir, model: PipelineModel, max_f
         T.StructField("predicted", T.StringType()),
     ])
     table = KeyedTable(spark, f"{out_dir}/table", schema)
-    maint = [f"maint_{c}" for c in COMPONENTS]
+    totals = ReplacementTotals(spark, f"{out_dir}/replacements")
+    maint = totals.counted
 
     def handle(readings, flags, batch, ranges, batch_id):
-        f_cols = [f.name for f in FLAGS.fields]
-        scope = _extend_for_running_counts(ranges, batch.where("_kind = 'flags'").select(*f_cols), flags).persist()
+        f_new = batch.where("_kind = 'flags'").select(*[f.name for f in FLAGS.fields])
+        totals.update(batch_id, f_new, flags)
+        scope = _extend_for_running_counts(ranges, f_new, flags).persist()
         bounds = overall_bounds(scope, 30, 27)
         r = within_ranges(readings, scope, 30, 27, bounds=bounds)
         f = within_ranges(flags, scope, 30, 27, bounds=bounds)
         cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
-        earlier = flags.join(cut, KEY).where(F.col(TIME) < F.col("_cut")).drop("_cut")
-        per_hour = earlier.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in maint])
-        offsets = per_hour.groupBy(KEY).agg(*[F.sum(m).alias(f"_off_{m}") for m in maint])
-        rows = wide.wide_labeled_feature_table(r, f).join(offsets, KEY, "left").withColumns(
+        rows = wide.wide_labeled_feature_table(r, f).join(totals.before(cut, flags), KEY, "left").withColumns(
             {f"{m}_count": F.col(f"{m}_count") + F.coalesce(F.col(f"_off_{m}"), F.lit(0.0)) for m in maint}
         ).drop(*[f"_off_{m}" for m in maint])
         scored = predict(model, rows).select(KEY, TIME, "predicted")
@@ -455,28 +488,21 @@ def stream_fleet_scoring(spark, tables_dir, out_dir, model: PipelineModel, max_f
     return table.read()
 
 
-def _maint_offsets(flags: DataFrame, cut: DataFrame) -> DataFrame:
-    """Per machine, replacement counts (hourly averaged flags) before ``_cut``:
-    a narrow partial aggregation over the machine's earlier flags."""
-    maint = [f"maint_{c}" for c in COMPONENTS]
-    earlier = flags.join(cut, KEY).where(F.col(TIME) < F.col("_cut")).drop("_cut")
-    per_hour = earlier.groupBy(KEY, TIME).agg(*[F.avg(m).alias(m) for m in maint])
-    return per_hour.groupBy(KEY).agg(*[F.sum(m).alias(f"_off_{m}") for m in maint])
-
-
 def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFrame,
                           cands: KeyedTable, table: KeyedTable, batch_id: int,
-                          batch_flags: DataFrame | None = None) -> None:
+                          batch_flags: DataFrame) -> None:
     """Bring a stored wide labelled table up to date after new rows at hours
     [lo, hi] per machine (``ranges``), recomputing only what they can change.
 
     Candidate rows and failure marks change for bucket ends in [lo, hi + 27h];
     labels change from the 7th candidate before ``lo``; replacement counts change
     only from ``lo`` on. Rows from that start to ``hi + 27h`` are rebuilt from
-    the stored inputs back to 30 hours before it, plus each machine's
+    the stored inputs back to 30 hours before it, plus each machine's stored
     replacement totals before that point, and replace the stored rows by key.
     """
-    maint = [f"maint_{c}" for c in COMPONENTS]
+    totals = ReplacementTotals(cands.spark, f"{cands.path}_replacements")
+    totals.update(batch_id, batch_flags, flags)
+    maint = totals.counted
     r = within_ranges(readings, ranges, 30, 27, bounds=overall_bounds(ranges, 30, 27))
     f = within_ranges(flags, ranges, 0, 27, bounds=overall_bounds(ranges, 0, 27))
     feats = wide.telemetry_features_from_hourly(wide.hourly_sensor_rows(r)).select(KEY, TIME)
@@ -485,7 +511,7 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
 
     # A batch that changes running counts reaches to the end of the machine's
     # history: both the rebuilt rows and the label window extend that far.
-    reach = _extend_for_running_counts(ranges, batch_flags, flags) if batch_flags is not None else ranges
+    reach = _extend_for_running_counts(ranges, batch_flags, flags)
     stored, start, end = _label_window(cands, ranges, reach, batch_id)
     scope = reach.join(start, KEY, "left").select(KEY, F.coalesce("_start", "_lo").alias("_lo"), "_hi").persist()
     window = (
@@ -500,7 +526,7 @@ def upsert_labelled_range(readings: DataFrame, flags: DataFrame, ranges: DataFra
     cut = scope.select(KEY, (F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(30))).alias("_cut"))
     rows = (
         wide.wide_labeled_feature_table(r2, f2).drop(wide.LABEL)
-        .join(_maint_offsets(flags, cut), KEY, "left")
+        .join(totals.before(cut, flags), KEY, "left")
         .withColumns({f"{m}_count": F.col(f"{m}_count") + F.coalesce(F.col(f"_off_{m}"), F.lit(0.0)) for m in maint})
         .join(labels, [KEY, TIME], "inner")
         .select(*wide.WIDE_COLUMNS)

@@ -6,8 +6,10 @@ import os
 import shutil
 import tempfile
 from datetime import datetime, timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
@@ -270,6 +272,24 @@ def test_late_repeat_of_a_replacement_hour_updates_all_later_counts(spark):
     assert any(r[25] == 0.5 for r in got)
 
 
+def test_replacement_totals_need_no_earlier_flags(spark):
+    """Replacements every 100 hours of a year, in two batches and a late one. Made-up times."""
+    start = datetime(2029, 1, 1)
+    columns = "machineID bigint, datetime timestamp_ntz, maint_comp1 int, maint_comp2 int, maint_comp3 int, maint_comp4 int"
+
+    def hours(numbers, flag=None):
+        return spark.createDataFrame([(1, start + timedelta(hours=h), int(h % 100 == 0) if flag is None else flag, 0, 0, 1) for h in numbers], columns)
+
+    totals = s.ReplacementTotals(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/totals")
+    batches = [hours(range(4000)), hours(range(4000, 8760)), hours([200], 0)]
+    for n, batch in enumerate(batches):
+        totals.update(n, batch, reduce(DataFrame.unionByName, batches[:n + 1]))
+    cut = spark.createDataFrame([(1, start + timedelta(hours=8001))], "machineID bigint, _cut timestamp_ntz")
+    last_month = hours(range(7200, 8760))
+    (row,) = totals.before(cut, last_month).collect()
+    assert (row["_off_maint_comp1"], row["_off_maint_comp2"], row["_off_maint_comp4"]) == (80.5, 0, 8001)
+
+
 def test_relabelling_reads_only_the_chunks_around_a_batch(spark):
     """Two years of candidates arrive in order, then one late hour. Made-up times."""
     schema = "machineID bigint, datetime timestamp_ntz, failure_at string"
