@@ -46,8 +46,8 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="corpus-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
+        root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/corpus/{purpose}-{uuid.uuid4().hex}"
 
 
