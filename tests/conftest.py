@@ -20,7 +20,6 @@ def spark():
     s = build_session("local[4]", 4, "fleetcast-tests", "4g")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
     yield s
 
 
