@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from fleetcast.plans import model, wide
+from fleetcast.session import configure
 from fleetcast.sources.tables import Tables
 
 
@@ -77,3 +78,18 @@ def test_wide_table_plan_shuffles_each_input_once(spark):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
         # No global window or sort: nothing funnels all rows into one task.
         assert "SinglePartition" not in p
+
+
+def test_tasks_follow_the_rows(spark):
+    """However few shuffle partitions a session has, a task of the feature windows gets a
+    bounded part of a large fleet's rows."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "2")
+    hour = F.timestamp_add("HOUR", F.pmod("id", F.lit(720)).cast("int"), F.lit(datetime(2029, 1, 1)).cast("timestamp_ntz"))
+    readings = configure(other).range(720 * 1000).select(  # made up for the test
+        hour.alias("datetime"), F.floor(F.col("id") / 720).alias("machineID"),
+        *[F.rand(i).alias(s) for i, s in enumerate(("volt", "rotate", "pressure", "vibration"))],
+        F.lit("model1").alias("model"), F.lit(3).alias("age"), F.lit(False).alias("anomaly"))
+    tasks = wide.hourly_sensor_rows(readings, 720).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) >= 720 * 1000
+    assert max(r["count"] for r in tasks) < 300_000
