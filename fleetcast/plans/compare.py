@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.operators.timeseries import CHUNK_HOURS, collapse_hourly
+from fleetcast.operators.timeseries import CHUNK_HOURS, by_hour, collapse_hourly
 from fleetcast.plans.logs import hourly_readings
 from fleetcast.plans.wide import (
     BUCKET_COLUMNS,
@@ -60,8 +60,8 @@ def anomaly_reconciliation(readings: DataFrame, flags: DataFrame) -> DataFrame:
     """Machine-hours marked anomalous in readings against machine-hours with any
     error or component failure in flags."""
     marks = [*ERROR_TYPES, *[f"failure_{c}" for c in COMPONENTS]]
-    a = readings.groupBy(KEY, TIME).agg(F.bool_or("anomaly").alias("anomaly"))
-    e = flags.groupBy(KEY, TIME).agg(
+    a = by_hour(readings.select(KEY, TIME, "anomaly")).groupBy(KEY, TIME).agg(F.bool_or("anomaly").alias("anomaly"))
+    e = by_hour(flags.select(KEY, TIME, *marks)).groupBy(KEY, TIME).agg(
         F.bool_or(reduce(lambda x, y: x | y, [F.col(c) >= 1 for c in marks])).alias("event")
     )
     j = a.join(e, [KEY, TIME], "full")
@@ -94,7 +94,7 @@ def label_count_reconciliation(failures: DataFrame, flags: DataFrame, labelled:
     flags, machine-hours whose failure label names it, and labelled rows."""
     log = failures.groupBy("label").agg(F.count(F.lit(1)).alias("log_failures"))
     marks = [f"failure_{c}" for c in COMPONENTS]
-    hours = collapse_hourly(flags, marks, distinct_rows=False, extra={
+    hours = collapse_hourly(by_hour(flags.select(KEY, TIME, *marks, "failure")), marks, distinct_rows=False, extra={
         "failure": F.bool_or("failure"), **{f"_{m}": F.bool_or(F.col(m) >= 1) for m in marks}})
     fh = _inline(
         hours.withColumn("_f", failure_choice()).agg(

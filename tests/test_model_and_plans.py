@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from fleetcast.plans import model, wide
+from fleetcast.plans import compare, model, wide
 from fleetcast.session import configure
 from fleetcast.sources.tables import Tables
 
@@ -93,3 +93,17 @@ def test_tasks_follow_the_rows(spark):
     tasks = wide.hourly_sensor_rows(readings, 720).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) >= 720 * 1000
     assert max(r["count"] for r in tasks) < 300_000
+
+
+def test_flags_are_spread_before_they_are_counted(spark):
+    """A small file of flags can hold more machine-hours than one task can keep, so none
+    aggregates them where it reads them."""
+    t = Tables(configure(spark), sf_dir())
+    failures = spark.createDataFrame([], "label string")
+    labelled = spark.createDataFrame([], "comp_to_fail string")
+    for counted in (compare.label_count_reconciliation(failures, t.flags, labelled), compare.anomaly_reconciliation(t.readings, t.flags)):
+        lines = _plan(counted).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "flags.parquet" in line)
+        exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+        assert "machineID" in lines[exchange] and "datetime" in lines[exchange]
+        assert not any("Aggregate" in line for line in lines[exchange:scan])
