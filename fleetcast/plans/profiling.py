@@ -92,11 +92,12 @@ def running_counts(counts: DataFrame, columns: list[str], partitions: int | None
     gathering any column in one task.
 
     Rows are range-partitioned and totalled within their partition; totals of the
-    earlier partitions (one row per partition and column) are added. The ranged rows
-    are used twice, so ``materialize`` keeps one copy of them: ranged anew, they could
+    earlier partitions (one row per partition and column) are added. Without ``partitions``
+    the number of ranges follows the rows, as far as the session's shuffles do. The ranged
+    rows are used twice, so ``materialize`` keeps one copy of them: ranged anew, they could
     be cut elsewhere."""
-    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(counts.repartitionByRange(n_parts, "column_name", "value").withColumn("_pid", F.spark_partition_id()))
+    ranges = [partitions] if partitions else []
+    ranged = materialize(counts.repartitionByRange(*ranges, "column_name", "value").withColumn("_pid", F.spark_partition_id()))
     w_local = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     w_parts = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("column_name", "_pid").agg(*[F.sum(c).alias(c) for c in columns])

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from fleetcast.plans import compare, model, wide
-from fleetcast.session import configure
+from fleetcast.plans import compare, drift, model, wide
+from fleetcast.session import checkpointed, configure
 from fleetcast.sources.tables import Tables
 
 
@@ -107,3 +107,22 @@ def test_flags_are_spread_before_they_are_counted(spark):
         exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
         assert "machineID" in lines[exchange] and "datetime" in lines[exchange]
         assert not any("Aggregate" in line for line in lines[exchange:scan])
+
+
+def test_ordered_values_of_the_drift_report_follow_the_rows(spark):
+    """However few shuffle partitions a session has, a task orders a bounded part of the values."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "2")
+    hour = F.timestamp_add("HOUR", F.pmod("id", F.lit(1440)).cast("int"), F.lit(datetime(2029, 1, 1)).cast("timestamp_ntz"))
+    labelled = configure(other).range(1_200_000).select(  # made up for the test
+        F.floor(F.col("id") / 1440).alias("machineID"), hour.alias("datetime"), F.rand(1).alias("voltmean_3h"), F.lit("none").alias("comp_to_fail"))
+    kept = []
+
+    def keep(df):
+        kept.append(checkpointed(df))
+        return kept[-1]
+
+    drift.feature_drift_report(labelled, materialize=keep)
+    sizes = [r["count"] for r in kept[0].groupBy("_pid").count().collect()]
+    assert sum(sizes) > 1_190_000
+    assert max(sizes) < 400_000
