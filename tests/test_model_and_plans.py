@@ -1,5 +1,6 @@
 """Model encoding, a save/load round trip, and the shape of the feature plans."""
 
+import re
 import tempfile
 from datetime import datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from fleetcast.plans import compare, drift, model, wide
 from fleetcast.session import checkpointed, configure
+from fleetcast.sources.schemas import FLAGS
 from fleetcast.sources.tables import Tables
 
 
@@ -126,3 +128,13 @@ def test_ordered_values_of_the_drift_report_follow_the_rows(spark):
     sizes = [r["count"] for r in kept[0].groupBy("_pid").count().collect()]
     assert sum(sizes) > 1_190_000
     assert max(sizes) < 400_000
+
+
+def test_tasks_write_shuffled_rows_without_holding_them(spark):
+    """Beyond this number of partitions, a task keeps all rows it reads in memory to sort them."""
+    most = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    first = {"datetime": F.lit(datetime(2029, 1, 1)).cast("timestamp_ntz"), "machineID": F.col("id")}
+    flags = configure(spark).range(3).select(*[first.get(f.name, F.lit(0).cast(f.dataType)).alias(f.name) for f in FLAGS.fields])
+    plan = wide.cumulative_maintenance_counts(flags)._jdf.queryExecution().executedPlan().toString()
+    partitions = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert partitions and max(partitions) <= most
