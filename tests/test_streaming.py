@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
 from fleetcast.plans import logs, wide
+from fleetcast.session import configure
 from fleetcast.sources.tables import Tables
 from fleetcast.streaming import jobs as s
 from fleetcast.streaming.keyed import BatchStore, KeyedTable, Spans, machine_ranges
@@ -311,3 +312,12 @@ def test_relabelling_reads_only_the_chunks_around_a_batch(spark):
     late = times.index(start + timedelta(hours=3 * 2400))  # the first one after the gap
     read, first, last = batch(2, times[late:late + 1])
     assert read <= 4 * 240 and first == [times[late - 7]] and last == [times[late + 9 + 7]]
+
+
+def test_rows_kept_in_memory_have_few_partitions(spark):
+    """Later steps over them run one task for each."""
+    other = configure(spark.newSession())
+    kept = other.range(1000).groupBy("id").count().persist()
+    assert kept.count() == 1000
+    assert kept.rdd.getNumPartitions() <= 4
+    kept.unpersist()
