@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark, sf_dir
 from fleetcast.plans import logs, wide
-from fleetcast.session import configure
+from fleetcast.session import checkpointed, configure
 from fleetcast.sources.tables import Tables
 from fleetcast.streaming import jobs as s
-from fleetcast.streaming.keyed import BatchStore, KeyedTable, Spans, machine_ranges
+from fleetcast.streaming.keyed import BatchStore, KeyedTable, Spans, machine_ranges, replace_in_ranges
 
 SMALL = "sf0.001"
 
@@ -314,6 +314,31 @@ def test_relabelling_reads_only_the_chunks_around_a_batch(spark):
     assert read <= 4 * 240 and first == [times[late - 7]] and last == [times[late + 9 + 7]]
 
 
+def test_replacing_rows_computes_each_of_them_once(spark):
+    """Both the new rows and the keys to delete come from the recomputed rows."""
+    day = datetime(2029, 1, 1)
+    keys = spark.createDataFrame([(m, day + timedelta(hours=h)) for m in (1, 2) for h in range(5)], "machineID long, datetime timestamp_ntz")
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def value(machine):
+        runs.add(1)
+        return machine * 10
+
+    rows = keys.withColumn("value", value("machineID"))
+    table = KeyedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table"), rows.schema)
+    table.write(0, keys.withColumn("value", F.lit(0).cast("long")))
+    replace_in_ranges(table, 1, rows.where("datetime < '2029-01-01 03:00:00'"), machine_ranges(keys), 0, 0)
+    assert runs.value == 6
+    assert rows_of_spark(table.read()) == [(m, day + timedelta(hours=h), m * 10) for m in (1, 2) for h in range(3)]
+
+
+def test_feature_rows_are_those_of_the_labelled_table(spark):
+    t = Tables(spark, sf_dir(SMALL))
+    labelled = wide.wide_labeled_feature_table(t.readings, t.flags, materialize=checkpointed).drop(wide.LABEL)
+    assert rows_of_spark(wide.wide_feature_rows(t.readings, t.flags)) == rows_of_spark(labelled)
+
+
 def test_rows_kept_in_memory_have_few_partitions(spark):
     """Later steps over them run one task for each."""
     other = configure(spark.newSession())
